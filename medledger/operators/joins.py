@@ -55,3 +55,19 @@ def in_effect(at: Column, start: Column, end: Column, start_blank: Column | None
     else:
         end_ok = F.coalesce(end_blank, F.lit(True)) | F.coalesce(end >= at, F.lit(False))
     return F.coalesce(start_ok & end_ok & at.isNotNull(), F.lit(False))
+
+
+def left_join_nonnull(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left join on one key, routing rows whose key is NULL around the shuffle.
+
+    A NULL key can never match, yet a hash shuffle sends every NULL-key row
+    to the same task; splitting them off keeps a feed with many missing keys
+    from piling onto one reducer.  Right-side columns are NULL for those rows.
+    """
+    matched = left.filter(F.col(left_key).isNotNull()).join(
+        right, F.col(left_key) == F.col(right_key), "left")
+    missing = left.filter(F.col(left_key).isNull())
+    for field in right.schema.fields:
+        if field.name not in missing.columns:
+            missing = missing.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return matched.unionByName(missing.select(*matched.columns))
