@@ -8,16 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+_CHECKED: dict[tuple[int, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the frame
-    is returned unhinted and Spark plans a shuffle join instead (adaptive
-    execution can still switch to a broadcast from runtime sizes).
+    The check reads at most ``max_rows + 1`` rows, once per distinct plan and
+    session.  Beyond the bound the frame is returned unhinted and Spark plans a
+    shuffle join instead (adaptive execution can still switch to a broadcast
+    from runtime sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _CHECKED[key] else df
 
 
 def value_set_members(value_sets: DataFrame, oids: Iterable[str], column: str = "code",

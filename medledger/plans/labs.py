@@ -170,28 +170,27 @@ def lab_service_map(work: DataFrame, test_map: DataFrame, systems: DataFrame) ->
 def lab_bundle_lines(mapped: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
     """One line per bundle member in id order (line_no, max_no), or the code itself as one line.
 
-    A bundle with no members keeps one empty line so the test is rejected, not lost.
+    A single left join does all three cases: a plain code finds no group and
+    stays one line; a bundle finds its members; a bundle with no members keeps
+    one empty line (line_no 0) so the test is rejected, not lost.
     """
-    names = _small(groups.select(norm_code("service_item_group_name").alias("__group")).distinct())
     from pyspark.sql import Window
 
-    mem = members.select(norm_code("service_item_group_name").alias("__group"),
-                         norm_id("service_item_id").alias("service_item_id"))
-    w = Window.partitionBy("__group")
-    mem = mem.select("__group", "service_item_id",
-                     F.row_number().over(w.orderBy("service_item_id")).alias("line_no"),
-                     F.count(F.lit(1)).over(w).alias("max_no"))
+    names = _small(groups.select(norm_code("service_item_group_name").alias("__group")).distinct())
+    mem = members.select(norm_code("service_item_group_name").alias("__mgroup"),
+                         norm_id("service_item_id").alias("__member"))
+    w = Window.partitionBy("__mgroup")
+    mem = mem.select("__mgroup", "__member", F.row_number().over(w.orderBy("__member")).alias("__no"),
+                     F.count(F.lit(1)).over(w).alias("__max"))
     m = mapped.join(names, F.col("sim_code") == F.col("__group"), "left") \
-        .withColumn("sim_group_name", F.col("__group")).drop("__group")
-    grouped = m.filter(F.col("sim_group_name").isNotNull())
-    single = m.filter(F.col("sim_group_name").isNull()).select(
-        "*", F.col("sim_code").alias("service_item_id"), F.lit(1).alias("line_no"), F.lit(1).alias("max_no"))
-    expanded = grouped.join(_small(mem), F.col("sim_group_name") == F.col("__group")).drop("__group")
-    empty = grouped.join(_small(mem.select("__group").distinct()), F.col("sim_group_name") == F.col("__group"),
-                         "left_anti").select("*", F.lit(None).cast("string").alias("service_item_id"),
-                                             F.lit(0).alias("line_no"), F.lit(0).alias("max_no"))
-    return single.unionByName(expanded).unionByName(empty) \
-        .withColumn("line_no", F.col("line_no").cast("int")).withColumn("max_no", F.col("max_no").cast("int"))
+        .join(_small(mem), F.col("__group") == F.col("__mgroup"), "left")
+    is_group = F.col("__group").isNotNull()
+    return m.select(
+        *mapped.columns, F.col("__group").alias("sim_group_name"),
+        F.when(is_group, F.col("__member")).otherwise(F.col("sim_code")).alias("service_item_id"),
+        F.when(~is_group, 1).when(F.col("__member").isNull(), 0).otherwise(F.col("__no")).cast("int").alias("line_no"),
+        F.when(~is_group, 1).when(F.col("__member").isNull(), 0).otherwise(F.col("__max")).cast("int")
+        .alias("max_no"))
 
 
 def lab_pricing(lines: DataFrame, catalogue: DataFrame, inp: LabInputs, p: LabParams) -> DataFrame:
@@ -339,38 +338,49 @@ def lab_charges(inp: LabInputs, encounters: DataFrame, persons: DataFrame, catal
     return LabRun(lines, lab_procedures(lines, p), pending, flags, lab_audit_log(lines, p), lab_stamp_tests(lines))
 
 
-def _write_days(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("service_day").parquet(path)
+def run_key(p: LabParams) -> str:
+    """Folder key of a run: the first and last order days it bills."""
+    return f"{p.first_day:%Y%m%d}-{p.last_day:%Y%m%d}"
 
 
 def write_lab_run(run: LabRun, out_dir: str, p: LabParams) -> None:
-    """Write the run's tables partitioned by service day; the stamps go last.
+    """Write the run's tables into its own ``run=<key>`` folders; the stamps go last.
 
-    Each day partition the run touches is replaced as a whole, so a rerun of
-    a stopped run rewrites the same rows.  A dry run writes only the log;
+    The stamps folder is the run's commit mark: readers see only runs whose
+    stamps exist (:func:`committed`), and later runs skip only tests stamped
+    by other runs.  Rerunning a stopped run rewrites its folders with the same
+    rows and ids, so no test is billed twice.  A dry run writes only the log;
     logging off writes no log.
     """
+    key = f"run={run_key(p)}"
     run.lines.persist()
     try:
         if p.dry_run or p.log:
-            _write_days(run.log, os.path.join(out_dir, "log"))
+            run.log.write.mode("overwrite").parquet(os.path.join(out_dir, "log", key))
         if not p.dry_run:
-            _write_days(run.procedures, os.path.join(out_dir, "procedures"))
-            _write_days(run.pending, os.path.join(out_dir, "pending_charges"))
-            _write_days(run.encounter_flags, os.path.join(out_dir, "encounter_billable"))
-            _write_days(run.stamps, os.path.join(out_dir, "stamps"))
+            run.procedures.write.mode("overwrite").parquet(os.path.join(out_dir, "procedures", key))
+            run.pending.write.mode("overwrite").parquet(os.path.join(out_dir, "pending_charges", key))
+            run.encounter_flags.write.mode("overwrite").parquet(os.path.join(out_dir, "encounter_billable", key))
+            run.stamps.write.mode("overwrite").parquet(os.path.join(out_dir, "stamps", key))
     finally:
         run.lines.unpersist()
 
 
+def _exists(path: str) -> bool:
+    return "://" in path or os.path.exists(path)
+
+
 def stamped_tests(spark, out_dir: str, p: LabParams) -> DataFrame | None:
-    """Tests stamped by earlier runs outside this run's days (None before the first run)."""
+    """Tests stamped by other committed runs (None before the first run)."""
     path = os.path.join(out_dir, "stamps")
-    if not os.path.exists(path) and "://" not in path:
+    if not _exists(path):
         return None
-    try:
-        stamps = spark.read.parquet(path)
-    except Exception:
-        return None
-    return stamps.filter(~F.col("service_day").between(F.lit(p.first_day), F.lit(p.last_day))) \
-        .select("order_test_id")
+    stamps = spark.read.option("basePath", path).parquet(path)
+    return stamps.filter(F.col("run") != F.lit(run_key(p))).select("order_test_id")
+
+
+def committed(spark, out_dir: str, table: str) -> DataFrame:
+    """Rows of ``table`` written by committed runs only."""
+    stamps = spark.read.option("basePath", os.path.join(out_dir, "stamps")).parquet(os.path.join(out_dir, "stamps"))
+    rows = spark.read.option("basePath", os.path.join(out_dir, table)).parquet(os.path.join(out_dir, table))
+    return rows.join(stamps.select("run").distinct(), "run", "left_semi")
