@@ -43,7 +43,8 @@ def percent_decimal(hundredths: str | Column) -> Column:
 
 
 def percent_text(hundredths: str | Column, symbol: bool = True) -> Column:
-    """Hundredths written with exactly two decimals, optionally followed by ``%``."""
+    """Hundredths written with exactly two decimals, optionally followed by ``%``; NULL stays NULL."""
     h = _col(hundredths)
     text = F.format_string("%d.%02d", F.floor(h / 100).cast("long"), F.pmod(h, F.lit(100)))
-    return F.concat(text, F.lit("%")) if symbol else text
+    text = F.concat(text, F.lit("%")) if symbol else text
+    return F.when(h.isNotNull(), text)

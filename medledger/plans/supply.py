@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from medledger.functions.numbers import parse_number
+from medledger.functions.text import norm_id
 from medledger.operators.joins import bounded_broadcast
 from medledger.operators.reshape import first_match
 from medledger.operators.tables import publish
@@ -43,9 +44,10 @@ def resolve_dosage(meds: DataFrame, standard: DataFrame, custom: DataFrame | Non
     """
     std = bounded_broadcast(standard.select(F.col("poeostrid").alias("__std"),
                                             *[F.col(c).alias(f"s_{c}") for c in DOSAGE_COLUMNS]), DOSAGE_ROWS)
+    meds = meds.withColumn("custom_dosage_order_id", norm_id("custom_dosage_order_id"))
     out = meds.join(std, F.col("poeostrid") == F.col("__std"), "left")
     if custom is not None:
-        cus = bounded_broadcast(custom.select(F.col("custom_dosage_order_id").alias("__cus"),
+        cus = bounded_broadcast(custom.select(norm_id("custom_dosage_order_id").alias("__cus"),
                                               *[F.col(c).alias(f"c_{c}") for c in DOSAGE_COLUMNS]), DOSAGE_ROWS)
         out = out.join(cus, F.col("custom_dosage_order_id") == F.col("__cus"), "left")
     else:
