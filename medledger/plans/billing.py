@@ -170,14 +170,14 @@ def price_on_service_date(t: ClinicalTables) -> DataFrame:
 
 def run_load_normalized_charges(spark: SparkSession, base_dir: str) -> DataFrame:
     out = load_normalized_charges(ClinicalTables(spark, base_dir))
-    return publish(out, output_dir(spark, "charges_normalized"))
+    return publish(out, output_dir(spark, "charges_normalized", base_dir))
 
 
 def run_quarantine_charges(spark: SparkSession, base_dir: str) -> DataFrame:
     checked = quarantine_charges(ClinicalTables(spark, base_dir))
     table = publish(checked.drop("n_charge_id", "n_source_id", "n_service_item_id", "n_service_date")
                     .withColumn("charge_key", F.col("charge_id")),
-                    output_dir(spark, "charges_quarantine"), partition_by=["status"])
+                    output_dir(spark, "charges_quarantine", base_dir), partition_by=["status"])
     return table.select(norm_id("charge_key").alias("charge_id"), "status", "reason")
 
 

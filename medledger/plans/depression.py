@@ -370,15 +370,15 @@ def run_measure_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_depression_measure(spark: SparkSession, base_dir: str) -> DataFrame:
-    return depression_measure(ClinicalTables(spark, base_dir), output_dir(spark, "measure_detail"))
+    return depression_measure(ClinicalTables(spark, base_dir), output_dir(spark, "measure_detail", base_dir))
 
 
 def run_depression_measure_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return depression_measure(ClinicalTables(spark, base_dir), output_dir(spark, "measure_detail"))
+    return depression_measure(ClinicalTables(spark, base_dir), output_dir(spark, "measure_detail", base_dir))
 
 
 def run_screening_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return screening_snapshot(ClinicalTables(spark, base_dir), output_dir(spark, "screening_snapshot"))
+    return screening_snapshot(ClinicalTables(spark, base_dir), output_dir(spark, "screening_snapshot", base_dir))
 
 
 def run_depression_drug_patients(spark: SparkSession, base_dir: str) -> DataFrame:

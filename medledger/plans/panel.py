@@ -319,15 +319,15 @@ def _transfer(spark: SparkSession, base_dir: str, **kw) -> TransferResult:
 
 def run_panel_history(spark: SparkSession, base_dir: str) -> DataFrame:
     result = _transfer(spark, base_dir)
-    hist, _ = write_transfer(result, output_dir(spark, "patient_provider_history"),
-                             output_dir(spark, "person_after_transfer"))
+    hist, _ = write_transfer(result, output_dir(spark, "patient_provider_history", base_dir),
+                             output_dir(spark, "person_after_transfer", base_dir))
     return hist.select("pat_provider_id", "person_id", "provider_id", "eff_date", "exp_date", "reason_exp_id",
                        "ud_pat_prov_nbr")
 
 
 def run_person_pcp_update(spark: SparkSession, base_dir: str) -> DataFrame:
     result = _transfer(spark, base_dir)
-    persons = publish(result.persons.drop("updated"), output_dir(spark, "person_after_transfer"))
+    persons = publish(result.persons.drop("updated"), output_dir(spark, "person_after_transfer", base_dir))
     return persons.select("person_id", "primarycare_prov_id", "primarycare_prov_name", "modified_by",
                           "modify_timestamp")
 
@@ -339,8 +339,8 @@ def run_panel_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_panel_transfer(spark: SparkSession, base_dir: str) -> DataFrame:
     result = _transfer(spark, base_dir, percent=25)
-    hist, _ = write_transfer(result, output_dir(spark, "panel_transfer_history"),
-                             output_dir(spark, "panel_transfer_person"))
+    hist, _ = write_transfer(result, output_dir(spark, "panel_transfer_history", base_dir),
+                             output_dir(spark, "panel_transfer_person", base_dir))
     return hist
 
 

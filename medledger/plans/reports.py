@@ -133,7 +133,7 @@ def appointment_start_times(t: ClinicalTables) -> DataFrame:
 
 def run_rate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     out = billable_rate_by_location(ClinicalTables(spark, base_dir))
-    return publish(out, output_dir(spark, "billable_rate_by_location"))
+    return publish(out, output_dir(spark, "billable_rate_by_location", base_dir))
 
 
 def run_appointment_kept_rate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -113,7 +113,7 @@ def days_supply_by_drug(supply: DataFrame) -> DataFrame:
 def run_days_supply(spark: SparkSession, base_dir: str) -> DataFrame:
     t = ClinicalTables(spark, base_dir)
     out = days_supply(t.patient_medication, t.dosage_order_def).select("uniq_id", "status", "days", "total_days")
-    return publish(out, output_dir(spark, "days_supply"))
+    return publish(out, output_dir(spark, "days_supply", base_dir))
 
 
 def run_resolve_dosage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def page_titles(pages: DataFrame) -> DataFrame:
 
 def run_extract_tagged_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     out = page_titles(ClinicalTables(spark, base_dir).raw("pages"))
-    return publish(out, output_dir(spark, "page_titles"))
+    return publish(out, output_dir(spark, "page_titles", base_dir))
 
 
 EXTRACT_TAGGED_FIELDS_SQL = r"""

@@ -53,10 +53,15 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for the published table ``name``.
+def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder for the published table ``name`` (per source folder when ``source`` is given).
 
     ``medledger.output.dir`` overrides the default ``<shared_dir>/tables``.
+    Keying by source keeps runs over different data folders apart.
     """
+    import hashlib
+
     base = spark.conf.get("medledger.output.dir", None) or os.path.join(shared_dir(spark), "tables")
-    return os.path.join(base, name)
+    if source is None:
+        return os.path.join(base, name)
+    return os.path.join(base, name, hashlib.md5(os.path.abspath(source).encode()).hexdigest()[:16])

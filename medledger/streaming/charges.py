@@ -60,7 +60,7 @@ def current_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def run_charges_stream_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     source = table_path(base_dir, "charges")
-    return run_daily_totals(spark, source, output_dir(spark, "charge_daily_totals"),
+    return run_daily_totals(spark, source, output_dir(spark, "charge_daily_totals", source),
                             checkpoint_path(shared_dir(spark), "charge_daily_totals", source))
 
 
@@ -121,7 +121,7 @@ def run_charges_incremental_posting(spark: SparkSession, base_dir: str) -> DataF
     from medledger.sources.tables import ClinicalTables
 
     charges = ClinicalTables(spark, base_dir).charges
-    table_dir = output_dir(spark, "posted_charges")
+    table_dir = output_dir(spark, "posted_charges", base_dir)
     ends = month_ends(dt.date(2016, 1, 1), dt.date(2020, 12, 31))
     early = [d for d in ends if d <= dt.date(2017, 12, 31)]
     late = [d for d in ends if d > dt.date(2017, 12, 31)]

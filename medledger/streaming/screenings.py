@@ -10,6 +10,7 @@ after later ones still updates its patient when its encounter date is later.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def run_latest_status(spark: SparkSession, base_dir: str, source: str, table_dir
 
 def run_screening_stream_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     source = table_path(base_dir, "depression_screening")
-    return run_latest_status(spark, base_dir, source, output_dir(spark, "screening_latest"),
+    return run_latest_status(spark, base_dir, source, output_dir(spark, "screening_latest", source),
                              checkpoint_path(shared_dir(spark), "screening_latest", source))
 
 

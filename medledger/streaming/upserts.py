@@ -33,11 +33,19 @@ def read_current(spark: SparkSession, table_dir: str, value_schema: StructType,
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def checkpoint_path(base: str, name: str, source: str) -> str:
-    """A checkpoint folder per job and source, so different sources never share state."""
+def source_key(source: str) -> str:
+    """A short stable key of a source path."""
     import hashlib
 
-    return os.path.join(base, "streams", name, hashlib.md5(source.encode()).hexdigest()[:16])
+    return hashlib.md5(os.path.abspath(source).encode()).hexdigest()[:16]
+
+
+def checkpoint_path(base: str, name: str, source: str) -> str:
+    """A checkpoint folder per job and source, so different sources never share state.
+
+    The stream's result table must be keyed the same way (its batch folders
+    are numbered by this checkpoint)."""
+    return os.path.join(base, "streams", name, source_key(source))
 
 
 def stream_source(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int = 1000) -> DataFrame:
