@@ -61,3 +61,17 @@ def update_from(target: DataFrame, updates: DataFrame, on: str | Sequence[str],
     out = [F.when(matched, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in set_cols else F.col(c)
            for c in target.columns]
     return joined.select(*out, matched.alias("__matched"))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder and continue from there.
+
+    Used for small intermediate results (one row per patient, say) that many
+    later rules read: the plans of the rules then start from the saved rows
+    instead of repeating the whole computation, and a lost executor recovers
+    from the saved files rather than from the full lineage.
+    """
+    from medledger.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

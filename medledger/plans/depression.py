@@ -25,9 +25,9 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 from medledger.functions.dates import age_in_years
 from medledger.operators.joins import bounded_broadcast, in_value_set, value_set_members
 from medledger.operators.reshape import first_match, unpivot_codes
-from medledger.operators.tables import read_snapshot, replace_snapshot
+from medledger.operators.tables import cut_lineage, read_snapshot, replace_snapshot
 from medledger.plans import sqltext as q
-from medledger.plans.diagnoses import DEPRESSION_DX_SETS, FIRST_DIAGNOSIS_SQL, first_diagnosis
+from medledger.plans.diagnoses import DEPRESSION_DX_SETS, FIRST_DIAGNOSIS_SQL
 from medledger.session import output_dir
 from medledger.sources.normalize import CHARGE_SLOTS, PROCEDURE_SLOTS
 from medledger.sources.tables import ClinicalTables
@@ -95,18 +95,31 @@ def screening_status(t: ClinicalTables, p: MeasureParams = DEFAULT) -> DataFrame
                     F.coalesce("curr_trmt", F.lit(0)).cast("int").alias("in_treatment"), "location_id"))
 
 
+def screening_summary(screenings: DataFrame, p: MeasureParams = DEFAULT) -> DataFrame:
+    """One row per person with everything the measure needs from the screenings, in one
+    aggregation: the latest screening since ``screen_from`` (a positive wins a tie), the first
+    positive screening and the first screening while already in treatment."""
+    since = F.col("screen_date") >= F.lit(p.screen_from)
+    return screenings.groupBy("person_id").agg(
+        F.max(F.when(since, F.struct("screen_date", (F.col("status") == "positive").alias("pos")))).alias("m"),
+        F.min(F.when(F.col("status") == "positive", F.col("screen_date"))).alias("first_positive"),
+        F.min(F.when(F.col("in_treatment") == 1, F.col("screen_date"))).alias("first_treatment"))
+
+
 def latest_screening(t: ClinicalTables, p: MeasureParams = DEFAULT, cohort: DataFrame | None = None,
-                     screenings: DataFrame | None = None) -> DataFrame:
-    """Latest screening since ``screen_from`` per cohort person: 1 positive, 0 other, -1 none."""
+                     screenings: DataFrame | None = None, summary: DataFrame | None = None) -> DataFrame:
+    """Latest screening since ``screen_from`` per cohort person: 1 positive, 0 other, -1 none.
+
+    Also carries the cohort's first visit and the screening summary columns.
+    """
     cohort = measure_cohort(t, p) if cohort is None else cohort
-    screenings = screening_status(t, p) if screenings is None else screenings
-    latest = (screenings.filter(F.col("screen_date") >= F.lit(p.screen_from))
-              .groupBy("person_id")
-              .agg(F.max(F.struct("screen_date", (F.col("status") == "positive").alias("pos"))).alias("m")))
-    joined = cohort.join(latest, "person_id", "left")
+    if summary is None:
+        summary = screening_summary(screening_status(t, p) if screenings is None else screenings, p)
+    joined = cohort.join(summary, "person_id", "left")
     result = F.when(F.col("m").isNull(), -1).when(F.col("m.pos"), 1).otherwise(0)
     return joined.select("person_id", result.cast("int").alias("screen_result"),
-                         F.col("m.screen_date").alias("screen_date"), "first_visit")
+                         F.col("m.screen_date").alias("screen_date"), "first_visit", "first_positive",
+                         "first_treatment")
 
 
 def depression_drug_prescriptions(t: ClinicalTables) -> DataFrame:
@@ -116,17 +129,14 @@ def depression_drug_prescriptions(t: ClinicalTables) -> DataFrame:
 
 
 def measure_exclusions(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: DataFrame | None = None,
-                       screenings: DataFrame | None = None) -> DataFrame:
+                       screenings: DataFrame | None = None, dx: DataFrame | None = None,
+                       drugs: DataFrame | None = None) -> DataFrame:
     """Which cohort persons the measure excludes and the first rule that applies (strict comparisons)."""
-    screenings = screening_status(t, p) if screenings is None else screenings
     latest = latest_screening(t, p, screenings=screenings) if latest is None else latest
-    per_person = screenings.groupBy("person_id").agg(
-        F.min(F.when(F.col("status") == "positive", F.col("screen_date"))).alias("first_positive"),
-        F.min(F.when(F.col("in_treatment") == 1, F.col("screen_date"))).alias("first_treatment"))
-    drugs = depression_drug_prescriptions(t).groupBy("person_id").agg(
-        F.max(F.coalesce(F.col("start_date_blank"), F.lit(False))).alias("blank_start"),
-        F.min("start_date").alias("first_start"))
-    dx = first_diagnosis(t)
+    drugs = (drug_days(t) if drugs is None else drugs).groupBy("person_id").agg(
+        F.max("blank_start").alias("blank_start"), F.min("first_start").alias("first_start"))
+    dx = (dx_days(t) if dx is None else dx).filter(F.col("counts_for_history")).groupBy("person_id") \
+        .agg(F.min("day").alias("first_dx_date"))
     anchor = F.coalesce(F.col("screen_date"), F.col("first_visit"))
     rules = [
         (F.col("first_positive") < F.lit(p.start_date), "prior_positive"),
@@ -135,8 +145,7 @@ def measure_exclusions(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: Da
         (F.coalesce(F.col("blank_start"), F.lit(False)) | (F.col("first_start") < anchor), "prior_medication"),
     ]
     reason = first_match([(F.coalesce(c, F.lit(False)), name) for c, name in rules], None).cast("string")
-    joined = (latest.join(per_person, "person_id", "left").join(dx, "person_id", "left")
-              .join(drugs, "person_id", "left"))
+    joined = latest.join(dx, "person_id", "left").join(drugs, "person_id", "left")
     return joined.select("person_id", reason.isNotNull().alias("excluded"), reason.alias("reason"))
 
 
@@ -150,26 +159,59 @@ def behavioral_services(t: ClinicalTables) -> DataFrame:
     return ids.filter(cond).distinct()
 
 
-def _positives(latest: DataFrame) -> DataFrame:
-    return latest.filter(F.col("screen_result") == 1).select("person_id", "screen_date")
-
+def dx_days(t: ClinicalTables) -> DataFrame:
+    """Per person and day, whether depression-coded procedures or charges exist, in one pass.
 
-def _bh_dx_days(t: ClinicalTables, rows: DataFrame, date_col: str, slots: list[str]) -> DataFrame:
-    """Distinct (person, day) with a behavioural service carrying a depression diagnosis."""
-    services = bounded_broadcast(behavioral_services(t), 100_000)
+    Each fact table is scanned and unpivoted once; rows keep only depression
+    codes (broadcast semi join), then one aggregation per (person, day) records
+    whether any row counts for the diagnosis history (live procedure or
+    original charge with a non-negative amount) and whether a behavioural
+    service was charged or recorded that day.  Both the first-diagnosis rule
+    and the same-day follow-up rules read this one result, so Spark reuses
+    its shuffle instead of scanning the fact tables again.
+    """
     codes = value_set_members(t.value_set_codes, DEPRESSION_DX_SETS)
-    bh = rows.join(services, "service_item_id", "left_semi")
-    coded = in_value_set(unpivot_codes(bh.select("person_id", F.col(date_col).alias("day"), *slots),
-                                       ["person_id", "day"], slots), "code", codes)
-    return coded.select("person_id", "day").filter(F.col("day").isNotNull()).distinct()
+    services = bounded_broadcast(behavioral_services(t).withColumn("bh", F.lit(True)), 100_000)
+    proc = t.patient_procedure.select(
+        "person_id", F.col("service_date").alias("day"), "service_item_id",
+        (F.coalesce(F.col("delete_ind") != "Y", F.lit(True)) & (F.col("amount") >= 0)).alias("history"),
+        F.lit(False).alias("is_charge"), *PROCEDURE_SLOTS)
+    ch = t.charges.select(
+        "person_id", F.col("service_date").alias("day"), "service_item_id",
+        (F.col("emr_uniq_id").isNull() & F.col("link_id").isNull() & (F.col("amt") >= 0)).alias("history"),
+        F.lit(True).alias("is_charge"), *CHARGE_SLOTS)
+    keep = ["person_id", "day", "service_item_id", "history", "is_charge"]
+    rows = in_value_set(unpivot_codes(proc, keep, PROCEDURE_SLOTS), "code", codes) \
+        .unionByName(in_value_set(unpivot_codes(ch, keep, CHARGE_SLOTS), "code", codes)) \
+        .filter(F.col("day").isNotNull())
+    rows = rows.join(services, "service_item_id", "left")
+    bh = F.coalesce(F.col("bh"), F.lit(False))
+    return rows.groupBy("person_id", "day").agg(
+        F.max("history").alias("counts_for_history"),
+        F.max(bh & F.col("is_charge")).alias("bh_charge"),
+        F.max(bh & ~F.col("is_charge")).alias("bh_procedure"))
+
+
+def drug_days(t: ClinicalTables) -> DataFrame:
+    """Per person and follow-up day of depression-drug prescriptions (the start date, or the
+    creation date when the start is unset): any blank start and the earliest valid start."""
+    start = F.when(F.coalesce(F.col("start_date_blank"), F.lit(True)), F.to_date("create_timestamp")) \
+        .otherwise(F.col("start_date"))
+    return depression_drug_prescriptions(t).groupBy("person_id", start.alias("day")).agg(
+        F.max(F.coalesce(F.col("start_date_blank"), F.lit(False))).alias("blank_start"),
+        F.min("start_date").alias("first_start"))
+
+
+def _positives(latest: DataFrame) -> DataFrame:
+    return latest.filter(F.col("screen_result") == 1).select("person_id", "screen_date")
 
 
-def _service_evidence(t: ClinicalTables, positives: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _service_evidence(t: ClinicalTables, positives: DataFrame,
+                      dx: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     on = ["person_id", "screen_date"]
-    charge_days = _bh_dx_days(t, t.charges, "service_date", CHARGE_SLOTS).withColumnRenamed("day", "screen_date")
-    proc_days = _bh_dx_days(t, t.patient_procedure, "service_date", PROCEDURE_SLOTS) \
-        .withColumnRenamed("day", "screen_date")
-    return positives.join(charge_days, on, "left_semi"), positives.join(proc_days, on, "left_semi")
+    days = (dx_days(t) if dx is None else dx).withColumnRenamed("day", "screen_date")
+    return (positives.join(days.filter("bh_charge").select(*on), on, "left_semi"),
+            positives.join(days.filter("bh_procedure").select(*on), on, "left_semi"))
 
 
 def followup_services(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: DataFrame | None = None) -> DataFrame:
@@ -198,13 +240,12 @@ def bh_appointment_followup(t: ClinicalTables, p: MeasureParams = DEFAULT,
     return hits.groupBy("person_id").agg(F.min("appt_date").alias("followup_date"))
 
 
-def drug_followup(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: DataFrame | None = None) -> DataFrame:
+def drug_followup(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: DataFrame | None = None,
+                  drugs: DataFrame | None = None) -> DataFrame:
     """Positives with a depression drug started on the screening day (creation day if no start)."""
     latest = latest_screening(t, p) if latest is None else latest
     pos = _positives(latest)
-    start = F.when(F.coalesce(F.col("start_date_blank"), F.lit(True)), F.to_date("create_timestamp")) \
-        .otherwise(F.col("start_date"))
-    meds = depression_drug_prescriptions(t).select("person_id", start.alias("screen_date"))
+    meds = (drug_days(t) if drugs is None else drugs).select("person_id", F.col("day").alias("screen_date"))
     return pos.join(meds, ["person_id", "screen_date"], "left_semi") \
         .select("person_id", F.col("screen_date").alias("followup_date"))
 
@@ -223,14 +264,15 @@ def referral_followup(orders: DataFrame, positives: DataFrame) -> DataFrame:
 
 
 def followup_cascade(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: DataFrame | None = None,
-                     orders: DataFrame | None = None) -> DataFrame:
+                     orders: DataFrame | None = None, dx: DataFrame | None = None,
+                     drugs: DataFrame | None = None) -> DataFrame:
     """Five follow-up rules for positives, first rule winning: charge, procedure, referral order,
     behavioural appointment, depression drug.  The date is the appointment's for rule four, else
     the screening day.  ``orders`` is optional; without it the referral rule finds nothing.
     """
     latest = latest_screening(t, p) if latest is None else latest
     pos = _positives(latest)
-    by_charge, by_proc = _service_evidence(t, pos)
+    by_charge, by_proc = _service_evidence(t, pos, dx)
     parts = [
         by_charge.select("person_id", F.lit(1).alias("rank"), F.lit("charge").alias("kind"),
                          F.col("screen_date").alias("date")),
@@ -239,7 +281,7 @@ def followup_cascade(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: Data
         bh_appointment_followup(t, p, latest).select("person_id", F.lit(4).alias("rank"),
                                                      F.lit("appointment").alias("kind"),
                                                      F.col("followup_date").alias("date")),
-        drug_followup(t, p, latest).select("person_id", F.lit(5).alias("rank"), F.lit("medication").alias("kind"),
+        drug_followup(t, p, latest, drugs).select("person_id", F.lit(5).alias("rank"), F.lit("medication").alias("kind"),
                                            F.col("followup_date").alias("date")),
     ]
     if orders is not None:
@@ -256,11 +298,12 @@ def followup_cascade(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: Data
 
 def measure_compliance(t: ClinicalTables, p: MeasureParams = DEFAULT, orders: DataFrame | None = None) -> DataFrame:
     """Compliance flag and message for every non-excluded cohort person."""
-    screenings = screening_status(t, p)
-    latest = latest_screening(t, p, screenings=screenings)
-    excl = measure_exclusions(t, p, latest=latest, screenings=screenings)
-    follow = followup_cascade(t, p, latest=latest, orders=orders)
-    kept = latest.join(excl.filter(~F.col("excluded")).select("person_id"), "person_id", "left_semi")
+    latest = cut_lineage(latest_screening(t, p))
+    dx, drugs = cut_lineage(dx_days(t)), cut_lineage(drug_days(t))
+    excl = measure_exclusions(t, p, latest=latest, dx=dx, drugs=drugs)
+    follow = followup_cascade(t, p, latest=latest, orders=orders, dx=dx, drugs=drugs)
+    kept = latest.select("person_id", "screen_result", "screen_date") \
+        .join(excl.filter(~F.col("excluded")).select("person_id"), "person_id", "left_semi")
     rows = kept.join(follow, "person_id", "left")
     followed = F.col("followup_kind").isNotNull()
     compliant = F.when((F.col("screen_result") == 0) | ((F.col("screen_result") == 1) & followed), 1).otherwise(0)
@@ -338,7 +381,7 @@ def run_screening_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_latest_screening(spark: SparkSession, base_dir: str) -> DataFrame:
-    return latest_screening(ClinicalTables(spark, base_dir)).drop("first_visit")
+    return latest_screening(ClinicalTables(spark, base_dir)).select("person_id", "screen_result", "screen_date")
 
 
 def run_measure_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
