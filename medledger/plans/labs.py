@@ -237,10 +237,11 @@ def quarantine_tests(priced: DataFrame) -> DataFrame:
     reason = (F.when(F.col("sim_code").isNull(), "unmapped_test")
               .when(F.col("line_no") == 0, "empty_bundle")
               .when(~F.col("priced"), "unpriced_service"))
+    from pyspark.sql import Window
+
+    # a test has a handful of lines (a bundle's members), so the window per test is small
     lines = priced.withColumn("line_reason", reason)
-    bad = lines.filter(F.col("line_reason").isNotNull()).groupBy("order_test_id") \
-        .agg(F.min("line_reason").alias("test_reason"))
-    return lines.join(bad, "order_test_id", "left") \
+    return lines.withColumn("test_reason", F.min("line_reason").over(Window.partitionBy("order_test_id"))) \
         .withColumn("accepted", F.col("test_reason").isNull())
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from medledger.functions.text import norm_id
 from medledger.operators.ids import deterministic_guid
 from medledger.operators.sampling import take_percent
-from medledger.operators.tables import publish
+from medledger.operators.tables import cut_lineage, publish
 from medledger.plans import sqltext as q
 from medledger.session import output_dir
 from medledger.sources.tables import ClinicalTables
@@ -251,8 +251,9 @@ def panel_transfer(t: ClinicalTables, p: TransferParams, last_seen: DataFrame |
     """The whole transfer as change sets (nothing is written here)."""
     cands = panel_candidates(t, p)
     visits = last_primary_visit(t, as_of_visits or p.as_of, p.visit_lookback_years)
-    selected = panel_filter(cands, visits, p)
-    assignments = resolve_provider(selected, p, last_seen, providers, practice_types, licenses)
+    # the moved rows and their new providers are read by every change set: saved once
+    selected = cut_lineage(panel_filter(cands, visits, p))
+    assignments = cut_lineage(resolve_provider(selected, p, last_seen, providers, practice_types, licenses))
     history = panel_history(t, selected, assignments, p)
     if p.keep_unassigned:
         history = keep_unassigned(history, p)

@@ -28,6 +28,7 @@ from medledger.functions.text import norm_id
 from medledger.operators.joins import bounded_broadcast, in_effect, in_value_set, value_set_members
 from medledger.operators.latest import latest_per_key
 from medledger.operators.reshape import unpivot_codes
+from medledger.operators.tables import cut_lineage
 from medledger.plans import sqltext as q
 from medledger.sources.normalize import CHARGE_SLOTS, PROCEDURE_SLOTS
 from medledger.sources.tables import ClinicalTables
@@ -240,7 +241,8 @@ def safetynet_eligibility(t: ClinicalTables, family_info: DataFrame, locations:
                           resources: DataFrame | None = None, exclusions: DataFrame | None = None,
                           dx_descriptions: DataFrame | None = None, p: EligibilityParams = DEFAULT) -> DataFrame:
     """The whole worklist: uninsured, low-income behavioural-health patients with an appointment."""
-    cands = candidate_appointments(t, p, exclusions)
+    # one row per patient, read by every later stage: saved once instead of recomputed in each
+    cands = cut_lineage(candidate_appointments(t, p, exclusions))
     dx = qualifying_diagnosis(t, cands, p)
     if dx_descriptions is not None:
         desc = bounded_broadcast(dx_descriptions.select(F.upper(F.trim("diagnosis_code_id")).alias("last_qual_dx"),
