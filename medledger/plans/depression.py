@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from medledger.functions.dates import age_in_years
+from medledger.operators.codes import match_codes
+from medledger.operators.evidence import first_rule
 from medledger.operators.joins import bounded_broadcast, in_value_set, value_set_members
 from medledger.operators.reshape import first_match, unpivot_codes
 from medledger.operators.tables import cut_lineage, read_snapshot, replace_snapshot
@@ -34,8 +36,8 @@ from medledger.sources.tables import ClinicalTables
 
 # Value sets listing antidepressant drugs (their rows carry the medication id).
 DEPRESSION_DRUG_SETS = ("2.16.840.1.113883.3.600.470", "2.16.840.1.113883.3.600.469")
-# Catalogue service ids that count as behavioural-health services start with these.
-BEHAVIORAL_SERVICE_PREFIXES = ("90791", "90792", "90832", "90834", "90837", "90853", "96101", "BHC")
+# Catalogue service id patterns (SQL LIKE) of behavioural-health services.
+BEHAVIORAL_SERVICE_PATTERNS = ("9079[12]%", "9083[247]%", "90853%", "96101%", "BHC%")
 MEASURE_NAME = "depression_screening"
 COMPLIANT_TEXT = "Member is compliant."
 NO_FOLLOWUP_TEXT = "Positive depression screening found with no follow-up"
@@ -152,11 +154,7 @@ def measure_exclusions(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: Da
 def behavioral_services(t: ClinicalTables) -> DataFrame:
     """Distinct catalogue ids (all versions, deleted or not) of behavioural-health services."""
     ids = t.service_item_mstr.select("service_item_id").filter(F.col("service_item_id").isNotNull())
-    cond = None
-    for prefix in BEHAVIORAL_SERVICE_PREFIXES:
-        c = F.col("service_item_id").startswith(prefix)
-        cond = c if cond is None else cond | c
-    return ids.filter(cond).distinct()
+    return ids.filter(match_codes("service_item_id", BEHAVIORAL_SERVICE_PATTERNS)).distinct()
 
 
 def dx_days(t: ClinicalTables) -> DataFrame:
@@ -219,12 +217,8 @@ def followup_services(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: Dat
     latest = latest_screening(t, p) if latest is None else latest
     pos = _positives(latest)
     by_charge, by_proc = _service_evidence(t, pos)
-    ev = (by_charge.select("person_id", F.lit(1).alias("rank"), F.lit("charge").alias("followup_kind"),
-                           F.col("screen_date").alias("followup_date"))
-          .unionByName(by_proc.select("person_id", F.lit(2).alias("rank"), F.lit("procedure").alias("followup_kind"),
-                                      F.col("screen_date").alias("followup_date"))))
-    best = ev.groupBy("person_id").agg(F.min(F.struct("rank", "followup_kind", "followup_date")).alias("b"))
-    return best.select("person_id", "b.followup_kind", "b.followup_date")
+    return first_rule("person_id", [("charge", by_charge, "screen_date"), ("procedure", by_proc, "screen_date")],
+                      "followup_kind", "followup_date")
 
 
 def bh_appointment_followup(t: ClinicalTables, p: MeasureParams = DEFAULT,
@@ -273,27 +267,12 @@ def followup_cascade(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: Data
     latest = latest_screening(t, p) if latest is None else latest
     pos = _positives(latest)
     by_charge, by_proc = _service_evidence(t, pos, dx)
-    parts = [
-        by_charge.select("person_id", F.lit(1).alias("rank"), F.lit("charge").alias("kind"),
-                         F.col("screen_date").alias("date")),
-        by_proc.select("person_id", F.lit(2).alias("rank"), F.lit("procedure").alias("kind"),
-                       F.col("screen_date").alias("date")),
-        bh_appointment_followup(t, p, latest).select("person_id", F.lit(4).alias("rank"),
-                                                     F.lit("appointment").alias("kind"),
-                                                     F.col("followup_date").alias("date")),
-        drug_followup(t, p, latest, drugs).select("person_id", F.lit(5).alias("rank"), F.lit("medication").alias("kind"),
-                                           F.col("followup_date").alias("date")),
-    ]
+    rules = [("charge", by_charge, "screen_date"), ("procedure", by_proc, "screen_date")]
     if orders is not None:
-        parts.append(referral_followup(orders, pos).select("person_id", F.lit(3).alias("rank"),
-                                                           F.lit("referral").alias("kind"),
-                                                           F.col("followup_date").alias("date")))
-    ev = parts[0]
-    for part in parts[1:]:
-        ev = ev.unionByName(part)
-    best = ev.groupBy("person_id").agg(F.min(F.struct("rank", "kind", "date")).alias("b"))
-    return best.select("person_id", F.col("b.kind").alias("followup_kind"),
-                       F.col("b.date").alias("followup_date"))
+        rules.append(("referral", referral_followup(orders, pos), "followup_date"))
+    rules += [("appointment", bh_appointment_followup(t, p, latest), "followup_date"),
+              ("medication", drug_followup(t, p, latest, drugs), "followup_date")]
+    return first_rule("person_id", rules, "followup_kind", "followup_date")
 
 
 def measure_compliance(t: ClinicalTables, p: MeasureParams = DEFAULT, orders: DataFrame | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.functions.text import norm_id
+from medledger.operators.codes import match_codes
 from medledger.operators.ids import deterministic_guid
 from medledger.operators.sampling import take_percent
 from medledger.operators.tables import cut_lineage, publish
@@ -28,8 +29,8 @@ from medledger.plans import sqltext as q
 from medledger.session import output_dir
 from medledger.sources.tables import ClinicalTables
 
-# Primary-care visits: office-visit service codes 99 2|3 0|1 and at least one more character.
-PRIMARY_VISIT_PATTERN = r"^99[23][01]."
+# Primary-care office-visit service codes (SQL LIKE pattern).
+PRIMARY_VISIT_PATTERN = "99[23][01]_%"
 PRIMARY_CARE_ROLE = 6
 PROVIDER_NAME_WIDTH = 30
 
@@ -81,7 +82,7 @@ def last_primary_visit(t: ClinicalTables, as_of: dt.date = dt.date(2018, 6, 30),
     is reduced map-side.
     """
     since = F.add_months(F.lit(as_of), -12 * years)
-    visits = (t.charges.filter(F.col("link_id").isNull() & F.col("service_item_id").rlike(PRIMARY_VISIT_PATTERN)
+    visits = (t.charges.filter(F.col("link_id").isNull() & match_codes("service_item_id", [PRIMARY_VISIT_PATTERN])
                                & (F.col("service_date") >= since))
               .select("person_id", "service_date", F.col("source_id").alias("enc_id")))
     enc = t.patient_encounter.select("enc_id", "enc_timestamp", "location_id")

@@ -92,3 +92,24 @@ def test_bounded_broadcast_respects_the_bound(spark):
     df = spark.range(5)
     assert bounded_broadcast(df, 4) is df
     assert bounded_broadcast(df, 5) is not df
+
+
+def test_like_patterns_with_classes(spark):
+    from medledger.operators.codes import like_to_regex, match_codes
+
+    assert like_to_regex("9079[12]%") == "(?s)^9079[12].*$"
+    df = spark.createDataFrame([(v,) for v in ["99213", "9921", "99301X", "99223", "BHC1", "bhc1", "9079", None,
+                                                "a.b", "axb"]], "c string")
+    got = [r[0] for r in df.select(match_codes("c", ["99[23][01]_%"])).collect()]
+    assert got == [True, False, True, False, False, False, False, False, False, False]
+    got = [r[0] for r in df.select(match_codes("c", ["BHC%", "a.b"])).collect()]
+    assert got == [False, False, False, False, True, False, False, False, True, False]
+
+
+def test_first_rule_keeps_priority(spark):
+    from medledger.operators.evidence import first_rule
+
+    a = spark.createDataFrame([("p1", 5), ("p2", 7)], "k string, v int")
+    b = spark.createDataFrame([("p1", 1), ("p3", 2), ("p3", 1)], "k string, v int")
+    got = sorted(tuple(r) for r in first_rule("k", [("a", a, "v"), ("b", b, "v")]).collect())
+    assert got == [("p1", "a", 5), ("p2", "a", 7), ("p3", "b", 1)]
