@@ -73,11 +73,6 @@ SCHEMAS: dict[str, StructType] = {
     "pages": _schema(("page_id", L), ("url", S), ("html", S)),
 }
 
-# Catalogue tables of fixed size (they do not grow with the data), with the
-# row bound a broadcast of each is checked against.
-CATALOGUE_ROW_BOUND = {"service_item_mstr": 100_000, "value_set_codes": 100_000, "dosage_order_def": 1_000_000}
-
-
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
