@@ -90,21 +90,25 @@ def approx_monthly_patients(t: ClinicalTables, rsd: float = 0.01) -> DataFrame:
 def encounter_coverage(t: ClinicalTables) -> DataFrame:
     """Insurance policies in force on each encounter's date, and their distinct classes.
 
-    A person's active policies are folded into one small array, so each
-    encounter meets its person's policies in a key-to-key join and the
-    in-force test is an array filter: the encounter table is shuffled once.
+    A person's active policies are first collapsed to distinct shapes (dates
+    and class) with a row count, then folded into one small array per person,
+    so each encounter meets its person's policies in a key-to-key join and the
+    in-force test is an array filter.  Repeated policy rows (even millions for
+    one placeholder patient) cost one array entry; the encounters are
+    shuffled once.
     """
-    pol = (t.person_payer.filter(F.col("active_ind") == "Y")
-           .groupBy("person_id").agg(F.collect_list(F.struct(
-               "policy_eff_date", "policy_eff_date_blank", "policy_exp_date", "policy_exp_date_blank",
-               F.trim("financial_class").alias("cls"))).alias("pols")))
+    shape = ["policy_eff_date", "policy_eff_date_blank", "policy_exp_date", "policy_exp_date_blank", "cls"]
+    pol = (t.person_payer.filter(F.col("active_ind") == "Y").withColumn("cls", F.trim("financial_class"))
+           .groupBy("person_id", *shape).agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("person_id").agg(F.collect_list(F.struct(*shape, "n")).alias("pols")))
     enc = t.patient_encounter.select("enc_id", "person_id", "enc_date")
     joined = enc.join(pol, "person_id", "left")
     d = F.col("enc_date")
     in_force = F.filter(F.coalesce("pols", F.array()), lambda p: in_effect(
         d, p["policy_eff_date"], p["policy_exp_date"], p["policy_eff_date_blank"], p["policy_exp_date_blank"]))
+    policies = F.aggregate("f", F.lit(0).cast("long"), lambda acc, p: acc + p["n"])
     return joined.select("enc_id", in_force.alias("f")).select(
-        "enc_id", F.size("f").cast("long").alias("policies"),
+        "enc_id", policies.alias("policies"),
         F.array_sort(F.array_distinct(F.filter(F.transform("f", lambda p: p["cls"]), lambda c: c.isNotNull())))
         .alias("classes"),
         (F.size("f") > 0).alias("covered"))
