@@ -275,10 +275,15 @@ def followup_cascade(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: Data
     return first_rule("person_id", rules, "followup_kind", "followup_date")
 
 
+def shared_evidence(t: ClinicalTables, p: MeasureParams = DEFAULT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three small frames every later rule reads -- latest screening per cohort patient,
+    depression-coded days and depression-drug days -- each saved once in the shared folder."""
+    return cut_lineage(latest_screening(t, p)), cut_lineage(dx_days(t)), cut_lineage(drug_days(t))
+
+
 def measure_compliance(t: ClinicalTables, p: MeasureParams = DEFAULT, orders: DataFrame | None = None) -> DataFrame:
     """Compliance flag and message for every non-excluded cohort person."""
-    latest = cut_lineage(latest_screening(t, p))
-    dx, drugs = cut_lineage(dx_days(t)), cut_lineage(drug_days(t))
+    latest, dx, drugs = shared_evidence(t, p)
     excl = measure_exclusions(t, p, latest=latest, dx=dx, drugs=drugs)
     follow = followup_cascade(t, p, latest=latest, orders=orders, dx=dx, drugs=drugs)
     kept = latest.select("person_id", "screen_result", "screen_date") \
@@ -364,7 +369,9 @@ def run_latest_screening(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_measure_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return measure_exclusions(ClinicalTables(spark, base_dir))
+    t = ClinicalTables(spark, base_dir)
+    latest, dx, drugs = shared_evidence(t)
+    return measure_exclusions(t, latest=latest, dx=dx, drugs=drugs)
 
 
 def run_behavioral_services(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -384,7 +391,9 @@ def run_drug_followup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_followup_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
-    return followup_cascade(ClinicalTables(spark, base_dir))
+    t = ClinicalTables(spark, base_dir)
+    latest, dx, drugs = shared_evidence(t)
+    return followup_cascade(t, latest=latest, dx=dx, drugs=drugs)
 
 
 def run_measure_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -539,3 +548,37 @@ SELECT person_id, screen_result, screen_date, 'depression_screening' AS measure,
        '2017' AS uds_year, 'fqhc' AS uds_type
 FROM ({LATEST_SCREENING_SQL})
 """
+
+FOLLOWUP_CASCADE_SQL = f"""
+WITH fs AS ({FOLLOWUP_SERVICES_SQL}), ap AS ({BH_APPOINTMENT_FOLLOWUP_SQL}), dr AS ({DRUG_FOLLOWUP_SQL}),
+u AS (SELECT person_id, CASE followup_kind WHEN 'charge' THEN 0 ELSE 1 END AS rk, followup_kind AS kind,
+             followup_date AS d FROM fs
+      UNION ALL SELECT person_id, 3, 'appointment', followup_date FROM ap
+      UNION ALL SELECT person_id, 4, 'medication', followup_date FROM dr),
+r AS (SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY rk, d) AS rn FROM u)
+SELECT person_id, kind AS followup_kind, d AS followup_date FROM r WHERE rn = 1
+"""
+
+MEASURE_COMPLIANCE_SQL = f"""
+WITH ls AS ({LATEST_SCREENING_SQL}), ex AS ({MEASURE_EXCLUSIONS_SQL}), fc AS ({FOLLOWUP_CASCADE_SQL}),
+k AS (SELECT ls.person_id, ls.screen_result, ls.screen_date FROM ls JOIN ex ON ex.person_id = ls.person_id
+      WHERE NOT ex.excluded)
+SELECT k.person_id, k.screen_result, k.screen_date, fc.followup_kind, fc.followup_date,
+       CAST(CASE WHEN k.screen_result = 0 OR (k.screen_result = 1 AND fc.followup_kind IS NOT NULL) THEN 1 ELSE 0 END
+            AS INTEGER) AS compliant,
+       CASE WHEN k.screen_result = 1 AND fc.followup_kind IS NULL
+              THEN 'Positive depression screening found with no follow-up'
+            WHEN k.screen_result = -1 THEN 'No depression screening found.'
+            WHEN k.screen_result = 0 THEN 'Member is compliant.'
+            WHEN k.screen_result = 1 AND fc.followup_kind IS NOT NULL THEN 'Member is compliant.'
+            ELSE 'Check data for discrepancies.' END AS measure_details
+FROM k LEFT JOIN fc ON fc.person_id = k.person_id
+"""
+
+DEPRESSION_MEASURE_SQL = f"""
+SELECT person_id, compliant, measure_details, 'depression_screening' AS measure, DATE '2018-06-30' AS run_date,
+       '2017' AS uds_year, 'fqhc' AS uds_type
+FROM ({MEASURE_COMPLIANCE_SQL})
+"""
+
+DEPRESSION_MEASURE_SNAPSHOT_SQL = DEPRESSION_MEASURE_SQL

@@ -13,7 +13,9 @@ QUERIES = {
                                   "latest_diagnoses_pivot", "diagnosis_sequence", "merged_diagnosis_sources"],
     "medledger.plans.depression": ["measure_cohort", "screening_status", "latest_screening", "measure_exclusions",
                                    "behavioral_services", "followup_services", "bh_appointment_followup",
-                                   "drug_followup", "screening_snapshot", "depression_drug_patients"],
+                                   "drug_followup", "screening_snapshot", "depression_drug_patients",
+                                   "followup_cascade", "measure_compliance", "depression_measure",
+                                   "depression_measure_snapshot"],
     "medledger.plans.billing": ["load_normalized_charges", "quarantine_charges", "distinct_charges",
                                 "monthly_charge_summary", "late_charge_posting", "charge_amount_quantiles",
                                 "charge_encounter_enrichment", "price_on_service_date"],
