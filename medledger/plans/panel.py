@@ -24,7 +24,7 @@ from medledger.functions.text import norm_id
 from medledger.operators.codes import match_codes
 from medledger.operators.ids import deterministic_guid
 from medledger.operators.sampling import take_percent
-from medledger.operators.tables import cut_lineage, publish
+from medledger.operators.tables import cut_lineage, publish, update_from
 from medledger.plans import sqltext as q
 from medledger.session import output_dir
 from medledger.sources.tables import ClinicalTables
@@ -204,26 +204,17 @@ def person_pcp_update(t: ClinicalTables, assignments: DataFrame, p: TransferPara
 
     Adds ``updated`` (true for changed rows).  person_id stays as stored.
     """
-    raw = t.raw("person")
-    a = assignments.filter(F.col("new_provider_id").isNotNull()).select(
-        F.col("person_id").alias("__pid"), "new_provider_id",
-        F.substring("new_provider_name", 1, PROVIDER_NAME_WIDTH).alias("__name"))
-    joined = raw.join(a, norm_id(raw["person_id"]) == F.col("__pid"), "left")
-    hit = F.col("__pid").isNotNull()
+    raw = t.raw("person").withColumn("__key", norm_id("person_id"))
+    updates = assignments.filter(F.col("new_provider_id").isNotNull()) \
+        .select(F.col("person_id").alias("__key"), "new_provider_id", "new_provider_name")
     at = F.lit(dt.datetime.combine(p.as_of, dt.time()))
-    cols = []
-    for c in raw.columns:
-        if c == "primarycare_prov_id":
-            cols.append(F.when(hit, F.col("new_provider_id")).otherwise(F.col(c)).alias(c))
-        elif c == "primarycare_prov_name":
-            cols.append(F.when(hit, F.col("__name")).otherwise(F.col(c)).alias(c))
-        elif c == "modified_by":
-            cols.append(F.when(hit, F.lit(p.user_id)).otherwise(F.col(c)).cast("int").alias(c))
-        elif c == "modify_timestamp":
-            cols.append(F.when(hit, at).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return joined.select(*cols, hit.alias("updated"))
+    out = update_from(raw, updates, "__key", {
+        "primarycare_prov_id": F.col("new_provider_id"),
+        "primarycare_prov_name": F.substring("new_provider_name", 1, PROVIDER_NAME_WIDTH),
+        "modified_by": F.lit(p.user_id).cast("int"),
+        "modify_timestamp": at,
+    })
+    return out.drop("__key").withColumnRenamed("__matched", "updated")
 
 
 def change_counts(history: DataFrame, persons: DataFrame) -> DataFrame:
