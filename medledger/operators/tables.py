@@ -64,14 +64,20 @@ def update_from(target: DataFrame, updates: DataFrame, on: str | Sequence[str],
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's shared checkpoint folder and continue from there.
+    """Save ``df`` in the session's shared checkpoint folder and continue from the saved rows.
 
     Used for small intermediate results (one row per patient, say) that many
     later rules read: the plans of the rules then start from the saved rows
     instead of repeating the whole computation, and a lost executor recovers
-    from the saved files rather than from the full lineage.
+    from the saved files rather than from the full lineage.  The frame is
+    cached while it is checkpointed, so its input is computed once (a bare
+    checkpoint computes it twice: once to count, once to save).
     """
     from medledger.session import shared_dir
 
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
