@@ -75,12 +75,13 @@ def quarantine_charges(t: ClinicalTables) -> DataFrame:
 
 
 def monthly_charge_summary(t: ClinicalTables) -> DataFrame:
-    """Per service month and item: lines, patients, gross charges, reversals and net."""
+    """Per service month and item: lines, patients, gross charges (NULL when the item's month has
+    only reversals), reversals and net."""
     ch = _distinct_normalized(t)
     return ch.groupBy(month_start("service_date").alias("month"), "service_item_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("person_id").alias("patients"),
-        F.coalesce(F.sum(F.when(F.col("amt") >= 0, F.col("amt"))), F.lit(0).cast("decimal(22,2)")).alias("gross"),
+        F.sum(F.when(F.col("amt") >= 0, F.col("amt"))).alias("gross"),
         F.count(F.when(F.col("amt") < 0, F.lit(1))).alias("reversals"),
         F.sum("amt").alias("net"))
 
@@ -246,7 +247,7 @@ FROM (SELECT DISTINCT * FROM charges) WHERE {q.d8('begin_date_of_service')} IS N
 MONTHLY_CHARGE_SUMMARY_SQL = f"""
 SELECT date_trunc('month', service_date)::DATE AS month, service_item_id, count(*) AS lines,
        count(DISTINCT person_id) AS patients,
-       coalesce(sum(CASE WHEN amt >= 0 THEN amt END), 0)::DECIMAL(22, 2) AS gross,
+       sum(CASE WHEN amt >= 0 THEN amt END)::DECIMAL(22, 2) AS gross,
        count(CASE WHEN amt < 0 THEN 1 END) AS reversals, sum(amt)::DECIMAL(22, 2) AS net
 FROM ({_DISTINCT_VALID_SQL}) GROUP BY 1, 2
 """
