@@ -74,6 +74,7 @@ def candidate_appointments(t: ClinicalTables, p: EligibilityParams = DEFAULT,
     raw = t.raw("appointments")
     appts = raw.select(norm_id("person_id").alias("person_id"), norm_id("appt_id").alias("appt_id"),
                        parse_d8("appt_date").alias("appt_date"), "begintime", "appt_kept_ind",
+                       norm_id("location_id").alias("location_id"), "event", norm_id("resource_id").alias("resource_id"),
                        _not_y("delete_ind").alias("d"), _not_y("cancel_ind").alias("c"),
                        _not_y("resched_ind").alias("r"))
     live = appts.filter(F.col("d") & F.col("c") & F.col("r") & F.col("person_id").isNotNull()
@@ -83,7 +84,9 @@ def candidate_appointments(t: ClinicalTables, p: EligibilityParams = DEFAULT,
         known = known.join(exclusions.select(norm_id("person_id").alias("person_id")), "person_id", "left_anti")
     latest = latest_per_key(known, "person_id", [F.col("appt_date").desc(), F.col("begintime").desc_nulls_last(),
                                                  F.col("appt_id").asc_nulls_last()])
-    return latest.select("person_id", "appt_id", "appt_date", "begintime", "appt_kept_ind")
+    # location, type and resource ride along so later stages need not read appointments again
+    return latest.select("person_id", "appt_id", "appt_date", "begintime", "appt_kept_ind", "location_id", "event",
+                         "resource_id")
 
 
 def qualifying_diagnosis(t: ClinicalTables, candidates: DataFrame, p: EligibilityParams = DEFAULT) -> DataFrame:
@@ -187,16 +190,15 @@ def attendance_filter(t: ClinicalTables, rows: DataFrame, locations: DataFrame,
                       p: EligibilityParams = DEFAULT) -> DataFrame:
     """Keep candidates over the age limit whose past appointment was kept, outside the excluded subgroup.
 
+    ``rows`` carry the appointment's location_id (as from :func:`candidate_appointments`).
     ``locations``: location_id, location_name, location_subgrouping1_id.  A NULL
-    subgroup is excluded as well.  Adds the appointment's location columns.
+    subgroup is excluded as well.  Adds the location and person columns.
     """
-    appt = t.appointments.select(F.col("appt_id").alias("__appt"), "location_id", "event", "resource_id")
     loc = bounded_broadcast(locations.select(norm_id("location_id").alias("location_id"), "location_name",
                                              norm_id("location_subgrouping1_id").alias("subgroup")), 1_000_000)
     people = t.person.select("person_id", "date_of_birth", "first_name", "last_name", "med_rec_nbr")
     on = F.lit(p.as_of)
-    joined = (rows.join(appt, F.col("appt_id") == F.col("__appt")).drop("__appt")
-              .join(loc, "location_id").join(people, "person_id"))
+    joined = rows.join(loc, "location_id").join(people, "person_id")
     past = F.col("appt_date") < on
     kept = F.coalesce(F.upper(F.trim("appt_kept_ind")) == "Y", F.lit(False))
     return joined.filter((~past | kept)
@@ -260,7 +262,8 @@ def safetynet_eligibility(t: ClinicalTables, family_info: DataFrame, locations:
 
 
 def run_candidate_appointments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return candidate_appointments(ClinicalTables(spark, base_dir))
+    return candidate_appointments(ClinicalTables(spark, base_dir)) \
+        .select("person_id", "appt_id", "appt_date", "begintime", "appt_kept_ind")
 
 
 def run_qualifying_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
