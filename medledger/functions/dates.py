@@ -65,3 +65,14 @@ def legacy_datetime_text(ts: str | Column) -> Column:
         F.date_format(t, "mm"),
         F.when(F.hour(t) < 12, F.lit("AM")).otherwise(F.lit("PM")),
     ))
+
+
+def wall_clock(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal (``timestamp_ntz``) holding exactly this wall-clock time.
+
+    Built from ISO text, so neither the Python process's nor the session's
+    time zone can shift it; compare zone-less columns only with these.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

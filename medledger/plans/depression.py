@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
-from medledger.functions.dates import age_in_years
+from medledger.functions.dates import age_in_years, wall_clock
 from medledger.operators.codes import match_codes
 from medledger.operators.evidence import first_rule
 from medledger.operators.joins import bounded_broadcast, in_value_set, value_set_members
@@ -71,7 +71,7 @@ def measure_cohort(t: ClinicalTables, p: MeasureParams = DEFAULT) -> DataFrame:
     """Persons with a visit in the year: first visit, birth date, aged ``min_age``+ at the start."""
     lo, hi = dt.datetime(p.year, 1, 1), dt.datetime(p.year + 1, 1, 1)
     visits = (t.patient_encounter
-              .filter((F.col("enc_timestamp") >= F.lit(lo)) & (F.col("enc_timestamp") < F.lit(hi)))
+              .filter((F.col("enc_timestamp") >= wall_clock(lo)) & (F.col("enc_timestamp") < wall_clock(hi)))
               .groupBy("person_id").agg(F.min("enc_date").alias("first_visit")))
     births = t.person.groupBy("person_id").agg(F.min("date_of_birth").alias("date_of_birth"))
     cohort = visits.join(births, "person_id", "left")
@@ -82,7 +82,7 @@ def measure_cohort(t: ClinicalTables, p: MeasureParams = DEFAULT) -> DataFrame:
 
 def screening_status(t: ClinicalTables, p: MeasureParams = DEFAULT) -> DataFrame:
     """Each saved screening form of an encounter up to ``as_of`` with its standardised status."""
-    enc = (t.patient_encounter.filter(F.col("enc_timestamp") < F.lit(_day_after(p.as_of)))
+    enc = (t.patient_encounter.filter(F.col("enc_timestamp") < wall_clock(_day_after(p.as_of)))
            .select("enc_id", F.col("enc_date").alias("screen_date"), F.col("location_id")))
     s = t.depression_screening.join(enc, "enc_id")
     i1, i2 = F.col("opt_item_1"), F.col("opt_item_2")

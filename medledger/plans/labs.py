@@ -29,7 +29,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from medledger.functions.dates import d8_blank, parse_d8
+from medledger.functions.dates import d8_blank, parse_d8, wall_clock
 from medledger.functions.text import flag, norm_code, norm_id
 from medledger.operators.ids import deterministic_guid
 from medledger.operators.joins import bounded_broadcast
@@ -111,7 +111,7 @@ def lab_worklist(inp: LabInputs, encounters: DataFrame, persons: DataFrame, p: L
     """
     lo = dt.datetime.combine(p.first_day, dt.time())
     hi = dt.datetime.combine(p.last_day + dt.timedelta(days=1), dt.time())
-    orders = (inp.orders.filter((F.col("enc_timestamp") >= F.lit(lo)) & (F.col("enc_timestamp") < F.lit(hi))
+    orders = (inp.orders.filter((F.col("enc_timestamp") >= wall_clock(lo)) & (F.col("enc_timestamp") < wall_clock(hi))
                                 & F.coalesce(flag("delete_ind") != "Y", F.lit(False)))
               .select(norm_id("order_num").alias("order_num"), norm_id("person_id").alias("person_id"),
                       norm_id("enc_id").alias("enc_id"), F.trim("order_type").alias("order_type"), "lab_id",
@@ -273,7 +273,7 @@ def _charge_rule(p: LabParams) -> Column:
 def lab_pending_charges(lines: DataFrame, p: LabParams) -> tuple[DataFrame, DataFrame]:
     """Pending charges for billable (or CLIA-waived Medicare) accepted lines, and the encounters to
     flag billable."""
-    at = F.lit(dt.datetime.combine(p.as_of, dt.time()))
+    at = wall_clock(p.as_of)
     chargeable = lines.filter(F.col("accepted") & _charge_rule(p))
     pending = chargeable.select(F.lit(p.practice_id).alias("practice_id"), "enc_id", "uniq_id",
                                 F.lit(p.user_id).alias("created_by"), at.alias("create_timestamp"),

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medledger.functions.dates import wall_clock
 from medledger.functions.text import norm_id
 from medledger.operators.codes import match_codes
 from medledger.operators.ids import deterministic_guid
@@ -158,7 +159,7 @@ def panel_history(t: ClinicalTables, selected: DataFrame, assignments: DataFrame
 
     Adds ``change`` ('closed', 'opened' or NULL for untouched rows).
     """
-    at = F.lit(dt.datetime.combine(p.as_of, dt.time()))
+    at = wall_clock(p.as_of)
     hist = t.patient_provider.select(*HISTORY_COLUMNS)
     sel = selected.select("pat_provider_id").distinct().withColumn("__sel", F.lit(True))
     marked = hist.join(sel, "pat_provider_id", "left")
@@ -207,7 +208,7 @@ def person_pcp_update(t: ClinicalTables, assignments: DataFrame, p: TransferPara
     raw = t.raw("person").withColumn("__key", norm_id("person_id"))
     updates = assignments.filter(F.col("new_provider_id").isNotNull()) \
         .select(F.col("person_id").alias("__key"), "new_provider_id", "new_provider_name")
-    at = F.lit(dt.datetime.combine(p.as_of, dt.time()))
+    at = wall_clock(p.as_of)
     out = update_from(raw, updates, "__key", {
         "primarycare_prov_id": F.col("new_provider_id"),
         "primarycare_prov_name": F.substring("new_provider_name", 1, PROVIDER_NAME_WIDTH),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
+from medledger.functions.dates import wall_clock
 from medledger.session import output_dir, shared_dir
 from medledger.sources import normalize
 from medledger.sources.tables import SCHEMAS, table_path
@@ -93,7 +94,7 @@ def post_new_charges(charges: DataFrame, cutoffs: list[dt.date], table_dir: str)
     cutoffs = sorted(cutoffs)
     run_key = cutoffs[-1]
     limit = dt.datetime.combine(run_key + dt.timedelta(days=1), dt.time())
-    first = (charges.filter(F.col("create_timestamp") < F.lit(limit)).filter(F.col("charge_id").isNotNull())
+    first = (charges.filter(F.col("create_timestamp") < wall_clock(limit)).filter(F.col("charge_id").isNotNull())
              .groupBy("charge_id").agg(F.min(F.struct("create_timestamp", "amt")).alias("f")))
     earlier = posted_charges(spark, table_dir).filter(F.col("run") != F.lit(run_key)).select("charge_id")
     new = first.join(earlier, "charge_id", "left_anti")

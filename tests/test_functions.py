@@ -77,3 +77,11 @@ def test_tagged_value_golden(spark):
     assert run("<ti\ntle>a</title>", "<title>", "</title>") is None
     assert run("<title>" + "x" * 9000 + "</title>", "<title>", "</title>") == "x" * 8000
     assert run(None, "<title>", "</title>") is None
+
+
+def test_wall_clock_literal_is_zone_less(spark):
+    from medledger.functions.dates import wall_clock
+
+    row = spark.range(1).select(wall_clock(dt.datetime(2018, 6, 30, 13, 5)).alias("t")).first()
+    assert row.t == dt.datetime(2018, 6, 30, 13, 5)
+    assert spark.range(1).select(wall_clock(dt.date(2018, 6, 30))).schema[0].dataType.simpleString() == "timestamp_ntz"

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from medledger.functions.dates import wall_clock
 from medledger.sources.tables import read_table
 from medledger.streaming import charges as charge_streams
 from medledger.streaming import screenings
@@ -32,7 +33,7 @@ def test_latest_screening_stream_with_late_forms(spark, data_root):
     work = tempfile.mkdtemp(prefix="stream-")
     source, table, ckpt = (os.path.join(work, n) for n in ("forms", "latest", "ckpt"))
     forms = read_table(spark, base, "depression_screening")
-    cut = F.col("create_timestamp") >= F.lit(dt.datetime(2017, 6, 1))
+    cut = F.col("create_timestamp") >= wall_clock(dt.datetime(2017, 6, 1))
     # later forms arrive first; earlier forms arrive after a restart and must not displace later results
     forms.filter(cut).write.mode("append").parquet(source)
     screenings.run_latest_status(spark, base, source, table, ckpt)
