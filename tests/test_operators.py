@@ -113,3 +113,11 @@ def test_first_rule_keeps_priority(spark):
     b = spark.createDataFrame([("p1", 1), ("p3", 2), ("p3", 1)], "k string, v int")
     got = sorted(tuple(r) for r in first_rule("k", [("a", a, "v"), ("b", b, "v")]).collect())
     assert got == [("p1", "a", 5), ("p2", "a", 7), ("p3", "b", 1)]
+
+
+def test_mark_repeats_with_one_huge_group_of_copies(spark):
+    hot = spark.range(3000).select(F.lit("same").alias("x"), F.lit(1).alias("y"))
+    rest = spark.range(6000).select(F.format_string("r%d", "id").alias("x"), F.lit(1).alias("y"))
+    out = mark_repeats(hot.unionByName(rest).repartition(9))
+    assert out.count() == 9000
+    assert out.filter("repeated").count() == 2999
