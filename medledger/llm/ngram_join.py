@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from medledger.llm.components import connected_components
 from medledger.llm.corpus import map_texts, read_table, saved
+from medledger.llm.shared_features import content_key, shared_features, shared_sets
 
 REMEMBERED = 1 << 19
-GRAMS_PER_FRAGMENT = 3_000_000
 # Documents of a candidate group that one task compares with each other or with as many others.
 BLOCK = 1024
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -58,110 +58,24 @@ def gram_set(text: str, n: int) -> np.ndarray:
     return np.unique(grams)
 
 
-def set_key(grams: np.ndarray) -> bytes:
-    """Equal for equal sets."""
-    return xxhash.xxh3_128_digest(grams.tobytes())
-
-
-def fragment_rows(docs: DataFrame, n: int, fragments: int, id_col: str, text_col: str) -> DataFrame:
-    """Per slice of documents and fragment: keys of the sets, sizes of their parts, and the parts' hashes."""
-    def make():
-        def apply(_, texts):
-            sets = {set_key(grams): grams for grams in (gram_set(text, n) for text in texts) if len(grams)}
-            if not sets:
-                return {name: [] for name in ("fragment", "keys", "totals", "sizes", "grams")}
-            grams = np.concatenate(list(sets.values()))
-            totals = np.fromiter(map(len, sets.values()), np.int64, len(sets))
-            owner = np.repeat(np.arange(len(sets)), totals)
-            fragment = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(fragment, kind="stable")
-            bounds = np.searchsorted(fragment[order], np.arange(fragments + 1))
-            keys = np.frombuffer(b"".join(sets), "V16")
-            out = {name: [] for name in ("fragment", "keys", "totals", "sizes", "grams")}
-            for f in np.flatnonzero(np.diff(bounds)):
-                own = order[bounds[f]:bounds[f + 1]]
-                holders, sizes = np.unique(owner[own], return_counts=True)
-                for name, value in (("fragment", int(f)), ("keys", keys[holders].tobytes()),
-                                    ("totals", totals[holders].astype("<i4").tobytes()),
-                                    ("sizes", sizes.astype("<i4").tobytes()), ("grams", grams[own].tobytes())):
-                    out[name].append(value)
-            return out
-        return apply
-
-    return map_texts(docs, "fragment long, keys binary, totals binary, sizes binary, grams binary", make,
-                     id_col, text_col, rows=5000)
-
-
-def shared_parts(key: tuple, table: pa.Table, deals: int) -> pa.Table:
-    """Of one fragment: per holder of n-grams that other sets have too, these n-grams and their frequencies.
-
-    The rows are dealt by holder, so that the next step finds all parts of a set in one place.
-    """
-    joined = {name: b"".join(table.column(name).to_pylist()) for name in ("keys", "totals", "sizes", "grams")}
-    keys, totals = np.frombuffer(joined["keys"], "V16"), np.frombuffer(joined["totals"], "<i4")
-    sizes, grams = np.frombuffer(joined["sizes"], "<i4"), np.frombuffer(joined["grams"], np.uint64)
-    # Equal sets met in different slices count once.
-    halves = keys.view(np.uint64).reshape(-1, 2)
-    order = np.lexsort(halves.T)
-    fresh = np.append(True, (halves[order][1:] != halves[order][:-1]).any(axis=1))
-    single = np.zeros(len(keys), bool)
-    single[order[fresh]] = True
-    owner = np.repeat(np.arange(len(keys)), sizes)
-    kept = single[owner]
-    owner, grams = owner[kept], grams[kept]
-    order = np.argsort(grams, kind="stable")
-    starts = np.flatnonzero(np.append(True, grams[order][1:] != grams[order][:-1]))
-    times = np.diff(np.append(starts, len(grams)))
-    held = np.empty(len(grams), np.int64)
-    held[order] = np.repeat(times, times)
-    shared = held > 1
-    owner, grams, held = owner[shared], grams[shared], held[shared]
-    deal = (halves[:, 0] % np.uint64(deals)).astype(np.int64)[owner]
-    order = np.lexsort((owner, deal))
-    owner, grams, held, deal = owner[order], grams[order], held[order], deal[order]
-    bounds = np.flatnonzero(np.append(True, deal[1:] != deal[:-1])) if len(deal) else np.empty(0, int)
-    out = {name: [] for name in ("deal", "keys", "totals", "sizes", "grams", "held")}
-    for a, b in zip(bounds, np.append(bounds[1:], len(deal))):
-        holders, counts = np.unique(owner[a:b], return_counts=True)
-        for name, value in (("deal", int(deal[a])), ("keys", keys[holders].tobytes()),
-                            ("totals", totals[holders].tobytes()), ("sizes", counts.astype("<i4").tobytes()),
-                            ("grams", grams[a:b].tobytes()), ("held", held[a:b].astype("<i4").tobytes())):
-            out[name].append(value)
-    return pa.table(out, schema=pa.schema([("deal", pa.int64()), *((c, pa.binary()) for c in list(out)[1:])]))
-
-
-def candidates(key: tuple, table: pa.Table, percent: int) -> pa.Table:
+def candidates(table: pa.Table, percent: int) -> pa.Table:
     """Sets that share enough n-grams to have a link at all, with their rarest shared n-grams.
 
     Two linked sets of which one has n members differ in at most (100 - percent) % of n, so they have a
     common member among the first of either in any fixed order; from rare to frequent, few others do.
     """
-    joined = {c: b"".join(table.column(c).to_pylist()) for c in ("keys", "totals", "sizes", "grams", "held")}
-    keys, totals = np.frombuffer(joined["keys"], "V16"), np.frombuffer(joined["totals"], "<i4")
-    sizes, grams = np.frombuffer(joined["sizes"], "<i4"), np.frombuffer(joined["grams"], np.uint64)
-    held = np.frombuffer(joined["held"], "<i4")
-    halves = keys.view(np.uint64).reshape(-1, 2)
-    _, first, number = np.unique(halves, axis=0, return_index=True, return_inverse=True)
-    owner = np.repeat(number.ravel(), sizes)
-    order = np.lexsort((grams, held, owner))
-    bounds = np.searchsorted(owner[order], np.arange(len(first) + 1))
     out = {"set_key": [], "total": [], "grams": [], "rarest": []}
-    for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-        total = int(totals[first[k]])
+    for set_key, total, grams, _ in shared_sets(table):
         least = -(-percent * total // 100)  # n-grams that any partner has in common with this set
-        if b - a < least:
-            continue
-        own = order[a:b]
-        rarest = own[:b - a - least + 1]
-        out["set_key"].append(keys[first[k]].tobytes())
-        out["total"].append(total)
-        out["grams"].append(np.sort(grams[own]).tobytes())
-        out["rarest"].append(grams[rarest].view(np.int64))
+        if len(grams) >= least:
+            for name, value in (("set_key", set_key), ("total", total), ("grams", np.sort(grams).tobytes()),
+                                ("rarest", grams[:len(grams) - least + 1].view(np.int64))):
+                out[name].append(value)
     return pa.table(out, schema=pa.schema([("set_key", pa.binary()), ("total", pa.int64()), ("grams", pa.binary()),
                                            ("rarest", pa.list_(pa.int64()))]))
 
 
-def new_links(key: tuple, table: pa.Table, percent: int, width: int = 4096) -> pa.Table:
+def new_links(table: pa.Table, percent: int, width: int = 4096) -> pa.Table:
     """Links between the sets of one block pair that suffice to connect all that are linked.
 
     The n-grams of the block are cut into fragments of ``width``; a fragment's partial overlaps of all
@@ -211,17 +125,19 @@ def linked_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     def make():
         def apply(ids, texts):
             sets = [gram_set(text, n) for text in texts]
-            return {"doc_id": ids, "n_shingles": [len(s) for s in sets], "set_key": [set_key(s) for s in sets]}
+            return {"doc_id": ids, "n_shingles": [len(s) for s in sets], "set_key": [content_key(s.tobytes()) for s in sets]}
         return apply
 
     sets = saved(map_texts(docs, "doc_id long, n_shingles long, set_key binary", make, id_col, text_col))
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    fragments = deals = total // GRAMS_PER_FRAGMENT + 1
-    parts = fragment_rows(docs, n, fragments, id_col, text_col).groupBy("fragment").applyInArrow(
-        lambda key, table: shared_parts(key, table, deals),
-        "deal long, keys binary, totals binary, sizes binary, grams binary, held binary")
+
+    def keyed(text: str) -> tuple[bytes, np.ndarray]:
+        grams = gram_set(text, n)
+        return content_key(grams.tobytes()), grams
+
+    parts = shared_features(docs, keyed, total, id_col, text_col)
     found = parts.groupBy("deal").applyInArrow(
-        lambda key, table: candidates(key, table, percent),
+        lambda key, table: candidates(table, percent),
         "set_key binary, total long, grams binary, rarest array<bigint>")
     first = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     found = saved(found.join(first, "set_key"))
@@ -239,12 +155,12 @@ def linked_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
         F.col("id").alias("doc_id"), "component", F.explode(tasks).alias("t"))
     links = (found.select("doc_id", "total", "grams").join(members, "doc_id")
              .select("component", "t.i", "t.j", "doc_id", "total", "grams").groupBy("component", "i", "j")
-             .applyInArrow(lambda key, table: new_links(key, table, percent), "a long, b long"))
+             .applyInArrow(lambda key, table: new_links(table, percent), "a long, b long"))
     joined = connected_components(links).withColumnRenamed("id", "first_id")
     # Copies follow the first document with their set.
-    keyed = first.join(joined, F.col("doc_id") == F.col("first_id"), "left").select(
+    components = first.join(joined, F.col("doc_id") == F.col("first_id"), "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"))
-    return sets.join(saved(keyed), "set_key", "left").select(
+    return sets.join(saved(components), "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
