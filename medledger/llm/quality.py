@@ -119,7 +119,7 @@ def base_failed() -> Column:
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def quality_verdicts(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.01, error: float = 0.05,
+def quality_verdicts(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.05, error: float = 0.05,
                      id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
     """One row per row of ``docs``: doc_id, its counts, base_failed, kept, and the first rule that rejected it.
 
