@@ -26,7 +26,7 @@ from medledger.llm.corpus import map_texts, read_table, saved
 
 END_OF_DOCUMENT = 0
 # Pieces of one length are numbered in windows of about this many rows.
-ROWS_PER_WINDOW = 50_000
+ROWS_PER_WINDOW = 10_000
 
 Layout = list[tuple[tuple[int, ...], int]]  # lengths that share a sequence, and how many sequences
 
