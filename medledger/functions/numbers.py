@@ -26,11 +26,11 @@ def parse_number(c: str | Column, precision: int = 38, scale: int = 6) -> Column
 def percent_hundredths(numerator: str | Column, denominator: str | Column) -> Column:
     """``numerator / denominator * 100`` in hundredths, rounded half up, exactly.
 
-    Integer arithmetic only (exact for any count below 4.5e11); NULL
+    Whole decimals only, so any count is exact; NULL
     when the denominator is 0 or NULL.  Both inputs must be non-negative.
     """
-    n = _col(numerator).cast("long")
-    d = _col(denominator).cast("long")
+    n = _col(numerator).cast(DecimalType(19, 0))
+    d = _col(denominator).cast(DecimalType(19, 0))
     twice = n * 20000 + d
     # exact floor division: the difference is a multiple of 2d, so the
     # quotient of the two integers has no fraction to lose.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
-from medledger.functions.dates import age_in_years, wall_clock
+from medledger.functions.dates import age_in_years, parse_d8, wall_clock
 from medledger.operators.codes import match_codes
 from medledger.operators.evidence import first_rule
 from medledger.operators.joins import bounded_broadcast, in_value_set, value_set_members
@@ -73,6 +73,11 @@ def measure_cohort(t: ClinicalTables, p: MeasureParams = DEFAULT) -> DataFrame:
     visits = (t.patient_encounter
               .filter((F.col("enc_timestamp") >= wall_clock(lo)) & (F.col("enc_timestamp") < wall_clock(hi)))
               .groupBy("person_id").agg(F.min("enc_date").alias("first_visit")))
+    return of_age(visits, t, p)
+
+
+def of_age(visits: DataFrame, t: ClinicalTables, p: MeasureParams) -> DataFrame:
+    """Persons of ``visits`` who are ``min_age`` at the start or whose birth date is unknown."""
     births = t.person.groupBy("person_id").agg(F.min("date_of_birth").alias("date_of_birth"))
     cohort = visits.join(births, "person_id", "left")
     age = age_in_years(F.col("date_of_birth"), p.start_date)
@@ -251,12 +256,44 @@ def referral_followup(orders: DataFrame, positives: DataFrame) -> DataFrame:
     orderedDate (a date).
     """
     refs = orders.filter((F.col("actClass") == "REFR") & (F.col("actMood") == "ORD")
-                         & (F.col("actText") == "Clinical Psychology") & (F.col("ordered") == 1))
+                         & (F.upper("actText") == "CLINICAL PSYCHOLOGY") & (F.col("ordered") == 1))
     return positives.join(refs.select("person_id", F.col("orderedDate").alias("screen_date")),
                           ["person_id", "screen_date"], "left_semi") \
         .select("person_id", F.col("screen_date").alias("followup_date"))
 
 
+def referral_orders(t: ClinicalTables) -> DataFrame:
+    """Referral orders of the patients' records, in the columns of :func:`referral_followup`."""
+    refs = t.patient_records.select("person_id", F.explode("referrals").alias("r"))
+    return refs.select("person_id", *(F.upper(F.trim(f"r.{c}")).alias(name) for c, name in (
+        ("act_class", "actClass"), ("act_mood", "actMood"), ("act_text", "actText"))), F.col("r.ordered").alias("ordered"),
+        parse_d8(F.col("r.ordered_date")).alias("orderedDate"))
+
+
+def reporting_cohort(t: ClinicalTables, p: MeasureParams = DEFAULT, group: str = "MED") -> DataFrame:
+    """Cohort of the yearly report: persons with a visit of its type, year and group (see :func:`measure_cohort`)."""
+    visit = t.patient_records.select("person_id", F.explode("report_visits").alias("v"))
+    chosen = visit.where((F.upper(F.trim("v.uds_type")) == p.uds_type.upper()) & (F.trim("v.uds_year") == p.uds_year)
+                         & (F.upper(F.trim("v.rep_group")) == group))
+    visits = chosen.groupBy("person_id").agg(F.min(parse_d8(F.col("v.begin_date_of_service"))).alias("first_visit"))
+    return of_age(visits, t, p)
+
+
+def screening_outreach(t: ClinicalTables, p: MeasureParams = DEFAULT) -> DataFrame:
+    """Unscreened, not excluded cohort patients with their provider and next appointment, if any."""
+    latest, dx, drugs = shared_evidence(t, p)
+    excluded = measure_exclusions(t, p, latest=latest, dx=dx, drugs=drugs).where("excluded").select("person_id")
+    people = latest.where("screen_result = -1").select("person_id").join(excluded, "person_id", "left_anti")
+    live = [F.coalesce(F.col(c) != "Y", F.lit(False)) for c in ("delete_ind", "cancel_ind", "resched_ind")]
+    coming = t.appointments.where((F.col("appt_date") >= F.lit(p.as_of)) & live[0] & live[1] & live[2])
+    order = F.struct("appt_date", F.col("begintime").isNull().alias("untimed"), "begintime", "appt_id")
+    following = coming.groupBy("person_id").agg(
+        F.min_by(F.struct("appt_id", "appt_date", "location_id"), order).alias("a"))
+    providers = t.person.groupBy("person_id").agg(F.max("primarycare_prov_id").alias("primarycare_prov_id"))
+    return people.join(providers, "person_id", "left").join(following, "person_id", "left").select(
+        "person_id", "primarycare_prov_id", "a.appt_id", "a.appt_date", "a.location_id")
+
+
 def followup_cascade(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: DataFrame | None = None,
                      orders: DataFrame | None = None, dx: DataFrame | None = None,
                      drugs: DataFrame | None = None) -> DataFrame:
@@ -396,6 +433,19 @@ def run_followup_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
     return followup_cascade(t, latest=latest, dx=dx, drugs=drugs)
 
 
+def run_referral_followup(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = ClinicalTables(spark, base_dir)
+    return referral_followup(referral_orders(t), _positives(latest_screening(t)))
+
+
+def run_reporting_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reporting_cohort(ClinicalTables(spark, base_dir))
+
+
+def run_screening_outreach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return screening_outreach(ClinicalTables(spark, base_dir))
+
+
 def run_measure_compliance(spark: SparkSession, base_dir: str) -> DataFrame:
     return measure_compliance(ClinicalTables(spark, base_dir))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medledger.functions.dates import d8_blank, parse_d8
+from medledger.functions.text import norm_code
 from medledger.operators.joins import in_value_set, value_set_members
 from medledger.operators.latest import sequence_within
 from medledger.operators.reshape import pivot_top_n, unpivot_codes
@@ -43,6 +45,25 @@ def diagnosis_history(t: ClinicalTables) -> DataFrame:
     return procedure_evidence(t).unionByName(charge_evidence(t))
 
 
+def problem_evidence(t: ClinicalTables) -> DataFrame:
+    """Problem-list entries as diagnosis rows, dated by their onset or else by their entry."""
+    problem = t.patient_records.select("person_id", F.explode("problems").alias("p"))
+    date = F.when(F.coalesce(d8_blank("p.onset_date"), F.lit(True)), F.to_date("p.create_timestamp")).otherwise(
+        parse_d8(F.col("p.onset_date")))
+    return problem.select("person_id", date.alias("dx_date"), norm_code(F.col("p.concept_id")).alias("code"),
+                          F.lit("problem").alias("source"))
+
+
+def diagnosis_onset(t: ClinicalTables, dx_sets=DEPRESSION_DX_SETS) -> DataFrame:
+    """Earliest dated diagnosis per person over procedures, charges and the problem list, with its sources."""
+    codes = value_set_members(t.value_set_codes, dx_sets)
+    evidence = diagnosis_history(t).unionByName(problem_evidence(t)).where("dx_date IS NOT NULL")
+    days = in_value_set(evidence, "code", codes).groupBy("person_id", "dx_date").agg(
+        F.array_sort(F.collect_set("source")).alias("sources"))
+    return days.groupBy("person_id").agg(F.min("dx_date").alias("onset"),
+                                         F.min_by("sources", "dx_date").alias("sources"))
+
+
 def first_diagnosis(t: ClinicalTables, dx_sets=DEPRESSION_DX_SETS) -> DataFrame:
     """Earliest dated diagnosis per person whose code is in ``dx_sets``."""
     codes = value_set_members(t.value_set_codes, dx_sets)
@@ -83,6 +104,10 @@ def run_diagnosis_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return diagnosis_history(ClinicalTables(spark, base_dir))
 
 
+def run_diagnosis_onset(spark: SparkSession, base_dir: str) -> DataFrame:
+    return diagnosis_onset(ClinicalTables(spark, base_dir))
+
+
 def run_first_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
     return first_diagnosis(ClinicalTables(spark, base_dir))
 

@@ -34,6 +34,7 @@ from medledger.functions.text import flag, norm_code, norm_id
 from medledger.operators.ids import deterministic_guid
 from medledger.operators.joins import bounded_broadcast
 from medledger.operators.reshape import pivot_top_n
+from medledger.session import path_exists
 
 SMALL = 1_000_000
 PRICE = DecimalType(16, 2)
@@ -334,21 +335,24 @@ def lab_charges(inp: LabInputs, encounters: DataFrame, persons: DataFrame, catal
     return LabRun(lines, lab_procedures(lines, p), pending, flags, lab_audit_log(lines, p), lab_stamp_tests(lines))
 
 
-def run_key(p: LabParams) -> str:
-    """Folder key of a run: the first and last order days it bills."""
-    return f"{p.first_day:%Y%m%d}-{p.last_day:%Y%m%d}"
+def run_key(spark, out_dir: str, p: LabParams) -> str:
+    """Folder key of the next run over these order days: a committed run keeps its folders, a stopped one is redone."""
+    days, number = f"{p.first_day:%Y%m%d}-{p.last_day:%Y%m%d}", 1
+    while path_exists(spark, os.path.join(out_dir, "stamps", f"run={days}-{number}", "_SUCCESS")):
+        number += 1
+    return f"{days}-{number}"
 
 
 def write_lab_run(run: LabRun, out_dir: str, p: LabParams) -> None:
     """Write the run's tables into its own ``run=<key>`` folders; the stamps go last.
 
     The stamps folder is the run's commit mark: readers see only runs whose
-    stamps exist (:func:`committed`), and later runs skip only tests stamped
-    by other runs.  Rerunning a stopped run rewrites its folders with the same
-    rows and ids, so no test is billed twice.  A dry run writes only the log;
+    stamps exist (:func:`committed`), and later runs, also of the same days, skip
+    every stamped test and add folders of their own.  Rerunning a stopped run
+    rewrites its folders with the same rows and ids, so no test is billed twice.  A dry run writes only the log;
     logging off writes no log.
     """
-    key = f"run={run_key(p)}"
+    key = f"run={run_key(run.lines.sparkSession, out_dir, p)}"
     run.lines.persist()
     try:
         if p.dry_run or p.log:
@@ -362,17 +366,12 @@ def write_lab_run(run: LabRun, out_dir: str, p: LabParams) -> None:
         run.lines.unpersist()
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)
-
-
-def stamped_tests(spark, out_dir: str, p: LabParams) -> DataFrame | None:
-    """Tests stamped by other committed runs (None before the first run)."""
+def stamped_tests(spark, out_dir: str) -> DataFrame | None:
+    """Tests stamped by all committed runs (None before the first run)."""
     path = os.path.join(out_dir, "stamps")
-    if not _exists(path):
+    if not path_exists(spark, path):
         return None
-    stamps = spark.read.option("basePath", path).parquet(path)
-    return stamps.filter(F.col("run") != F.lit(run_key(p))).select("order_test_id")
+    return spark.read.option("basePath", path).parquet(path).select("order_test_id")
 
 
 def committed(spark, out_dir: str, table: str) -> DataFrame:

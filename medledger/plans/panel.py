@@ -38,7 +38,7 @@ PROVIDER_NAME_WIDTH = 30
 
 @dataclasses.dataclass(frozen=True)
 class TransferParams:
-    old_provider: str
+    old_provider: str | None  # None: every provider
     new_provider: str | None
     percent: float = 100
     date_stop: dt.date | None = None
@@ -69,7 +69,9 @@ def busiest_providers(t: ClinicalTables, n: int = 2) -> list[str]:
 
 def panel_candidates(t: ClinicalTables, p: TransferParams) -> DataFrame:
     """Exactly ``ceil(n * percent / 100)`` of the old provider's current rows (not the new provider's)."""
-    eligible = current_rows(t).filter(F.col("provider_id") == p.old_provider)
+    eligible = current_rows(t)
+    if p.old_provider is not None:
+        eligible = eligible.filter(F.col("provider_id") == p.old_provider)
     if p.new_provider is not None:
         eligible = eligible.filter(F.col("provider_id") != p.new_provider)
     return take_percent(eligible, p.percent, "pat_provider_id")
@@ -119,6 +121,8 @@ def resolve_provider(selected: DataFrame, p: TransferParams, last_seen: DataFram
     """
     people = selected.select("person_id").distinct()
     if p.new_provider is not None:
+        if providers is not None and providers.where(norm_id("provider_id") == p.new_provider).isEmpty():
+            raise ValueError(f"unknown provider: {p.new_provider}")
         given = people.select("person_id", F.lit(p.new_provider).alias("new_provider_id"),
                               F.lit("given").alias("source"))
         if p.new_provider_name is not None or providers is None:
@@ -139,7 +143,7 @@ def resolve_provider(selected: DataFrame, p: TransferParams, last_seen: DataFram
         .select(norm_id("provider_id").alias("pid")).distinct()
     lic = licenses.select(norm_id("limit_value").alias("pid")).distinct()
     ok = (pm.join(pt, "pid", "left_semi").join(lic, "pid", "left_semi")
-          .filter(F.col("pid") != p.old_provider).withColumn("__ok", F.lit(True)))
+          .filter(F.col("pid") != p.old_provider if p.old_provider else F.lit(True)).withColumn("__ok", F.lit(True)))
     ls = last_seen.select(norm_id("person_id").alias("person_id"), norm_id("last_provider_id").alias("pid"))
     ls = ls.groupBy("person_id").agg(F.min("pid").alias("pid"))
     cand = people.join(ls, "person_id", "left").join(ok, "pid", "left")
@@ -319,6 +323,24 @@ def run_panel_history(spark: SparkSession, base_dir: str) -> DataFrame:
                        "ud_pat_prov_nbr")
 
 
+def provider_lists(t: ClinicalTables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Last-seen providers, provider names, practice types and licensed providers, for :func:`resolve_provider`."""
+    seen = t.patient_records.select("person_id", "last_provider_id")
+    providers = t.master_files.where("kind = 'provider'").withColumnRenamed("item_id", "provider_id")
+    licensed = providers.where(F.size("licences") > 0).select(F.col("provider_id").alias("limit_value"))
+    return seen, providers, providers, licensed
+
+
+def run_panel_transfer_every_provider(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Patients of every provider move to the primary-care provider they last saw."""
+    t = ClinicalTables(spark, base_dir)
+    result = panel_transfer(t, TransferParams(old_provider=None, new_provider=None), *provider_lists(t))
+    hist, _ = write_transfer(result, output_dir(spark, "patient_provider_history_all", base_dir),
+                             output_dir(spark, "person_after_transfer_all", base_dir))
+    return hist.select("pat_provider_id", "person_id", "provider_id", "eff_date", "exp_date", "reason_exp_id",
+                       "ud_pat_prov_nbr")
+
+
 def run_person_pcp_update(spark: SparkSession, base_dir: str) -> DataFrame:
     result = _transfer(spark, base_dir)
     persons = publish(result.persons.drop("updated"), output_dir(spark, "person_after_transfer", base_dir))

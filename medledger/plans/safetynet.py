@@ -179,11 +179,11 @@ def annual_income(income: Column, interval: Column) -> Column:
 
 
 def poverty_test(households: DataFrame) -> DataFrame:
-    """Add ``annual_income``, ``poverty_limit`` and ``eligible`` (missing income counts as 0)."""
+    """Add ``annual_income``, ``poverty_limit`` and ``eligible`` (NULL without an income)."""
     annual = annual_income(F.col("family_income"), F.col("income_interval"))
     limit = poverty_limit(F.col("family_size"))
     return households.select("*", annual.alias("annual_income"), limit.alias("poverty_limit"),
-                             (F.coalesce(annual, F.lit(0)) <= limit).alias("eligible"))
+                             (annual <= limit).alias("eligible"))
 
 
 def attendance_filter(t: ClinicalTables, rows: DataFrame, locations: DataFrame,
@@ -249,18 +249,43 @@ def safetynet_eligibility(t: ClinicalTables, family_info: DataFrame, locations:
     if dx_descriptions is not None:
         desc = bounded_broadcast(dx_descriptions.select(F.upper(F.trim("diagnosis_code_id")).alias("last_qual_dx"),
                                                         F.col("description").alias("dx_description")), 10_000_000)
-        dx = dx.join(desc, "last_qual_dx", "left")
+        dx = dx.join(desc, "last_qual_dx")  # a code that the master lacks drops the patient
     else:
         dx = dx.withColumn("dx_description", F.lit(None).cast("string"))
     rows = cands.join(dx, "person_id")
     flags = coverage_flags(t, cands).filter(F.col("uninsured")).select("person_id")
     rows = rows.join(flags, "person_id", "left_semi")
     rows = household_income(rows, family_info, p)
-    rows = poverty_test(rows).filter(F.col("eligible"))
+    # a household without a known income counts as one without income
+    rows = poverty_test(rows).filter(F.coalesce(F.col("eligible"), F.col("poverty_limit") >= 0))
     rows = attendance_filter(t, rows, locations, p)
     return eligibility_report(rows, resources, p)
 
 
+def worklist_details(t: ClinicalTables, p: EligibilityParams = DEFAULT) -> DataFrame:
+    """Candidates with a qualifying diagnosis, by booked resource, with resource, location and diagnosis in words.
+
+    A resource, location or diagnosis that the practice's lists lack drops the row.
+    """
+    candidates = candidate_appointments(t, p)
+
+    def named(kinds: list[str], key: str, name: str) -> DataFrame:
+        items = t.master_files.where(F.col("kind").isin(kinds)).select(
+            F.col("item_id").alias(key), F.col("description").alias(name))
+        return bounded_broadcast(items, 1_000_000)
+
+    members = t.appointment_members.where("resource_id IS NOT NULL").distinct()
+    return (candidates.drop("resource_id").join(qualifying_diagnosis(t, candidates, p), "person_id")
+            .join(members, "appt_id").join(named(["provider", "room"], "resource_id", "resource"), "resource_id")
+            .join(named(["location"], "location_id", "location"), "location_id")
+            .join(named(["diagnosis"], "last_qual_dx", "dx_description"), "last_qual_dx")
+            .select("person_id", "appt_id", "resource_id", "resource", "location", "last_qual_dx", "dx_description"))
+
+
+def run_worklist_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    return worklist_details(ClinicalTables(spark, base_dir))
+
+
 def run_candidate_appointments(spark: SparkSession, base_dir: str) -> DataFrame:
     return candidate_appointments(ClinicalTables(spark, base_dir)) \
         .select("person_id", "appt_id", "appt_date", "begintime", "appt_kept_ind")

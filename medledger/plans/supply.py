@@ -14,11 +14,14 @@ out, and refills multiply the days by ``n`` rather than ``n + 1``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
+from pyspark.sql.window import Window
 
-from medledger.functions.numbers import parse_number
+from medledger.functions.numbers import parse_number, percent_decimal, percent_hundredths
 from medledger.functions.text import norm_id
 from medledger.operators.joins import bounded_broadcast
 from medledger.operators.reshape import first_match
@@ -80,15 +83,47 @@ def days_supply(meds: DataFrame, standard: DataFrame, custom: DataFrame | None =
         (F.trim("rx_quanity") == "0", ZERO_QUANTITY),
     ], OK)
     # q / (form * freq) / f with f = 24/interval (hour), 1/7 (week, weeks), else interval:
-    # multiply first, divide once, so a half is seen exactly before rounding.
-    numerator = F.when(unit == "hour", qty * interval).when(unit.isin("week", "weeks"), qty * F.lit(7)) \
-        .otherwise(qty)
+    # multiply first, divide once, so a half is seen exactly and rounded once.
+    numerator = F.when(unit == "hour", F.try_multiply(qty, interval)).when(
+        unit.isin("week", "weeks"), F.try_multiply(qty, F.lit(7).cast(D))).otherwise(qty).cast(D)
     denominator = F.when(unit == "hour", form * freq * F.lit(24)).when(unit.isin("week", "weeks"), form * freq) \
-        .otherwise(form * freq * interval)
-    days = F.round(numerator.cast(D) / denominator.cast(D), 0).cast("long")
-    total = F.when(F.coalesce(refills != 0, F.lit(False)), days.cast(D) * refills).otherwise(days.cast(D)).cast(D)
-    ok = status == OK
-    return r.select("*", status.alias("status"), F.when(ok, days).alias("days"), F.when(ok, total).alias("total_days"))
+        .otherwise(form * freq * interval).cast(D)
+    parts = r.select("*", status.alias("status"), F.abs(numerator).alias("_over"), F.abs(denominator).alias("_under"),
+                     (F.signum(numerator) * F.signum(denominator)).cast("int").alias("_sign"),
+                     F.when(F.coalesce(refills != 0, F.lit(False)), refills).otherwise(F.lit(1)).cast(D).alias("_times"))
+    over, under = F.col("_over"), F.col("_under")
+    twice = F.try_add(F.try_multiply(over, F.lit(2).cast(D)), under)
+    rounded = parts.withColumn("_twice", twice).withColumn("days", (F.try_divide(
+        F.try_subtract("_twice", F.try_mod("_twice", under * 2)), under * 2) * F.col("_sign")).try_cast("long"))
+    totals = rounded.withColumn("total_days", F.try_multiply(F.col("days").cast(D), F.col("_times")).try_cast(D))
+    # A quantity beyond any real supply has no representable result.
+    usable = F.col("days").isNotNull() & F.col("total_days").isNotNull()
+    ok = (F.col("status") == OK) & usable
+    return totals.select(*r.columns, F.when((F.col("status") == OK) & ~usable, INVALID).otherwise(F.col("status"))
+                         .alias("status"), F.when(ok, F.col("days")).alias("days"),
+                         F.when(ok, F.col("total_days")).alias("total_days"))
+
+
+def medication_days_covered(supply: DataFrame, year: int = 2017) -> DataFrame:
+    """Share of the year, from the first covered day on, on which each patient had a supply of each drug.
+
+    ``supply`` is the result of :func:`days_supply`.  Overlapping prescriptions count a day once.
+    """
+    first, last = F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))
+    start = F.when(F.coalesce("start_date_blank", F.lit(True)), F.to_date("create_timestamp")).otherwise(F.col("start_date"))
+    length = F.least(F.ceil("total_days"), F.lit(1_000_000)).cast("int")
+    spans = (supply.where((F.col("status") == OK) & (F.col("total_days") > 0))
+             .select("person_id", "medid", start.alias("start"), length.alias("length"))
+             .select("person_id", "medid", F.greatest("start", first).alias("a"),
+                     F.least(F.date_add("start", F.col("length") - 1), last).alias("b"), "start")
+             .where("start IS NOT NULL AND a <= b"))
+    before = Window.partitionBy("person_id", "medid").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("b").over(before)
+    fresh = F.greatest(F.datediff("b", F.greatest("a", F.date_add(reached, 1))) + 1, F.lit(0))
+    covered = spans.withColumn("days", fresh).groupBy("person_id", "medid").agg(
+        F.min("a").alias("first_day"), F.sum("days").cast("int").alias("covered_days"))
+    share = percent_decimal(percent_hundredths(F.col("covered_days"), F.datediff(last, "first_day") + 1))
+    return covered.withColumn("percent", share.cast("decimal(5,2)"))
 
 
 def validate_rx_numbers(meds: DataFrame) -> DataFrame:
@@ -110,6 +145,11 @@ def days_supply_by_drug(supply: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(s == OK, F.col("total_days"))), F.lit(0)).cast(D).alias("sum_total_days"))
 
 
+def run_medication_days_covered(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = ClinicalTables(spark, base_dir)
+    return medication_days_covered(days_supply(t.patient_medication, t.dosage_order_def))
+
+
 def run_days_supply(spark: SparkSession, base_dir: str) -> DataFrame:
     t = ClinicalTables(spark, base_dir)
     out = days_supply(t.patient_medication, t.dosage_order_def).select("uniq_id", "status", "days", "total_days")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -15,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
@@ -53,15 +55,26 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that Spark uses for it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def source_key(spark: SparkSession, path: str) -> str:
+    """A short stable key of a source path as Spark resolves it, the same from every working directory for a URI."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hashlib.md5(files.makeQualified(target).toString().encode()).hexdigest()[:16]
+
+
 def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """Folder for the published table ``name`` (per source folder when ``source`` is given).
 
     ``medledger.output.dir`` overrides the default ``<shared_dir>/tables``.
     Keying by source keeps runs over different data folders apart.
     """
-    import hashlib
-
     base = spark.conf.get("medledger.output.dir", None) or os.path.join(shared_dir(spark), "tables")
     if source is None:
         return os.path.join(base, name)
-    return os.path.join(base, name, hashlib.md5(os.path.abspath(source).encode()).hexdigest()[:16])
+    return os.path.join(base, name, source_key(spark, source))

@@ -112,6 +112,20 @@ def dosage_order_def(df: DataFrame) -> DataFrame:
     return df.withColumn("interval_unit_low", F.lower(F.trim("interval_unit_low")))
 
 
+def patient_records(df: DataFrame) -> DataFrame:
+    return _apply(df, ids=("person_id", "last_provider_id"))
+
+
+def master_files(df: DataFrame) -> DataFrame:
+    """The practice's lists; descriptions stay as stored."""
+    return _apply(df.withColumn("kind", F.lower(F.trim("kind"))), ids=("item_id", "location_subgrouping1_id"),
+                  flags=("delete_ind", "provider_type_provider6_ind"))
+
+
+def appointment_members(df: DataFrame) -> DataFrame:
+    return _apply(df, ids=("appt_id", "resource_id"))
+
+
 def passthrough(df: DataFrame) -> DataFrame:
     return df
 
@@ -129,6 +143,9 @@ NORMALIZERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "service_item_mstr": service_item_mstr,
     "value_set_codes": value_set_codes,
     "dosage_order_def": dosage_order_def,
+    "patient_records": patient_records,
+    "master_files": master_files,
+    "appointment_members": appointment_members,
     "customer": passthrough,
     "pages": passthrough,
 }

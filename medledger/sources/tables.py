@@ -27,7 +27,7 @@ def _slots(prefix: str, first: str | None, n: int) -> list[tuple[str, object]]:
     return [(name, S) for name in names]
 
 
-SCHEMAS: dict[str, StructType] = {
+SCHEMAS: dict[str, StructType | str] = {
     "person": _schema(
         ("person_id", S), ("med_rec_nbr", S), ("first_name", S), ("last_name", S), ("date_of_birth", S),
         ("sex", S), ("primarycare_prov_id", S), ("primarycare_prov_name", S), ("modified_by", I),
@@ -68,6 +68,20 @@ SCHEMAS: dict[str, StructType] = {
         ("poeostrid", L), ("frequency_low", DecimalType(3, 0)), ("interval_low", DecimalType(3, 0)),
         ("dosage_low", DecimalType(12, 4)), ("dosage_form_amount_low", DecimalType(12, 4)),
         ("interval_unit_low", S)),
+    "patient_records": (
+        "person_id string, last_provider_id string, last_enc_date string, "
+        "incomes array<struct<family_info_id: string, family_income: decimal(19,2), family_income_interval: string, "
+        "family_size_nbr: int, eff_date: string, exp_date: string, refused_to_report_ind: string>>, "
+        "referrals array<struct<order_id: string, act_class: string, act_mood: string, act_text: string, "
+        "ordered: int, ordered_date: string>>, "
+        "problems array<struct<problem_id: string, concept_id: string, onset_date: string, "
+        "create_timestamp: timestamp_ntz>>, "
+        "report_visits array<struct<begin_date_of_service: string, uds_type: string, uds_year: string, "
+        "rep_group: string>>"),
+    "master_files": (
+        "item_id string, kind string, description string, delete_ind string, "
+        "location_subgrouping1_id string, provider_type_provider6_ind string, licences array<string>"),
+    "appointment_members": _schema(("appt_id", S), ("resource_id", S)),
     "customer": _schema(("c_custkey", L), ("c_name", S), ("c_nationkey", I), ("c_acctbal", DoubleType()),
                         ("c_mktsegment", S)),
     "pages": _schema(("page_id", L), ("url", S), ("html", S)),

@@ -1,12 +1,10 @@
 """Charge feed as a stream, and incremental posting in repeated runs.
 
-Daily totals per service item are kept by Structured Streaming: the feed is
-de-duplicated on the charge id (re-sent copies carry the same posting
-time, so a watermark on the posting time bounds the de-duplication state),
-then aggregated by service date and item.  The aggregation key is the
-service date, not the posting time, so a charge posted months late still
-updates its day: nothing is dropped as late.  Progress and state live in the
-checkpoint; a restart resumes without double counting.
+Daily totals per service item are kept by Structured Streaming.  Each micro-batch drops the charges that
+earlier batches have recorded, records its own and writes their sums; the totals add up the sums of all
+batches.  Copies of a charge share their posting time, so a batch looks them up among the charges of its
+own posting months only, however late or out of order its files arrive.  A replayed batch rewrites its own
+folders, so a restart never counts twice.
 """
 
 from __future__ import annotations
@@ -19,50 +17,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from medledger.functions.dates import wall_clock
-from medledger.session import output_dir, shared_dir
+from medledger.session import output_dir, path_exists
 from medledger.sources import normalize
 from medledger.sources.tables import SCHEMAS, table_path
-from medledger.streaming.upserts import batch_writer, checkpoint_path, read_current, stream_source
+from medledger.streaming.upserts import checkpoint_path, stream_source
 
 TOTALS_SCHEMA = StructType([
     StructField("service_date", DateType()), StructField("service_item_id", StringType()),
     StructField("lines", LongType()), StructField("total_amt", DecimalType(22, 2)),
 ])
-# Copies of a re-sent charge arrive within this delay of each other (posting-time order).
-DEDUP_DELAY = "7 days"
-
-
-def daily_totals_stream(charges_stream: DataFrame) -> DataFrame:
-    """Streaming plan: normalised, de-duplicated charges summed per service date and item."""
-    ch = normalize.charges(charges_stream).filter(F.col("service_date").isNotNull())
-    # Watermarks need a zoned timestamp; the session clock is UTC, so the cast keeps the wall time.
-    ch = ch.withColumn("posted_at", F.col("create_timestamp").cast("timestamp"))
-    once = ch.withWatermark("posted_at", DEDUP_DELAY).dropDuplicates(["charge_id", "posted_at"])
-    return once.groupBy("service_date", "service_item_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("amt").cast(DecimalType(22, 2)).alias("total_amt"))
+CHARGE_COLUMNS = ["charge_id", "service_date", "service_item_id", "amt"]
+RECORDED_SCHEMA = StructType([StructField("charge_id", StringType()), StructField("posted_in", DateType()),
+                              StructField("batch_id", LongType())])
+
+
+def record_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Record the batch's new charges and write their sums, each in folders that the batch owns."""
+    spark = batch.sparkSession
+    charges = (normalize.charges(batch).filter(F.col("service_date").isNotNull())
+               .select(*CHARGE_COLUMNS, F.to_date(F.trunc("create_timestamp", "month")).alias("posted_in"))
+               .dropDuplicates(["charge_id", "posted_in"]))
+    recorded = os.path.join(table_dir, "recorded")
+    if path_exists(spark, recorded):
+        months = [r.posted_in for r in charges.select("posted_in").distinct().collect()]  # few
+        seen = spark.read.schema(RECORDED_SCHEMA).option("basePath", recorded).parquet(recorded).filter(
+            F.col("posted_in").isin(months) & (F.col("batch_id") != batch_id))
+        charges = charges.join(seen.select("charge_id", "posted_in"), ["charge_id", "posted_in"], "left_anti")
+    charges = charges.persist()
+    try:
+        sums = charges.groupBy("service_date", "service_item_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("amt").cast(DecimalType(22, 2)).alias("total_amt"))
+        sums.write.mode("overwrite").parquet(os.path.join(table_dir, "sums", f"batch_id={batch_id}"))
+        (charges.select("charge_id", "posted_in").write.mode("overwrite").partitionBy("posted_in")
+         .parquet(os.path.join(recorded, f"batch_id={batch_id}")))
+    finally:
+        charges.unpersist()
 
 
 def run_daily_totals(spark: SparkSession, source: str, table_dir: str, checkpoint: str,
                      max_files_per_trigger: int = 1000) -> DataFrame:
     """Process everything that has arrived under ``source`` and return the current totals."""
     stream = stream_source(spark, source, SCHEMAS["charges"], max_files_per_trigger)
-    query = (daily_totals_stream(stream).writeStream.outputMode("update")
-             .foreachBatch(batch_writer(table_dir)).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (stream.writeStream.foreachBatch(lambda batch, batch_id: record_batch(batch, batch_id, table_dir))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return current_totals(spark, table_dir)
 
 
 def current_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    if not os.path.exists(table_dir) and "://" not in table_dir:
+    """Totals over the sums of all batches; no rows before the first batch."""
+    sums = os.path.join(table_dir, "sums")
+    if not path_exists(spark, sums):
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return read_current(spark, table_dir, TOTALS_SCHEMA, ["service_date", "service_item_id"])
+    return spark.read.schema(TOTALS_SCHEMA).parquet(sums).groupBy("service_date", "service_item_id").agg(
+        F.sum("lines").alias("lines"), F.sum("total_amt").cast(DecimalType(22, 2)).alias("total_amt"))
 
 
 def run_charges_stream_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     source = table_path(base_dir, "charges")
     return run_daily_totals(spark, source, output_dir(spark, "charge_daily_totals", source),
-                            checkpoint_path(shared_dir(spark), "charge_daily_totals", source))
+                            checkpoint_path(spark, "charge_daily_totals", source))
 
 
 # ---------------------------------------------------------------------------
@@ -76,7 +90,7 @@ POSTED_SCHEMA = StructType([
 
 def posted_charges(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows posted by committed runs (a run's folder appears only when its write commits)."""
-    if not os.path.exists(table_dir) and "://" not in table_dir:
+    if not path_exists(spark, table_dir):
         return spark.createDataFrame([], POSTED_SCHEMA)
     return spark.read.schema(POSTED_SCHEMA).option("basePath", table_dir).parquet(table_dir)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from medledger.plans.depression import SCREENING_STATUS_SQL, MeasureParams, screening_status
-from medledger.session import output_dir, shared_dir
+from medledger.session import output_dir
 from medledger.sources.tables import SCHEMAS, ClinicalTables, table_path
 from medledger.streaming.upserts import batch_writer, checkpoint_path, read_current, stream_source
 
@@ -54,7 +54,7 @@ def run_latest_status(spark: SparkSession, base_dir: str, source: str, table_dir
 def run_screening_stream_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     source = table_path(base_dir, "depression_screening")
     return run_latest_status(spark, base_dir, source, output_dir(spark, "screening_latest", source),
-                             checkpoint_path(shared_dir(spark), "screening_latest", source))
+                             checkpoint_path(spark, "screening_latest", source))
 
 
 SCREENING_STREAM_LATEST_SQL = f"""

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from medledger.session import shared_dir, source_key
+
 
 def batch_writer(table_dir: str):
     """A ``foreachBatch`` function that writes each batch to its own folder."""
@@ -33,26 +35,21 @@ def read_current(spark: SparkSession, table_dir: str, value_schema: StructType,
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def source_key(source: str) -> str:
-    """A short stable key of a source path."""
-    import hashlib
-
-    return hashlib.md5(os.path.abspath(source).encode()).hexdigest()[:16]
-
-
-def checkpoint_path(base: str, name: str, source: str) -> str:
+def checkpoint_path(spark: SparkSession, name: str, source: str) -> str:
     """A checkpoint folder per job and source, so different sources never share state.
 
     The stream's result table must be keyed the same way (its batch folders
     are numbered by this checkpoint)."""
-    return os.path.join(base, "streams", name, source_key(source))
+    return os.path.join(shared_dir(spark), "streams", name, source_key(spark, source))
 
 
 def stream_source(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int = 1000) -> DataFrame:
     """A Parquet file stream over ``source``: a folder of arriving files, or one table file
     (then its folder is watched for files of that name)."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet") and not os.path.isdir(source):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(target).isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     return reader.parquet(source)

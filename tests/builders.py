@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from medledger.sources.tables import SCHEMAS
+from pyspark.sql.types import StructType
+
+from medledger.sources.tables import SCHEMAS, ClinicalTables
 
 
 def table_folder(spark, **tables: list[dict]) -> str:
@@ -13,7 +15,12 @@ def table_folder(spark, **tables: list[dict]) -> str:
     every other declared table; return the folder."""
     folder = tempfile.mkdtemp(prefix="medledger-tables-")
     for name, schema in SCHEMAS.items():
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         rows = tables.get(name, [])
         data = [tuple(row.get(f.name) for f in schema.fields) for row in rows]
         spark.createDataFrame(data, schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder
+
+
+def tables(spark, **rows: list[dict]) -> ClinicalTables:
+    return ClinicalTables(spark, table_folder(spark, **rows))

@@ -75,7 +75,7 @@ def test_poverty_boundaries(spark):
             (Decimal("45051"), "A", 9), (None, "A", 2), (Decimal("7610"), "A", 0), (Decimal("40890"), "A", None)]
     df = spark.createDataFrame(rows, "family_income decimal(19,2), income_interval string, family_size int")
     got = [r.eligible for r in safetynet.poverty_test(df).collect()]
-    assert got == [True, False, True, False, True, True, True]
+    assert got == [True, False, True, False, None, True, True]
 
 
 def test_coverage_ends_inclusive(spark):
@@ -227,11 +227,11 @@ def test_lab_rerun_bills_each_test_once(spark, tmp_path):
     t, inp, p = lab_case(spark)
     out = str(tmp_path / "lab")
     for _ in range(2):
-        stamped = labs.stamped_tests(spark, out, p)
+        stamped = labs.stamped_tests(spark, out)
         labs.write_lab_run(labs.lab_charges(inp, t.patient_encounter, t.person, t.raw("service_item_mstr"), p,
                                             stamped), out, p)
     later = labs.LabParams(**{**p.__dict__, "offset": -1, "last_offset": 0})
-    stamped = labs.stamped_tests(spark, out, later)
+    stamped = labs.stamped_tests(spark, out)
     labs.write_lab_run(labs.lab_charges(inp, t.patient_encounter, t.person, t.raw("service_item_mstr"), later,
                                         stamped), out, later)
     stamps = labs.committed(spark, out, "stamps")

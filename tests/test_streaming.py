@@ -18,14 +18,18 @@ def test_daily_totals_resume_after_stop(spark, data_root):
     work = tempfile.mkdtemp(prefix="stream-")
     source, table, ckpt = (os.path.join(work, n) for n in ("source", "totals", "ckpt"))
     charges = read_table(spark, base, "charges")
-    years = [r[0] for r in charges.select(F.year("create_timestamp")).distinct().orderBy(1).collect()]
-    for y in years:
-        # one year of postings arrives as new files; the stream is stopped and restarted between arrivals
-        charges.filter(F.year("create_timestamp") == y).repartition(2).write.mode("append").parquet(source)
+    # files arrive in no order of posting time, one per batch, and the stream stops in between
+    parts = charges.repartition(4, F.xxhash64("charge_id", F.rand(7))).randomSplit([1.0, 1.0], seed=3)
+    for part in parts:
+        part.write.mode("append").parquet(source)
         got = charge_streams.run_daily_totals(spark, source, table, ckpt, max_files_per_trigger=1)
     again = charge_streams.run_daily_totals(spark, source, table, ckpt)
-    batch = charge_streams.daily_totals_stream(charges)
-    assert rows_of_spark(got) == rows_of_spark(batch) == rows_of_spark(again)
+    expected = (charges.dropDuplicates(["charge_id"])
+                .select(F.try_to_date(F.trim("begin_date_of_service"), "yyyyMMdd").alias("service_date"),
+                        F.upper(F.trim("service_item_id")).alias("service_item_id"), "amt")
+                .where("service_date IS NOT NULL").groupBy("service_date", "service_item_id")
+                .agg(F.count("*").alias("lines"), F.sum("amt").alias("total_amt")))
+    assert rows_of_spark(got) == rows_of_spark(expected) == rows_of_spark(again)
 
 
 def test_latest_screening_stream_with_late_forms(spark, data_root):
