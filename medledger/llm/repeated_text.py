@@ -24,7 +24,7 @@ from medledger.llm.shared_features import content_key, shared_features, shared_s
 LENGTH = 50  # bytes that make a repeat; the names of ``equal_windows`` are built for this length
 ANCHOR = 20
 PLACES = LENGTH - ANCHOR + 1  # places of an anchor within a window
-CONTEXTS_PER_TASK = 400_000
+CONTEXTS_PER_TASK = 60_000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -85,7 +85,7 @@ def least_holder(holder: np.ndarray, *keys: np.ndarray) -> np.ndarray:
 def earliest_holders(data: bytes, starts: np.ndarray, holder: np.ndarray) -> np.ndarray:
     """For each window start, the smallest holder of an equal window of ``LENGTH`` bytes in ``data``."""
     data += bytes(LENGTH)
-    letters, words = np.frombuffer(data, np.uint8).astype(np.int64), words_at(data, ">")
+    letters, words = np.frombuffer(data, np.uint8), words_at(data, ">")
     rest = starts % 3
     # Places at which names are needed: sampled ones (not divisible by three) that begin or continue a window.
     sampled = np.concatenate([starts[rest == 1], starts[rest == 2], starts[rest == 0] + 1, starts[rest == 0] + 2,
@@ -93,7 +93,7 @@ def earliest_holders(data: bytes, starts: np.ndarray, holder: np.ndarray) -> np.
     needed = np.zeros(len(data), bool)
     needed[sampled] = needed[sampled + 24] = True
     places = np.flatnonzero(needed)
-    name = np.zeros(len(data), np.int64)  # of the triple of eight-byte characters from each sampled place on
+    name = np.zeros(len(data), np.int32)  # of the triple of eight-byte characters from each sampled place on
     name[places] = ranks(*(words[places + k].astype(np.uint64) for k in (0, 8, 16)))
     found = holder.copy()
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from medledger.llm.corpus import map_texts
 
-PER_FRAGMENT = 3_000_000  # hashes that one task compares
+PER_FRAGMENT = 1_000_000  # hashes that one task compares
 PARTS = "deal long, keys binary, totals binary, sizes binary, grams binary, held binary"
 
 
