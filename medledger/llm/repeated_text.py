@@ -24,7 +24,7 @@ from medledger.llm.shared_features import content_key, shared_features, shared_s
 LENGTH = 50  # bytes that make a repeat; the names of ``equal_windows`` are built for this length
 ANCHOR = 20
 PLACES = LENGTH - ANCHOR + 1  # places of an anchor within a window
-CONTEXTS_PER_TASK = 60_000
+CONTEXTS_PER_TASK = 30_000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -136,7 +136,7 @@ def contexts(docs: DataFrame, tasks: int) -> DataFrame:
         return apply
 
     return map_texts(docs, "task long, strings binary, lengths binary, holders binary, places binary", make,
-                     "row", "text", rows=2000)
+                     "row", "text", rows=1000)
 
 
 def repeats(table: pa.Table, deals: int) -> pa.Table:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from medledger.llm.corpus import map_texts
 
-PER_FRAGMENT = 1_000_000  # hashes that one task compares
+PER_FRAGMENT = 300_000  # hashes that one task compares
 PARTS = "deal long, keys binary, totals binary, sizes binary, grams binary, held binary"
 
 
@@ -53,7 +53,7 @@ def fragment_rows(docs: DataFrame, features: Callable[[str], tuple[bytes, np.nda
         return apply
 
     return map_texts(docs, "fragment long, keys binary, totals binary, sizes binary, grams binary", make,
-                     id_col, text_col, rows=5000)
+                     id_col, text_col, rows=2500)
 
 
 def shared_parts(table: pa.Table, deals: int) -> pa.Table:
@@ -114,4 +114,4 @@ def shared_features(docs: DataFrame, features: Callable[[str], tuple[bytes, np.n
     """Packed parts (columns of ``PARTS``) of all sets with shared features; ``total`` is the number of features."""
     fragments = total // PER_FRAGMENT + 1
     return fragment_rows(docs, features, fragments, id_col, text_col).groupBy("fragment").applyInArrow(
-        lambda key, table: shared_parts(table, fragments), PARTS)
+        lambda key, table: shared_parts(table, fragments // 4 + 1), PARTS)
