@@ -76,13 +76,16 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = 300) -
 
 
 def round_repeats(patterns: np.ndarray, repeats: np.ndarray, left: np.ndarray) -> Layout:
-    """Whole repeat counts, largest first, as far as ``left`` (which they reduce) has the lengths."""
+    """Repeat counts rounded down, largest first, as far as ``left`` (which they reduce) has the lengths.
+
+    What rounding leaves is a mix of all lengths, which best fit packs with little waste.
+    """
     layout = []
     for p in np.argsort(-repeats, kind="stable"):
-        if repeats[p] <= 0:
+        if repeats[p] < 1:
             break
         lengths = tuple(int(v) for v in patterns[p] if v)
-        times = min(int(np.ceil(repeats[p])), *(int(left[v]) // lengths.count(v) for v in lengths))
+        times = min(int(repeats[p]), *(int(left[v]) // lengths.count(v) for v in lengths))
         if times > 0:
             for v in lengths:
                 left[v] -= times

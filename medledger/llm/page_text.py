@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from medledger.llm.corpus import map_texts, read_table, saved
 from medledger.operators.joins import bounded_broadcast
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>|<[!?][^>]*>""", re.S)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>|<[!?][^>]*>|</?[a-zA-Z][^<>]*\Z""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Elements whose content is no markup, up to their end tag.
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "noframes", "xmp"}
