@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from medledger.session import shared_dir
 
+BATCH_ROWS = 1000
 # White space as the corpus rules define it: blank, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -26,12 +27,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let at most ``BATCH_ROWS`` rows travel to Python at once in this session: texts are long, workers are small."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[list, list[str]], dict[str, list]]],
               id_col: str = "doc_id", text_col: str = "text", rows: int = 1000) -> DataFrame:
     """Apply ``make()(ids, texts) -> columns`` to slices of at most ``rows`` documents; a null text is an empty one.
 
     ``make`` runs once per task, so caches that its function holds serve the whole partition.
     """
+    bound_batches(docs.sparkSession)
     arrow_schema = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,6 +50,8 @@ def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[list, l
                 part = batch.slice(start, rows)
                 columns = apply(part.column(0).to_pylist(), part.column(1).to_pylist())
                 yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+                del columns, part
+            pa.default_memory_pool().release_unused()
 
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return source.mapInArrow(run, schema)
