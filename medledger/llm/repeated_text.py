@@ -52,7 +52,10 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.minimum(least[:width - PLACES], least[PLACES - width:])
     place = (least & ~HIGH).astype(np.int64)
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    return hashes[place[first]], first, np.append(first[1:], len(place)) - 1
+    # The smallest hashes crowd at the low end; mixed once more, they spread evenly over tasks.
+    spread = hashes[place[first]] * MIX[0]
+    spread ^= spread >> np.uint64(32)
+    return spread * MIX[2], first, np.append(first[1:], len(place)) - 1
 
 
 def anchor_set(text: str) -> tuple[bytes, np.ndarray]:
