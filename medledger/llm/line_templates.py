@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.llm.corpus import WHITE_SPACE, read_table, saved
+from medledger.operators.joins import bounded_broadcast
 
 FIELD = "<*>"
 DEPTH = 3  # leading tokens that choose the leaf
+MAX_BROADCAST_LEAVES = 1_000_000
 
 
 def template_leaf(tokens: Column) -> Column:
@@ -24,17 +26,23 @@ def template_leaf(tokens: Column) -> Column:
 def recurring_lines(docs: DataFrame, min_docs: int, similarity: float) -> DataFrame:
     """Hashes of the distinct lines that belong to a template found in at least ``min_docs`` documents.
 
-    ``docs`` has one array ``lines`` per document.  Equal lines are counted first, so a line that a
-    third of all documents share goes on as one row.
+    ``docs`` has one array ``lines`` per document.  Leaves are counted first, by hashes alone; only lines of
+    frequent leaves go on.  Equal lines are counted next, so a line that a third of all documents share
+    goes on as one row.
     """
-    lines = (docs.select(F.explode(F.array_distinct("lines")).alias("line")).groupBy("line")
-             .agg(F.count("*").alias("docs"))
-             .withColumn("tokens", F.array_remove(F.split("line", "[ \\t\\x0B\\f\\r]+"), ""))
-             .where(F.size("tokens") > 0)
-             .select(F.xxhash64("line").alias("line_hash"), "docs", "tokens",
-                     F.xxhash64(template_leaf(F.col("tokens"))).alias("leaf")))
-    leaves = lines.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs")).where(F.col("leaf_docs") >= min_docs)
-    lines = saved(lines.join(leaves, "leaf"))
+    def tokens(line: Column) -> Column:
+        return F.array_remove(F.split(line, "[ \\t\\x0B\\f\\r]+"), "")
+
+    def leaf(line: Column) -> Column:
+        return F.xxhash64(template_leaf(tokens(line)))
+
+    leaves = saved(docs.select(F.explode(F.array_distinct(F.transform("lines", leaf))).alias("leaf")).groupBy("leaf")
+                   .agg(F.count("*").alias("leaf_docs")).where(F.col("leaf_docs") >= min_docs))
+    single = docs.select(F.explode(F.array_distinct("lines")).alias("line")).withColumn("leaf", leaf(F.col("line")))
+    lines = saved(single.join(bounded_broadcast(leaves, MAX_BROADCAST_LEAVES), "leaf")
+                  .groupBy("line", "leaf", "leaf_docs").agg(F.count("*").alias("docs"))
+                  .withColumn("tokens", tokens(F.col("line"))).where(F.size("tokens") > 0)
+                  .select(F.xxhash64("line").alias("line_hash"), "docs", "tokens", "leaf", "leaf_docs"))
     votes = (lines.select("leaf", "leaf_docs", "docs", F.posexplode("tokens").alias("at", "token"))
              .groupBy("leaf", "leaf_docs", "at", "token").agg(F.sum("docs").alias("votes"))
              .where(2 * F.col("votes") > F.col("leaf_docs")))
