@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched
 from math import log, log10
 
 import numpy as np
@@ -169,8 +170,9 @@ def word_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def word_slices(batches: Iterator[pa.RecordBatch], size: int = 5000) -> Iterator[tuple[list[str], np.ndarray]]:
     """Words, longest first within a slice, with their counts; a slice holds about ``size`` words of common length."""
-    for batch in batches:
-        words, counts = batch.column("word").to_pylist(), batch.column("count").to_numpy()
+    for group in batched(batches, 20):
+        table = pa.Table.from_batches(group)
+        words, counts = table.column("word").to_pylist(), table.column("count").to_numpy()
         order = np.argsort([-len(word) for word in words], kind="stable")
         for start in range(0, len(words), size):
             part = order[start:start + size]
