@@ -23,6 +23,22 @@ def d8_blank(c: str | Column) -> Column:
     return F.trim(_col(c)) == ""
 
 
+def stored_between(c: str | Column, first: dt.date | Column | None = None,
+                   last: dt.date | None = None) -> Column:
+    """Coarse range test on stored ``yyyyMMdd`` text that the Parquet scan can apply.
+
+    True for every text whose date is from ``first`` to ``last``.  Text with leading blanks sorts below
+    all digits and passes too, so an exact test of the parsed date must follow.
+    """
+    text, test = _col(c), F.lit(True)
+    if first is not None:
+        day = F.lit(first) if isinstance(first, dt.date) else first
+        test = test & ((text < "0") | (text >= F.date_format(day, "yyyyMMdd")))
+    if last is not None:
+        test = test & (text < (last + dt.timedelta(days=1)).strftime("%Y%m%d"))
+    return test
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the date's month."""
     return F.trunc(_col(c), "month")

@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-_CHECKED: dict[tuple[int, int, int], bool] = {}
+_CHECKED: dict[tuple[int, int, frozenset[str], int], bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, once per distinct plan and
-    session.  Beyond the bound the frame is returned unhinted and Spark plans a
+    The check reads at most ``max_rows + 1`` rows, once per distinct plan, set
+    of files and session.  Beyond the bound the frame is returned unhinted and Spark plans a
     shuffle join instead (adaptive execution can still switch to a broadcast
     from runtime sizes).
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    key = (id(df.sparkSession), df.semanticHash(), frozenset(df.inputFiles()), max_rows)
     if key not in _CHECKED:
         _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _CHECKED[key] else df
@@ -63,16 +63,11 @@ def in_effect(at: Column, start: Column, end: Column, start_blank: Column | None
 
 
 def left_join_nonnull(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left join on one key, routing rows whose key is NULL around the shuffle.
+    """Left join on one text key that may be missing in many rows of ``left``.
 
     A NULL key can never match, yet a hash shuffle sends every NULL-key row
-    to the same task; splitting them off keeps a feed with many missing keys
-    from piling onto one reducer.  Right-side columns are NULL for those rows.
+    to the same task; here such rows are dealt by their contents instead.
     """
-    matched = left.filter(F.col(left_key).isNotNull()).join(
-        right, F.col(left_key) == F.col(right_key), "left")
-    missing = left.filter(F.col(left_key).isNull())
-    for field in right.schema.fields:
-        if field.name not in missing.columns:
-            missing = missing.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return matched.unionByName(missing.select(*matched.columns))
+    dealt = F.coalesce(F.col(left_key), F.xxhash64(*left.columns).cast("string"))
+    return (left.withColumn("__dealt", dealt)
+            .join(right, (F.col("__dealt") == F.col(right_key)) & F.col(left_key).isNotNull(), "left").drop("__dealt"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from medledger.operators.reshape import first_match
 
+COPIES_PER_BLOCK = 10_000
+
 
 def with_reason(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
     """Add ``reason`` (first check whose failure condition holds) and ``status``."""
@@ -25,13 +27,14 @@ def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def mark_repeats(df: DataFrame, flag_col: str = "repeated") -> DataFrame:
     """Flag every copy after the first among rows identical in all columns.
 
-    Each row gets a position id; the smallest id of each group of identical
-    rows is found by an aggregation (partial, so a huge group of copies is
-    collapsed before the shuffle) and joined back on the id, which is unique,
-    so no group is ever gathered into one task.
+    Identical rows are counted, partly before the shuffle, so copies travel as
+    one row.  The counts are turned back into rows in blocks, so a row sent
+    very often never builds one huge array.
     """
     cols = df.columns
-    with_id = df.withColumn("__rid", F.monotonically_increasing_id())
-    firsts = with_id.groupBy(*cols).agg(F.min("__rid").alias("__first")).select("__first")
-    return (with_id.join(firsts, F.col("__rid") == F.col("__first"), "left")
-            .withColumn(flag_col, F.col("__first").isNull()).drop("__rid", "__first"))
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    blocks = counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__n") - 1,
+                                                      F.lit(COPIES_PER_BLOCK).cast("long"))).alias("__from"))
+    last = F.least(F.col("__from") + COPIES_PER_BLOCK, F.col("__n")) - 1
+    return blocks.select(*cols, F.explode(F.sequence("__from", last)).alias("__copy")) \
+        .select(*cols, (F.col("__copy") > 0).alias(flag_col))

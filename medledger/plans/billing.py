@@ -22,7 +22,6 @@ from medledger.operators.quarantine import mark_repeats, with_reason
 from medledger.operators.tables import publish
 from medledger.plans import sqltext as q
 from medledger.session import output_dir
-from medledger.sources import normalize
 from medledger.sources.tables import ClinicalTables
 
 CATALOGUE_ROWS = 100_000
@@ -43,8 +42,16 @@ def distinct_charges(t: ClinicalTables) -> DataFrame:
     return t.raw("charges").distinct()
 
 
-def _distinct_normalized(t: ClinicalTables) -> DataFrame:
-    return normalize.charges(distinct_charges(t)).filter(F.col("service_date").isNotNull())
+def _distinct_dated(t: ClinicalTables, *columns: str) -> DataFrame:
+    """``service_date`` and the given stored columns of each distinct charge row with a valid date.
+
+    Rows are told apart by a hash of all their columns, so only the needed ones are shuffled.
+    """
+    raw = t.raw("charges")
+    row = F.xxhash64(*raw.columns, *[F.col(c).isNull() for c in raw.columns])
+    rows = raw.select(row.alias("row_hash"), "charge_id", "begin_date_of_service", *columns).distinct()
+    return rows.select(parse_d8("begin_date_of_service").alias("service_date"), *columns) \
+        .filter(F.col("service_date").isNotNull())
 
 
 def quarantine_charges(t: ClinicalTables) -> DataFrame:
@@ -77,7 +84,8 @@ def quarantine_charges(t: ClinicalTables) -> DataFrame:
 def monthly_charge_summary(t: ClinicalTables) -> DataFrame:
     """Per service month and item: lines, patients, gross charges (NULL when the item's month has
     only reversals), reversals and net."""
-    ch = _distinct_normalized(t)
+    ch = _distinct_dated(t, "person_id", "service_item_id", "amt").select(
+        "service_date", "amt", *[norm_id(c).alias(c) for c in ("person_id", "service_item_id")])
     return ch.groupBy(month_start("service_date").alias("month"), "service_item_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("person_id").alias("patients"),
@@ -93,7 +101,7 @@ def late_charge_posting(t: ClinicalTables, late_days: int = LATE_POSTING_DAYS) -
     and lag value first, so the ordered window that finds the middle runs over
     at most one row per distinct lag, never over the charge rows.
     """
-    ch = _distinct_normalized(t).select(
+    ch = _distinct_dated(t, "create_timestamp").select(
         month_start("service_date").alias("month"),
         F.datediff(F.to_date("create_timestamp"), F.col("service_date")).alias("lag"))
     per_lag = ch.groupBy("month", "lag").agg(F.count(F.lit(1)).alias("n"))

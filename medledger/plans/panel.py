@@ -81,21 +81,18 @@ def last_primary_visit(t: ClinicalTables, as_of: dt.date = dt.date(2018, 6, 30),
     """Each person's latest primary-care visit in the look-back, with the encounter's location.
 
     Latest by encounter time, then service date, then smallest location.  Two
-    aggregations (never a window over a person's rows), so a very busy patient
-    is reduced map-side.
+    aggregations, one upon the other (never a window over a person's rows), so
+    a very busy patient is reduced map-side.
     """
     since = F.add_months(F.lit(as_of), -12 * years)
-    visits = (t.charges.filter(F.col("link_id").isNull() & match_codes("service_item_id", [PRIMARY_VISIT_PATTERN])
+    visits = (t.dated("charges", "begin_date_of_service", since).filter(F.col("link_id").isNull() & match_codes("service_item_id", [PRIMARY_VISIT_PATTERN])
                                & (F.col("service_date") >= since))
               .select("person_id", "service_date", F.col("source_id").alias("enc_id")))
     enc = t.patient_encounter.select("enc_id", "enc_timestamp", "location_id")
-    joined = visits.join(enc, "enc_id")
-    latest = joined.groupBy("person_id").agg(F.max(F.struct("enc_timestamp", "service_date")).alias("m"))
-    at_latest = joined.join(latest.select("person_id", F.col("m.enc_timestamp").alias("enc_timestamp"),
-                                          F.col("m.service_date").alias("service_date")),
-                            ["person_id", "enc_timestamp", "service_date"])
-    return at_latest.groupBy("person_id", "service_date").agg(F.min("location_id").alias("location_id")) \
-        .select("person_id", F.col("service_date").alias("last_visit_date"), "location_id")
+    places = visits.join(enc, "enc_id").groupBy("person_id", "enc_timestamp", "service_date").agg(
+        F.min("location_id").alias("location_id"))
+    latest = places.groupBy("person_id").agg(F.max(F.struct("enc_timestamp", "service_date", "location_id")).alias("m"))
+    return latest.select("person_id", F.col("m.service_date").alias("last_visit_date"), "m.location_id")
 
 
 def panel_filter(rows: DataFrame, visits: DataFrame, p: TransferParams) -> DataFrame:

@@ -49,7 +49,8 @@ def appointment_kept_rate(t: ClinicalTables, as_of: dt.date = AS_OF) -> DataFram
     live = F.lit(True)
     for c in ("delete_ind", "cancel_ind", "resched_ind"):
         live = live & F.coalesce(F.col(c) != "Y", F.lit(False))
-    appts = t.appointments.filter((F.col("appt_date") < F.lit(as_of)) & live)
+    past = t.dated("appointments", "appt_date", last=as_of - dt.timedelta(days=1))
+    appts = past.filter((F.col("appt_date") < F.lit(as_of)) & live)
     r = rate_report(appts.withColumn("month", month_start("appt_date")), ["location_id", "month"],
                     F.coalesce(F.col("appt_kept_ind") == "Y", F.lit(False)))
     return r.select("location_id", "month", F.col("denominator").alias("booked"), F.col("numerator").alias("kept"),

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from medledger.functions.dates import age_in_years, legacy_datetime_text, parse_d8, start_timestamp
+from medledger.functions.dates import age_in_years, legacy_datetime_text, parse_d8, start_timestamp, stored_between
 from medledger.functions.text import norm_id
 from medledger.operators.joins import bounded_broadcast, in_effect, in_value_set, value_set_members
 from medledger.operators.latest import latest_per_key
@@ -71,7 +71,7 @@ def _not_y(c: str) -> Column:
 def candidate_appointments(t: ClinicalTables, p: EligibilityParams = DEFAULT,
                            exclusions: DataFrame | None = None) -> DataFrame:
     """Each known person's latest live appointment in the window (date, time text, then smallest id)."""
-    raw = t.raw("appointments")
+    raw = t.raw("appointments").filter(stored_between("appt_date", p.window_start, p.window_end))
     appts = raw.select(norm_id("person_id").alias("person_id"), norm_id("appt_id").alias("appt_id"),
                        parse_d8("appt_date").alias("appt_date"), "begintime", "appt_kept_ind",
                        norm_id("location_id").alias("location_id"), "event", norm_id("resource_id").alias("resource_id"),
@@ -102,10 +102,11 @@ def qualifying_diagnosis(t: ClinicalTables, candidates: DataFrame, p: Eligibilit
     fqhc = bounded_broadcast(mstr.filter(F.col("fqhc_enc_ind") == "Y").select("service_item_id").distinct(), 100_000)
     codes = value_set_members(t.value_set_codes, [PROGRAMME_DX_SET])
     people = candidates.select("person_id").distinct()
-    proc = (t.patient_procedure.filter(F.coalesce(F.col("delete_ind") != "Y", F.lit(False))
+    proc = (t.dated("patient_procedure", "service_date", since).filter(F.coalesce(F.col("delete_ind") != "Y", F.lit(False))
                                        & (F.col("service_date") >= since))
             .join(bh, "service_item_id", "left_semi").join(people, "person_id", "left_semi"))
-    ch = (t.charges.filter(F.col("link_id").isNull() & (F.col("amt") >= 0) & (F.col("service_date") >= since))
+    ch = (t.dated("charges", "begin_date_of_service", since)
+          .filter(F.col("link_id").isNull() & (F.col("amt") >= 0) & (F.col("service_date") >= since))
           .join(fqhc, "service_item_id", "left_semi").join(bh, "service_item_id", "left_semi")
           .join(people, "person_id", "left_semi"))
     ev = unpivot_codes(proc.select("person_id", F.col("service_date").alias("dx_date"), *PROCEDURE_SLOTS),
@@ -123,8 +124,13 @@ def _class_in(names: tuple[str, ...]) -> Column:
 
 
 def coverage_flags(t: ClinicalTables, candidates: DataFrame) -> DataFrame:
-    """Coverage of each candidate on the appointment date by payer class group."""
-    pol = t.person_payer.filter(F.col("active_ind") == "Y")
+    """Coverage of each candidate on the appointment date by payer class group.
+
+    Policies with equal dates and class count once, so a patient with very many is reduced before the join.
+    """
+    pol = t.person_payer.filter(F.col("active_ind") == "Y").select(
+        "person_id", "policy_eff_date", "policy_eff_date_blank", "policy_exp_date", "policy_exp_date_blank",
+        "financial_class").distinct()
     joined = candidates.select("person_id", "appt_date").join(pol, "person_id", "left")
     covers = in_effect(F.col("appt_date"), F.col("policy_eff_date"), F.col("policy_exp_date"),
                        F.col("policy_eff_date_blank"), F.col("policy_exp_date_blank"))
@@ -239,10 +245,10 @@ def eligibility_report(rows: DataFrame, resources: DataFrame | None = None,
     return ordered.drop("__loc", "__date", "__income", "__time", "__person")
 
 
-def safetynet_eligibility(t: ClinicalTables, family_info: DataFrame, locations: DataFrame,
-                          resources: DataFrame | None = None, exclusions: DataFrame | None = None,
-                          dx_descriptions: DataFrame | None = None, p: EligibilityParams = DEFAULT) -> DataFrame:
-    """The whole worklist: uninsured, low-income behavioural-health patients with an appointment."""
+def eligible_patients(t: ClinicalTables, family_info: DataFrame, locations: DataFrame,
+                      exclusions: DataFrame | None = None, dx_descriptions: DataFrame | None = None,
+                      p: EligibilityParams = DEFAULT) -> DataFrame:
+    """Uninsured, low-income behavioural-health patients with an appointment: the rows of the worklist."""
     # one row per patient, read by every later stage: saved once instead of recomputed in each
     cands = cut_lineage(candidate_appointments(t, p, exclusions))
     dx = qualifying_diagnosis(t, cands, p)
@@ -258,8 +264,14 @@ def safetynet_eligibility(t: ClinicalTables, family_info: DataFrame, locations:
     rows = household_income(rows, family_info, p)
     # a household without a known income counts as one without income
     rows = poverty_test(rows).filter(F.coalesce(F.col("eligible"), F.col("poverty_limit") >= 0))
-    rows = attendance_filter(t, rows, locations, p)
-    return eligibility_report(rows, resources, p)
+    return attendance_filter(t, rows, locations, p)
+
+
+def safetynet_eligibility(t: ClinicalTables, family_info: DataFrame, locations: DataFrame,
+                          resources: DataFrame | None = None, exclusions: DataFrame | None = None,
+                          dx_descriptions: DataFrame | None = None, p: EligibilityParams = DEFAULT) -> DataFrame:
+    """The whole worklist, selected and laid out as a report."""
+    return eligibility_report(eligible_patients(t, family_info, locations, exclusions, dx_descriptions, p), resources, p)
 
 
 def worklist_details(t: ClinicalTables, p: EligibilityParams = DEFAULT) -> DataFrame:

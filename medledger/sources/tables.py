@@ -8,12 +8,15 @@ normalised views in :mod:`medledger.sources.normalize` turn them into dates.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from medledger.functions.dates import stored_between
+
 S, I, L, TS = StringType(), IntegerType(), LongType(), TimestampNTZType()
 MONEY = DecimalType(12, 2)
 
@@ -121,6 +124,16 @@ class ClinicalTables:
             self._cache[key] = normalize.NORMALIZERS[name](self.raw(name))
         return self._cache[key]
 
+    def dated(self, name: str, column: str, first: dt.date | Column | None = None,
+              last: dt.date | None = None) -> DataFrame:
+        """The normalised view of ``name``, its scan narrowed to text dates from ``first`` to ``last``.
+
+        A few rows outside the range can remain: filter the parsed date as well.
+        """
+        from medledger.sources import normalize
+
+        return normalize.NORMALIZERS[name](self.raw(name).filter(stored_between(column, first, last)))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.norm(name)

@@ -58,11 +58,13 @@ def test_quantity_beyond_any_supply_is_invalid(spark):
 
 
 def test_last_seen_provider_must_be_licensed_active_primary_care(spark):
-    people = [("A", "P1"), ("B", "P2"), ("C", "P3"), ("D", "P4"), ("E", None)]
+    people = [("A", "P1"), ("B", "P2"), ("C", "P3"), ("D", "P4"), ("E", None), ("F", "P5")]
     t = tables(spark, patient_records=[{"person_id": a, "last_provider_id": b} for a, b in people], master_files=[
         {"item_id": p, "kind": "provider", "description": p, "delete_ind": d, "provider_type_provider6_ind": y, "licences": ls}
-        for p, d, y, ls in (("p1", "N", "Y", ["EHR"]), ("P2", "Y", "Y", ["EHR"]), ("P3", "N", "N", ["EHR"]), ("P4", "N", "Y", []))])
+        for p, d, y, ls in (("p1", "N", "Y", ["EHR"]), ("P2", "Y", "Y", ["EHR"]), ("P3", "N", "N", ["EHR"]), ("P4", "N", "Y", []),
+                                 ("P5", "N", "Y", ["EHR"]))])
     selected = spark.createDataFrame([(a,) for a, _ in people], "person_id string")
-    params = panel.TransferParams(old_provider=None, new_provider=None)
+    params = panel.TransferParams(old_provider="P5", new_provider=None)
     got = panel.resolve_provider(selected, params, *panel.provider_lists(t)).collect()
-    assert {r.person_id: r.new_provider_id for r in got} == {"A": "P1", "B": None, "C": None, "D": None, "E": None}
+    assert {r.person_id: r.new_provider_id for r in got} == {"A": "P1", "B": None, "C": None, "D": None, "E": None,
+                                                                "F": None}

@@ -3,11 +3,12 @@ query pairs every row with every row."""
 
 import io
 import os
+import re
 from contextlib import redirect_stdout
 
 import pytest
 
-from medledger.plans import billing, depression, panel, reports, supply
+from medledger.plans import billing, depression, panel, reports, safetynet, supply
 from medledger.sources.tables import ClinicalTables
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -45,3 +46,19 @@ def test_cohort_scan_prunes_columns_and_pushes_the_year_filter(tables):
 def test_catalogue_lookup_is_broadcast(tables):
     text = plan_text(billing.price_on_service_date(tables))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_charge_feed_is_read_once(tables):
+    for df in (billing.quarantine_charges(tables), billing.charge_encounter_enrichment(tables)):
+        text = plan_text(df)
+        assert len(re.findall(r"Location: .*/charges\.parquet", text)) == 1
+
+
+def test_date_windows_reach_the_scan(tables):
+    candidates = safetynet.candidate_appointments(tables)
+    for df, pushed in ((candidates, "LessThan(appt_date,20180131)"),
+                       (reports.appointment_kept_rate(tables), "LessThan(appt_date,20180630)"),
+                       (panel.last_primary_visit(tables), "GreaterThanOrEqual(begin_date_of_service,20160630)"),
+                       (safetynet.qualifying_diagnosis(tables, candidates),
+                        "GreaterThanOrEqual(begin_date_of_service,20171030)")):
+        assert any(pushed in line for line in plan_text(df).splitlines() if line.startswith("PushedFilters"))
