@@ -33,12 +33,15 @@ def recurring_lines(docs: DataFrame, min_docs: int, similarity: float) -> DataFr
     def tokens(line: Column) -> Column:
         return F.array_remove(F.split(line, "[ \\t\\x0B\\f\\r]+"), "")
 
-    def leaf(line: Column) -> Column:
-        return F.xxhash64(template_leaf(tokens(line)))
+    def leaf(tokens: Column) -> Column:
+        return F.xxhash64(template_leaf(tokens))
 
-    leaves = saved(docs.select(F.explode(F.array_distinct(F.transform("lines", leaf))).alias("leaf")).groupBy("leaf")
+    # Each line is split in a step of its own: inside one expression it would be split at every mention.
+    split = F.transform(F.array_distinct("lines"), tokens)
+    leaves = saved(docs.select(F.explode(F.array_distinct(F.transform(split, leaf))).alias("leaf")).groupBy("leaf")
                    .agg(F.count("*").alias("leaf_docs")).where(F.col("leaf_docs") >= min_docs))
-    single = docs.select(F.explode(F.array_distinct("lines")).alias("line")).withColumn("leaf", leaf(F.col("line")))
+    single = (docs.select(F.explode(F.array_distinct("lines")).alias("line"))
+              .select("line", tokens(F.col("line")).alias("words")).select("line", leaf(F.col("words")).alias("leaf")))
     lines = saved(single.join(bounded_broadcast(leaves, MAX_BROADCAST_LEAVES), "leaf")
                   .groupBy("line", "leaf", "leaf_docs").agg(F.count("*").alias("docs"))
                   .withColumn("tokens", tokens(F.col("line"))).where(F.size("tokens") > 0)
