@@ -98,10 +98,8 @@ class Lattice:
         reach[self.starts] = 0
         for step in range(1, int(self.lengths[0]) + 1):
             at = self.starts[:np.searchsorted(-self.lengths, -step, "right")] + step
-            total = np.full(len(at), -np.inf)
-            for n in range(1, min(step, len(costs) - 1) + 1):
-                total = np.logaddexp(total, reach[at - n] + costs[n, at - n])
-            reach[at] = total
+            n = np.arange(1, min(step, len(costs) - 1) + 1)[:, None]
+            reach[at] = log_sum(reach[at - n] + costs[n, at - n])
         return reach
 
     def backward(self, costs: np.ndarray) -> np.ndarray:
@@ -111,10 +109,8 @@ class Lattice:
         leave[ends] = 0
         for step in range(1, int(self.lengths[0]) + 1):
             at = ends[:np.searchsorted(-self.lengths, -step, "right")] - step
-            total = np.full(len(at), -np.inf)
-            for n in range(1, min(step, len(costs) - 1) + 1):
-                total = np.logaddexp(total, leave[at + n] + costs[n, at])
-            leave[at] = total
+            n = np.arange(1, min(step, len(costs) - 1) + 1)[:, None]
+            leave[at] = log_sum(leave[at + n] + costs[n, at])
         return leave
 
     def expected_uses(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -134,6 +130,12 @@ class Lattice:
         return self.forward(self.costs(weights))[self.starts + self.lengths]
 
 
+def log_sum(terms: np.ndarray) -> np.ndarray:
+    """Logarithm of each column's sum, of terms on the log scale; every column has a finite one."""
+    largest = terms.max(axis=0)
+    return largest + np.log(np.exp(terms - largest).sum(axis=0))
+
+
 def log_counts(counts: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore"):
         return np.log(counts.astype(float))
