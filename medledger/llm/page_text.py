@@ -1,14 +1,19 @@
-"""Main text of web pages, found through the containers that the pages of a host agree on.
+"""Main text of web pages: all of it but the furniture, which the pages of a host help to find.
 
 On each page the blocks of text outside menus, adverts, comments and the like are grouped by the path of
-the containers around them.  A page votes for the narrowest path that holds most of its text.  The votes
-are counted per host, and every page is read again with its host's winning path.
+the containers around them.  A container outside the article whose text is the same on all pages of a
+host belongs to the site.  Every page is read again without its host's repeated containers, and gives
+the text of the narrowest container that holds all its remaining blocks, lists of links aside.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from collections.abc import Collection
 from html import unescape
+from os.path import commonprefix
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,29 +41,51 @@ ASIDE_NAMES = re.compile(
     r"|masthead|site-header|page-header|header|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|comments?"
     r"|commentlist|disqus|respond|repl(?:y|ies)|discussion|related|recommend\w*|share\w*|social|newsletter|subscribe"
     r"|signup|login|search|widget|pagination|pager|toolbar|skip-link)(?:$|[\s_-])", re.I)
-MOST = 0.8  # of a page's text must lie under the path it votes for
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+REPEATED_ON = 10  # different pages must agree on a container's text before it counts as the site's
 MAX_BROADCAST_HOSTS = 200_000
 
 
-def page_blocks(html: str) -> list[tuple[str, str]]:
-    """(container path, text) of each block outside the page's furniture, in page order.
+class Block(NamedTuple):
+    path: str
+    text: str
+    in_article: bool
+    linked: bool  # most of it is link text, and it is no heading
+
+
+class Element(NamedTuple):
+    tag: str
+    path: str
+    in_article: bool
+    aside: bool
+
+
+def page_blocks(html: str) -> list[Block]:
+    """Each block of text outside the page's furniture, in page order.
 
     A path names tags and classes with digits left out, so that numbered classes agree.
     """
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = []  # tag, container path, inside furniture
+    blocks: list[Block] = []
+    page = Element("", "", False, False)
+    stack: list[Element] = []
     text: list[str] = []
-    path, hidden, at = "", False, 0
+    inner, in_link, link_chars, at = page, False, 0, 0
 
     def end_block() -> None:
+        nonlocal link_chars
         if words := "".join(text).split():
-            blocks.append((path, " ".join(words)))
+            joined = " ".join(words)
+            linked = 2 * link_chars > len(joined) and inner.tag not in HEADINGS
+            blocks.append(Block(inner.path, joined, inner.in_article, linked))
         text.clear()
+        link_chars = 0
 
     while at < len(html):
         tag = MARKUP.search(html, at)
-        if not hidden:
+        if not inner.aside:
             text.append(unescape(html[at:tag.start() if tag else len(html)]))
+            if in_link:
+                link_chars += len(text[-1].strip())
         if not tag:
             break
         at = tag.end()
@@ -69,10 +96,12 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
         if name in INLINE:
             if name == "br":
                 text.append(" ")
+            elif name == "a":
+                in_link = not closing and "href" in attributes.lower()
             continue
         end_block()
         if closing:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
+            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].tag == name), None)
             if depth is not None:
                 del stack[depth:]
         elif name in RAW:
@@ -81,20 +110,19 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
         elif name not in EMPTY:
             ended = ENDS.get(name, set()) | {"p"}
             for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] in ended:
+                if stack[k].tag in ended:
                     del stack[k:]
                     break
-                if stack[k][0] in SCOPES:
+                if stack[k].tag in SCOPES:
                     break
-            above, aside = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+            _, above, in_article, aside = stack[-1] if stack else page
             names = " ".join(value.strip("\"'") for value in NAMES.findall(attributes))
-            in_article = name == "header" and "/article" in above
-            aside = aside or (name in ASIDE_TAGS and not in_article) or (
+            aside = aside or (name in ASIDE_TAGS and not (name == "header" and in_article)) or (
                 name not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names)))
             if name in CONTAINERS:
                 above += "/" + ".".join([name, *sorted(re.sub(r"\d+", "", names).split())])
-            stack.append((name, above, aside))
-        path, hidden = (stack[-1][1], stack[-1][2]) if stack else ("", False)
+            stack.append(Element(name, above, in_article or name in ("article", "main"), aside))
+        inner = stack[-1] if stack else page
     end_block()
     return blocks
 
@@ -103,26 +131,20 @@ def inside(path: str, container: str) -> bool:
     return path == container or path.startswith(container + "/")
 
 
-def narrowest_path(blocks: list[tuple[str, str]]) -> str | None:
-    """The deepest container path that holds most of the page's text."""
-    held: dict[str, int] = {}
-    for path, text in blocks:
-        cut = len(path)
-        while cut > 0:
-            held[path[:cut]] = held.get(path[:cut], 0) + len(text)
-            cut = path.rfind("/", 0, cut)
-    enough = MOST * sum(len(text) for _, text in blocks)
-    return max((p for p, n in held.items() if n >= enough), key=lambda p: (p.count("/"), p), default=None)
+def outer_texts(blocks: list[Block]) -> dict[str, str]:
+    """Text by container path, outside article and main elements."""
+    texts: dict[str, list[str]] = {}
+    for block in blocks:
+        if not block.in_article:
+            texts.setdefault(block.path, []).append(block.text)
+    return {path: "\n".join(own) for path, own in texts.items()}
 
 
-def main_text(html: str, container: str | None) -> str:
-    """The blocks under ``container``, or under the page's own best path where it has no such blocks."""
-    blocks = page_blocks(html)
-    chosen = [text for path, text in blocks if container and inside(path, container)]
-    if not chosen:
-        own = narrowest_path(blocks)
-        chosen = [text for path, text in blocks if own is None or inside(path, own)]
-    return "\n".join(chosen)
+def main_text(html: str, repeated: Collection[str] | None) -> str:
+    """All blocks but those in the site's ``repeated`` containers and lists of links beside the article."""
+    blocks = [b for b in page_blocks(html) if b.in_article or b.path not in (repeated or ())]
+    around = "/".join(commonprefix([b.path.split("/") for b in blocks if not b.linked]))
+    return "\n".join(b.text for b in blocks if inside(b.path, around))
 
 
 def host(url: Column) -> Column:
@@ -133,27 +155,37 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
 
     Null and empty pages, and pages without an article, give the empty text.  Pages without a readable
-    host vote together.  Repeated rows are read alike; further columns of ``pages`` are ignored.
+    host are compared with each other.  Repeated rows are read alike; further columns of ``pages`` are ignored.
     """
-    def vote():
+    def outside():
         def apply(hosts, htmls):
-            return {"host": hosts, "path": [narrowest_path(page_blocks(html)) for html in htmls]}
+            rows = []
+            for name, html in zip(hosts, htmls):
+                blocks = page_blocks(html)
+                whole = "\n".join(b.text for b in blocks)
+                page = zlib.crc32(whole.encode())
+                # What makes up most of a page is no furniture: it counts as different on every page.
+                rows += [(name, path, zlib.crc32(text.encode()) if 2 * len(text) < len(whole) else page, page)
+                         for path, text in outer_texts(blocks).items()]
+            return {column: [row[k] for row in rows] for k, column in enumerate(("host", "path", "content", "page"))}
         return apply
 
     known = pages.select("page_id", "url", host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    votes = (map_texts(known, "host string, path string", vote, "host", "html").where("path IS NOT NULL")
-             .groupBy("host", "path").agg(F.count("*").alias("votes")))
-    winners = saved(votes.groupBy("host").agg(F.max(F.struct("votes", "path"))["path"].alias("path")))
-    chosen = known.join(bounded_broadcast(winners, MAX_BROADCAST_HOSTS), "host", "left")
+    containers = map_texts(known, "host string, path string, content long, page long", outside, "host", "html")
+    same = (containers.groupBy("host", "path")
+            .agg(F.min("content").alias("low"), F.max("content").alias("high"), F.approx_count_distinct("page").alias("n"))
+            .where((F.col("low") == F.col("high")) & (F.col("n") >= REPEATED_ON)))
+    repeated = saved(same.groupBy("host").agg(F.collect_list("path").alias("repeated")))
+    chosen = known.join(bounded_broadcast(repeated, MAX_BROADCAST_HOSTS), "host", "left")
 
     def extract():
         def apply(rows, htmls):
             return {"page": [{"page_id": r["page_id"], "url": r["url"]} for r in rows],
-                    "text": [main_text(html, r["path"]) for r, html in zip(rows, htmls)]}
+                    "text": [main_text(html, r["repeated"]) for r, html in zip(rows, htmls)]}
         return apply
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    rows = chosen.select(F.struct("page_id", "url", "path").alias("page"), "html")
+    rows = chosen.select(F.struct("page_id", "url", "repeated").alias("page"), "html")
     texts = map_texts(rows, f"page struct<page_id: {id_type}, url: string>, text string", extract, "page", "html")
     return texts.select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
 

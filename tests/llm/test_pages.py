@@ -23,3 +23,20 @@ def test_article_without_furniture(spark):
 def test_unclosed_and_stray_tags():
     html = "<body></div><article><p>one<p>two</span><table><tr><td>cell<td>next</table><!-- gone --></article"
     assert page_text.main_text(html, None) == "one\ntwo\ncell\nnext"
+
+
+def test_headline_and_lead_outside_the_body_container(spark):
+    body = "<p>" + "The boats left early and came back late. " * 20
+    layouts = ["<article><header><h1>Title {n}</h1></header><p>Lead {n}</p><div class='entry-content'>{body}</div></article>",
+               "<div class='page'><h1><a href='/{n}'>Title {n}</a></h1><div>Lead {n}</div><div class='text'>{body}</div></div>",
+               "<main><header><h1>Title {n}</h1></header><section>Lead {n}</section><section>{body}</section></main>"]
+    site = "<body><div class='top'>Harbour news since 1900</div><div class='links'><a href='/'>Home</a></div>{}</body>"
+    rows = [(n, f"https://{n % 3}.example.org/{n}", site.format(layouts[n % 3].format(n=n, body=body))) for n in range(60)]
+    got = page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for row in got:
+        assert row.text == f"Title {row.page_id}\nLead {row.page_id}\n" + " ".join(body[3:].split())
+
+
+def test_page_partly_outside_the_usual_container():
+    usual, other = "<article><p>Short end.</article>", "<div class='special'><h1>Title</h1><p>Long part of the text.</div>"
+    assert page_text.main_text(f"<body>{other}{usual}</body>", ["/body/aside"]) == "Title\nLong part of the text.\nShort end."
