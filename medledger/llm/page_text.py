@@ -22,7 +22,7 @@ from medledger.llm.corpus import map_texts, read_table, saved
 from medledger.operators.joins import bounded_broadcast
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>|<[!?][^>]*>|</?[a-zA-Z][^<>]*\Z""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Elements whose content is no markup, up to their end tag.
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "noframes", "xmp"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -37,10 +37,13 @@ SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body"
 ASIDE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "svg", "template", "dialog",
               "menu", "object"}
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|footer\w*"
-    r"|masthead|site-header|page-header|header|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|comments?"
-    r"|commentlist|disqus|respond|repl(?:y|ies)|discussion|related|recommend\w*|share\w*|social|newsletter|subscribe"
-    r"|signup|login|search|widget|pagination|pager|toolbar|skip-link)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|footer\w*"
+    r"|masthead|site-header|page-header|cookies?|consent|gdpr|popup|modal|overlay|comments?|commentlist|disqus|respond"
+    r"|share\w*|social|newsletter|subscribe|signup|login|widget|pagination|pager|toolbar|skip-link)(?:$|[\s_-])", re.I)
+# Articles have parts of these names too, so they count only where most of the text is links.
+DOUBTFUL_NAMES = re.compile(r"(?:^|[\s_-])(?:side|header|notices?|alert|repl(?:y|ies)|discussion|related|recommend\w*|search)"
+                            r"(?:$|[\s_-])", re.I)
+LISTS = {"ul", "ol", "dl"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 REPEATED_ON = 10  # different pages must agree on a container's text before it counts as the site's
 MAX_BROADCAST_HOSTS = 200_000
@@ -50,7 +53,11 @@ class Block(NamedTuple):
     path: str
     text: str
     in_article: bool
-    linked: bool  # most of it is link text, and it is no heading
+    link_chars: int  # 0 in headings, which often link to their own page
+
+    @property
+    def linked(self) -> bool:
+        return 2 * self.link_chars > len(self.text)
 
 
 class Element(NamedTuple):
@@ -58,6 +65,23 @@ class Element(NamedTuple):
     path: str
     in_article: bool
     aside: bool
+    doubted_from: int | None = None  # first block of an element that is furniture if it is mostly links
+
+
+def furniture_by_name(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element's class, role and id make it furniture, and whether they do if it is mostly links.
+
+    Headings and whole pages never are.  In an article, ids name sections and paragraphs have classes of
+    their own, so only classes and roles of containers and lists tell enough.
+    """
+    if tag in HEADINGS or tag in ("html", "body", "article", "main"):
+        return False, False
+    names = [(kind.lower(), value.strip("\"'")) for kind, value in NAMES.findall(attributes)]
+    every = " ".join(value for _, value in names)
+    telling = every
+    if in_article:
+        telling = " ".join(value for kind, value in names if kind != "id") if tag in CONTAINERS | LISTS else ""
+    return bool(ASIDE_NAMES.search(telling)), bool(ASIDE_NAMES.search(every) or DOUBTFUL_NAMES.search(every))
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -75,11 +99,16 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal link_chars
         if words := "".join(text).split():
             joined = " ".join(words)
-            linked = 2 * link_chars > len(joined) and inner.tag not in HEADINGS
-            blocks.append(Block(inner.path, joined, inner.in_article, linked))
+            blocks.append(Block(inner.path, joined, inner.in_article, 0 if inner.tag in HEADINGS else link_chars))
         text.clear()
         link_chars = 0
 
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            start = stack.pop().doubted_from
+            if start is not None and 2 * sum(b.link_chars for b in blocks[start:]) > sum(len(b.text) for b in blocks[start:]):
+                del blocks[start:]
+
     while at < len(html):
         tag = MARKUP.search(html, at)
         if not inner.aside:
@@ -103,7 +132,7 @@ def page_blocks(html: str) -> list[Block]:
         if closing:
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].tag == name), None)
             if depth is not None:
-                del stack[depth:]
+                close(depth)
         elif name in RAW:
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -111,19 +140,21 @@ def page_blocks(html: str) -> list[Block]:
             ended = ENDS.get(name, set()) | {"p"}
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k].tag in ended:
-                    del stack[k:]
+                    close(k)
                     break
                 if stack[k].tag in SCOPES:
                     break
-            _, above, in_article, aside = stack[-1] if stack else page
-            names = " ".join(value.strip("\"'") for value in NAMES.findall(attributes))
-            aside = aside or (name in ASIDE_TAGS and not (name == "header" and in_article)) or (
-                name not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(names)))
+            _, above, in_article, aside, _ = stack[-1] if stack else page
+            by_name, if_links = furniture_by_name(name, attributes, in_article) if attributes else (False, False)
+            aside = aside or by_name or (name in ASIDE_TAGS and not (name == "header" and in_article))
             if name in CONTAINERS:
+                names = " ".join(value.strip("\"'") for _, value in NAMES.findall(attributes))
                 above += "/" + ".".join([name, *sorted(re.sub(r"\d+", "", names).split())])
-            stack.append(Element(name, above, in_article or name in ("article", "main"), aside))
+            stack.append(Element(name, above, in_article or name in ("article", "main"), aside,
+                                 len(blocks) if if_links and not aside else None))
         inner = stack[-1] if stack else page
     end_block()
+    close(0)
     return blocks
 
 

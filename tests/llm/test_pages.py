@@ -40,3 +40,15 @@ def test_headline_and_lead_outside_the_body_container(spark):
 def test_page_partly_outside_the_usual_container():
     usual, other = "<article><p>Short end.</article>", "<div class='special'><h1>Title</h1><p>Long part of the text.</div>"
     assert page_text.main_text(f"<body>{other}{usual}</body>", ["/body/aside"]) == "Title\nLong part of the text.\nShort end."
+
+
+def test_names_of_article_parts_are_no_furniture():
+    parts = ["<div class='article-header'><h1 id='search'>Nets</h1></div>", "<p class='alert'>Mind the tide.</p>",
+             "<section id='discussion'><h2 id='related-work'>Others</h2><p>They fish <a href='/x'>too</a>.</p></section>",
+             "<section id='comments'><p>What we think of it.</p></section>"]
+    furniture = ("<div class='related'><h3>More</h3><ul><li><a href='/1'>Boats of the north</a><li><a href='/2'>Old ropes</a></ul>"
+                 "</div><div class='share-buttons'>Tell a friend</div>")
+    text = "Nets\nMind the tide.\nOthers\nThey fish too.\nWhat we think of it."
+    assert page_text.main_text(f"<body><article>{''.join(parts)}{furniture}</article></body>", None) == text
+    outside = text.removesuffix("\nWhat we think of it.")  # there, such an id names the readers' comments
+    assert page_text.main_text(f"<body><div>{''.join(parts)}{furniture}</div></body>", None) == outside
