@@ -1,8 +1,9 @@
 """Removal of lines that follow a template recurring across documents, such as licences and notices.
 
-Lines are parsed down a tree of fixed depth: number of tokens, then the leading tokens, with tokens
-that hold digits as variable fields.  In a leaf, every further position keeps the token that most
-documents have there, or becomes a variable field.
+A line found in enough documents goes.  Others may differ in some words, so lines are also parsed into
+leaves: number of tokens, and the leading or the trailing ones.  In a leaf, tokens that enough documents
+have at one position are fixed and the others variable fields; lines with the same fixed tokens form a
+template.  Lines that have most of the tokens common to more than half of a leaf form one as well.
 """
 
 from __future__ import annotations
@@ -10,51 +11,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medledger.llm.corpus import WHITE_SPACE, read_table, saved
+from medledger.llm.corpus import read_table, saved
 from medledger.operators.joins import bounded_broadcast
 
-FIELD = "<*>"
-DEPTH = 3  # leading tokens that choose the leaf
-MAX_BROADCAST_LEAVES = 1_000_000
-
-
-def template_leaf(tokens: Column) -> Column:
-    leading = F.transform(F.slice(tokens, 1, DEPTH), lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
-    return F.concat_ws(" ", F.size(tokens).cast("string"), leading)
-
-
-def recurring_lines(docs: DataFrame, min_docs: int, similarity: float) -> DataFrame:
-    """Hashes of the distinct lines that belong to a template found in at least ``min_docs`` documents.
-
-    ``docs`` has one array ``lines`` per document.  Leaves are counted first, by hashes alone; only lines of
-    frequent leaves go on.  Equal lines are counted next, so a line that a third of all documents share
-    goes on as one row.
-    """
-    def tokens(line: Column) -> Column:
-        return F.array_remove(F.split(line, "[ \\t\\x0B\\f\\r]+"), "")
-
-    def leaf(tokens: Column) -> Column:
-        return F.xxhash64(template_leaf(tokens))
-
-    # Each line is split in a step of its own: inside one expression it would be split at every mention.
-    split = F.transform(F.array_distinct("lines"), tokens)
-    leaves = saved(docs.select(F.explode(F.array_distinct(F.transform(split, leaf))).alias("leaf")).groupBy("leaf")
-                   .agg(F.count("*").alias("leaf_docs")).where(F.col("leaf_docs") >= min_docs))
-    single = (docs.select(F.explode(F.array_distinct("lines")).alias("line"))
-              .select("line", tokens(F.col("line")).alias("words")).select("line", leaf(F.col("words")).alias("leaf")))
-    lines = saved(single.join(bounded_broadcast(leaves, MAX_BROADCAST_LEAVES), "leaf")
-                  .groupBy("line", "leaf", "leaf_docs").agg(F.count("*").alias("docs"))
-                  .withColumn("tokens", tokens(F.col("line"))).where(F.size("tokens") > 0)
-                  .select(F.xxhash64("line").alias("line_hash"), "docs", "tokens", "leaf", "leaf_docs"))
-    votes = (lines.select("leaf", "leaf_docs", "docs", F.posexplode("tokens").alias("at", "token"))
-             .groupBy("leaf", "leaf_docs", "at", "token").agg(F.sum("docs").alias("votes"))
-             .where(2 * F.col("votes") > F.col("leaf_docs")))
-    templates = votes.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("fixed"))
-    agreeing = F.size(F.filter(F.transform("tokens", lambda t, i: F.col("fixed")[i] == t), lambda same: same))
-    members = lines.join(templates, "leaf").where(agreeing >= similarity * F.size("tokens"))
-    found = members.groupBy("leaf").agg(F.sum("docs").alias("template_docs")).where(
-        F.col("template_docs") >= min_docs)
-    return members.join(found, "leaf").select("line_hash", "template_docs")
+DEPTH = 3  # leading or trailing tokens that choose the leaf
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def tokens(line: Column) -> Column:
+    return F.array_remove(F.split(line, "[ \\t\\x0B\\f\\r]+"), "")
+
+
+def leaves(words: Column) -> Column:
+    """Hashes of a line's two leaves, so that a variable field at one end leaves the other to meet in."""
+    size = F.size(words)
+    return F.array(F.xxhash64(F.lit("leading"), size, F.slice(words, 1, DEPTH)),
+                   F.xxhash64(F.lit("trailing"), size, F.slice(words, F.greatest(size - DEPTH + 1, F.lit(1)), DEPTH)))
+
+
+def similar_lines(docs: DataFrame, keys: DataFrame, min_docs: int, similarity: float) -> DataFrame:
+    """(line, template) hashes of the lines that share most of their tokens with others of their leaf."""
+    frequent = saved(keys.select(F.explode(F.array_distinct(F.flatten("keys.leaves"))).alias("leaf")).groupBy("leaf")
+                     .agg(F.count("*").alias("leaf_docs")).where(F.col("leaf_docs") >= min_docs))
+    single = (docs.select(F.explode(F.array_distinct(F.transform("lines", tokens))).alias("words"))
+              .select("words", F.explode(leaves(F.col("words"))).alias("leaf")))
+    # Equal lines are counted first, so a line that a third of all documents share goes on as one row.
+    lines = saved(single.join(bounded_broadcast(frequent, MAX_BROADCAST_ROWS), "leaf")
+                  .groupBy("words", "leaf", "leaf_docs").agg(F.count("*").alias("docs")))
+    placed = lines.select("leaf", "leaf_docs", "docs", F.xxhash64("words").alias("line"), F.size("words").alias("n_words"),
+                          F.posexplode("words").alias("at", "token"))
+    votes = saved(placed.groupBy("leaf", "at", "token").agg(F.sum("docs").alias("votes")).where(F.col("votes") >= min_docs))
+    usual = 2 * F.col("votes") > F.col("leaf_docs")
+    fixed = (placed.join(bounded_broadcast(votes, MAX_BROADCAST_ROWS), ["leaf", "at", "token"])
+             .groupBy("leaf", "line", "n_words")
+             .agg(F.bit_xor(F.xxhash64("at", "token")).alias("tokens"), F.count("*").alias("n"),
+                  F.count_if(usual).alias("n_usual")))
+    enough = similarity * F.col("n_words")
+    templates = F.array(F.when(F.col("n") >= enough, F.xxhash64("leaf", "tokens")),
+                        F.when(F.col("n_usual") >= enough, F.col("leaf")))
+    return fixed.select("line", F.explode(F.array_compact(templates)).alias("template"))
+
+
+def recurring_lines(docs: DataFrame, keys: DataFrame, min_docs: int, similarity: float) -> DataFrame:
+    """Hashes of the lines that are found, or whose template is found, in at least ``min_docs`` documents."""
+    held = keys.select("doc_id", F.explode(F.array_distinct("keys.line")).alias("line"))
+    equal = held.groupBy("line").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).select("line")
+    similar = saved(similar_lines(docs, keys, min_docs, similarity))
+    # A document counts once for a template, however many of its lines follow it.
+    found = (held.join(bounded_broadcast(similar, MAX_BROADCAST_ROWS), "line").groupBy("template")
+             .agg(F.count_distinct("doc_id").alias("docs")).where(F.col("docs") >= min_docs))
+    return equal.union(similar.join(found, "template").select("line")).where("line IS NOT NULL").distinct()
 
 
 def without_templates(docs: DataFrame, min_docs: int = 10, similarity: float = 0.7, id_col: str = "doc_id",
@@ -67,11 +73,13 @@ def without_templates(docs: DataFrame, min_docs: int = 10, similarity: float = 0
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = docs.select(F.col(id_col).alias("doc_id"), F.split(text, "\n").alias("lines"))
-    dropped = saved(recurring_lines(split, min_docs, similarity))
-    marks = (split.select("doc_id", F.posexplode("lines").alias("at", "line"))
-             .where(F.length(F.btrim("line", F.lit(WHITE_SPACE))) > 0)
-             .select("doc_id", "at", F.xxhash64("line").alias("line_hash"))
-             .join(dropped, "line_hash").groupBy("doc_id").agg(F.collect_set("at").alias("gone")))
+    key = F.transform(F.transform("lines", tokens), lambda words: F.struct(
+        F.when(F.size(words) > 0, F.xxhash64(words)).alias("line"), leaves(words).alias("leaves")))
+    keys = saved(split.select("doc_id", key.alias("keys")))
+    dropped = saved(recurring_lines(split, keys, min_docs, similarity))
+    marks = (keys.select("doc_id", F.posexplode("keys.line").alias("at", "line"))
+             .join(bounded_broadcast(dropped, MAX_BROADCAST_ROWS), "line")
+             .groupBy("doc_id").agg(F.collect_set("at").alias("gone")))
     gone = F.coalesce("gone", F.array().cast("array<int>"))
     return split.join(marks, "doc_id", "left").select(
         "doc_id", F.size("lines").alias("n_lines"), F.size(gone).alias("n_dropped"),

@@ -170,6 +170,17 @@ def test_recurring_templates_go_and_other_lines_stay(spark):
     assert [got[i].text for i in (20, 21, 22)] == ["", "", "Printed on paper"]
 
 
+def test_templates_of_one_shape_go_each(spark):
+    houses = ["Alpha Press", "Beta House", "Gamma Books"]
+    texts = {i: f"All rights reserved by {houses[i % 3]}\n{sentence(i, 9)}" for i in range(36)}
+    texts |= {i: f"All rights reserved by {sentence(i, 2)}" for i in range(36, 200)}
+    texts |= {i: f"{sentence(i, 1)} wrote this for the harbour office" for i in range(200, 215)}
+    texts[215] = "\n".join(f"Only one document has line {sentence(i, 1)}" for i in range(30))
+    got = by_id(line_templates.without_templates(documents(spark, texts), min_docs=10))
+    assert all(got[i].text == sentence(i, 9) for i in range(36))
+    assert all(got[i].text == "" for i in range(200, 215)) and got[215].n_dropped == 0
+
+
 def test_scores_follow_the_counts_and_sum_all_segmentations(spark, piece_model):
     got = by_id(lattice_model.document_scores(documents(spark), piece_model))
     tokens = {i: text.encode().lower().split() + [None] for i, text in PLAIN.items()}
