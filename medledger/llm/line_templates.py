@@ -1,6 +1,7 @@
 """Removal of lines that follow a template recurring across documents, such as licences and notices.
 
-A line found in enough documents goes.  Others may differ in some words, so lines are also parsed into
+Tokens that hold digits are variable fields, unless a line has no other word.  A line found in enough
+documents, its fields aside, goes.  Others may differ in some words, so lines are also parsed into
 leaves: number of tokens, and the leading or the trailing ones.  In a leaf, tokens that enough documents
 have at one position are fixed and the others variable fields; lines with the same fixed tokens form a
 template.  Lines that have most of the tokens common to more than half of a leaf form one as well.
@@ -14,10 +15,19 @@ from pyspark.sql import functions as F
 from medledger.llm.corpus import read_table, saved
 from medledger.operators.joins import bounded_broadcast
 
+FIELD = "<*>"
+# Whole tokens with a digit; it never steps back, as tokens can be very long.
+DIGIT_TOKEN = r"(?<![^ \t\n\x0B\f\r])[^ \t\n\x0B\f\r0-9]*+[0-9][^ \t\n\x0B\f\r]*+"
 DEPTH = 3  # leading or trailing tokens that choose the leaf
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def shapes(text: Column) -> Column:
+    """The lines of ``text`` with a mark for each token that holds digits, if a word is left then."""
+    marked = F.split(F.regexp_replace(text, DIGIT_TOKEN, FIELD), "\n")
+    return F.zip_with(F.split(text, "\n"), marked, lambda line, shape: F.when(shape.rlike(r"\p{L}"), shape).otherwise(line))
+
+
 def tokens(line: Column) -> Column:
     return F.array_remove(F.split(line, "[ \\t\\x0B\\f\\r]+"), "")
 
@@ -33,13 +43,14 @@ def similar_lines(docs: DataFrame, keys: DataFrame, min_docs: int, similarity: f
     """(line, template) hashes of the lines that share most of their tokens with others of their leaf."""
     frequent = saved(keys.select(F.explode(F.array_distinct(F.flatten("keys.leaves"))).alias("leaf")).groupBy("leaf")
                      .agg(F.count("*").alias("leaf_docs")).where(F.col("leaf_docs") >= min_docs))
-    single = (docs.select(F.explode(F.array_distinct(F.transform("lines", tokens))).alias("words"))
+    single = (docs.select(F.explode(F.array_distinct("lines")).alias("line")).select(tokens(F.col("line")).alias("words"))
               .select("words", F.explode(leaves(F.col("words"))).alias("leaf")))
     # Equal lines are counted first, so a line that a third of all documents share goes on as one row.
     lines = saved(single.join(bounded_broadcast(frequent, MAX_BROADCAST_ROWS), "leaf")
                   .groupBy("words", "leaf", "leaf_docs").agg(F.count("*").alias("docs")))
-    placed = lines.select("leaf", "leaf_docs", "docs", F.xxhash64("words").alias("line"), F.size("words").alias("n_words"),
-                          F.posexplode("words").alias("at", "token"))
+    fixed_words = F.size(F.filter("words", lambda word: word != FIELD))
+    placed = lines.select("leaf", "leaf_docs", "docs", F.xxhash64("words").alias("line"), fixed_words.alias("n_words"),
+                          F.posexplode("words").alias("at", "token")).where(F.col("token") != FIELD)
     votes = saved(placed.groupBy("leaf", "at", "token").agg(F.sum("docs").alias("votes")).where(F.col("votes") >= min_docs))
     usual = 2 * F.col("votes") > F.col("leaf_docs")
     fixed = (placed.join(bounded_broadcast(votes, MAX_BROADCAST_ROWS), ["leaf", "at", "token"])
@@ -67,7 +78,7 @@ def without_templates(docs: DataFrame, min_docs: int = 10, similarity: float = 0
                       text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_lines, n_dropped and the text without the lines of recurring templates.
 
-    ``similarity`` is the share of tokens that a line must have in common with its template.  Lines without
+    ``similarity`` is the share of tokens without digits that a line must have in common with its template.  Lines without
     a word always stay.  A null text counts as empty.  Ids must be unique and not null; repeated rows
     would share their lines' verdicts.  Further columns of ``docs`` are ignored.
     """
@@ -75,8 +86,9 @@ def without_templates(docs: DataFrame, min_docs: int = 10, similarity: float = 0
     split = docs.select(F.col(id_col).alias("doc_id"), F.split(text, "\n").alias("lines"))
     key = F.transform(F.transform("lines", tokens), lambda words: F.struct(
         F.when(F.size(words) > 0, F.xxhash64(words)).alias("line"), leaves(words).alias("leaves")))
-    keys = saved(split.select("doc_id", key.alias("keys")))
-    dropped = saved(recurring_lines(split, keys, min_docs, similarity))
+    shaped = docs.select(F.col(id_col).alias("doc_id"), shapes(text).alias("lines"))
+    keys = saved(shaped.select("doc_id", key.alias("keys")))
+    dropped = saved(recurring_lines(shaped, keys, min_docs, similarity))
     marks = (keys.select("doc_id", F.posexplode("keys.line").alias("at", "line"))
              .join(bounded_broadcast(dropped, MAX_BROADCAST_ROWS), "line")
              .groupBy("doc_id").agg(F.collect_set("at").alias("gone")))

@@ -181,6 +181,14 @@ def test_templates_of_one_shape_go_each(spark):
     assert all(got[i].text == "" for i in range(200, 215)) and got[215].n_dropped == 0
 
 
+def test_variable_fields_are_no_disagreement(spark):
+    lines = ["Page {i}", "Updated 2021-03-{i} 10:{i}", "Posted by {name} on 2021-03-{i} at 10:{i}"]
+    texts = {i: "\n".join(lines).format(i=i, name="N" + "abcdefghijkl"[i - 10]) + f"\n{i} {i + 1}" for i in range(10, 22)}
+    texts[30] = "\n".join(f"Chapter {i}" for i in range(30))
+    got = by_id(line_templates.without_templates(documents(spark, texts), min_docs=10))
+    assert all(got[i].text == f"{i} {i + 1}" for i in range(10, 22)) and got[30].n_dropped == 0
+
+
 def test_scores_follow_the_counts_and_sum_all_segmentations(spark, piece_model):
     got = by_id(lattice_model.document_scores(documents(spark), piece_model))
     tokens = {i: text.encode().lower().split() + [None] for i, text in PLAIN.items()}
