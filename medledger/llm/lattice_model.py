@@ -232,11 +232,10 @@ def document_scores(docs: DataFrame, pieces_path: str, rounds: int = FIT_ROUNDS,
 
     def score_words(batches):
         for words, count in word_slices(batches):
-            by_pieces = np.exp(load_pieces(pieces_path).lattice(words).totals(fitted.value) + end)
-            seen = np.maximum(count - discount, 0) / max(total.n or 0, 1)
-            with np.errstate(divide="ignore"):
-                score = np.log10(seen + spelled * by_pieces) + log10(max(n - ends, 1) / max(n, 1))
-            score = np.maximum(score, -300 - np.array([len(word) for word in words]))
+            # Mixed on the log scale, as the probability of a long word is too small for a float.
+            by_pieces = load_pieces(pieces_path).lattice(words).totals(fitted.value) + end + log(spelled)
+            seen = log_counts(np.maximum(count - discount, 0)) - log(max(total.n or 0, 1))
+            score = np.logaddexp(seen, by_pieces) / log(10) + log10(max(n - ends, 1) / max(n, 1))
             yield pa.RecordBatch.from_pydict({"word": words, "count": count, "score": score})
 
     scored = saved(counts.mapInArrow(score_words, "word string, count long, score double"))

@@ -212,6 +212,16 @@ def test_scores_follow_the_counts_and_sum_all_segmentations(spark, piece_model):
     assert np.allclose(pieces.lattice(words).totals(pieces.first_weights), expected)
 
 
+def test_long_unseen_words_keep_their_probability(spark, piece_model):
+    short, long = [i for i in range(100) if lattice_model.held_out(i)][:2]
+    words = {short: "harbour", long: "harbour" * 100}
+    got = by_id(lattice_model.document_scores(documents(spark, {200 + i: "some other words" for i in range(5)} | words),
+                                              piece_model, rounds=0))
+    pieces = lattice_model.load_pieces(piece_model)
+    low, high = pieces.lattice([words[long], words[short]]).totals(pieces.first_weights) / math.log(10)
+    assert low < -400 and math.isclose(got[long].score - got[short].score, low - high, rel_tol=1e-9)
+
+
 def test_empty_table(spark, byte_level, piece_model):
     empty = documents(spark, {})
     labels = spark.createDataFrame([], "doc_id long, quality int")
