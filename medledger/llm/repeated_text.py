@@ -1,11 +1,11 @@
-"""Removal of byte strings that repeat text of an earlier document, through sorted suffixes.
+"""Removal of byte strings that repeat text of an earlier document, through hashed anchors.
 
 Every window of ``LENGTH`` bytes is anchored at the place inside it whose short string has the smallest hash;
 equal windows have equal anchors.  Windows whose anchor occurs in one document only cannot repeat and are
 left out.  The others travel with the few bytes around their anchor to a task that holds all their equals.
-There the suffixes are sorted by a difference cover modulo three: triples of characters at two of three
-places are sorted and named, the names are sorted again until they cover a window, the remaining places are
-merged in through their next named place, and neighbours with equal prefixes are compared.
+There a difference cover modulo three names each triple of eight-byte characters at two of three places once.
+Two names cover all but two bytes of a window, so equal windows are those with equal names and equal bytes
+beside them; a window at one of the remaining places is compared through its next named place.
 """
 
 from __future__ import annotations
