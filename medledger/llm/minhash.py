@@ -4,14 +4,12 @@ Every distinct set of word n-grams is posted under each of its coordinate-value
 pairs with any others drop out.  The rest stay posted only under their rarest shared pairs: two sets that agree
 in enough coordinates meet in one of these lists.  In each list all members are first matched with the one that
 has most company, which joins a group of near copies at once.  Only lists that still hold several groups are
-merged member by member, in blocks of bounded size, and pairs within a group are skipped.  Pairs that agree in
-enough coordinates are confirmed on their full sets.
+merged member by member, in blocks of bounded size, and pairs within a group are skipped.  What agrees in enough
+coordinates is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +17,18 @@ from pyspark.sql import functions as F
 
 from medledger.llm.components import connected_components
 from medledger.llm.corpus import map_texts, read_table, saved
-from medledger.llm.ngram_join import gram_set
+from medledger.llm.ngram_join import gram_set, new_links
 from medledger.llm.shared_features import content_key
-from medledger.session import shared_dir
 
 # At a similarity of 0.8, all but about one pair in a million agree in at least 14 of 32 coordinates.
 COORDINATES = 32
 MATCHES = 14
-# Members of a list that one task compares with each other or with as many others.
+# Members of a list, and of a family, that one task compares with each other.
+LIST_BLOCK = 4096
 BLOCK = 1024
 SALTS = 16
+# Ids of texts that are read again are folded into so many cells, which are broadcast (16 MB at most).
+CELLS = 1 << 20
 # Odd factors, one per coordinate; each puts the n-grams into an order of its own.
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -43,85 +43,122 @@ def signature(grams: np.ndarray) -> np.ndarray:
     return (least // np.uint64(COORDINATES) * np.uint64(COORDINATES) + np.arange(COORDINATES, dtype=np.uint64)).view(np.int64)
 
 
-def gram_table(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
-    """doc_id, n_shingles, set_key, pairs and grams of every document, written once to the shared folder."""
+def signatures(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
+    """doc_id, n_shingles, set_key and coordinate-value pairs of every document; marks are short forms of the pairs."""
     def make():
         def apply(ids, texts):
             sets = [gram_set(text, n) for text in texts]
             return {"doc_id": ids, "n_shingles": [len(s) for s in sets], "set_key": [content_key(s.tobytes()) for s in sets],
-                    "pairs": [signature(s) if len(s) else None for s in sets], "grams": [s.view(np.int64) for s in sets]}
+                    "pairs": [signature(s) if len(s) else None for s in sets]}
         return apply
 
-    path = f"{shared_dir(docs.sparkSession)}/gram-sets-{uuid.uuid4().hex}"
-    map_texts(docs, "doc_id long, n_shingles long, set_key binary, pairs array<long>, grams array<long>", make,
-              id_col, text_col, rows=250).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    found = map_texts(docs, "doc_id long, n_shingles long, set_key binary, pairs array<long>", make, id_col, text_col)
+    return found.withColumn("marks", F.transform("pairs", lambda pair: F.shiftright(pair, 48).cast("short")))
 
 
 def coordinate_lists(sets: DataFrame) -> DataFrame:
-    """Postings (pair, set_key, company) of the sets that agree in enough coordinates with others taken together.
+    """Postings (pair, node, company) of the sets that agree in enough coordinates with others taken together.
 
     From the rarest shared pair on, a set keeps so many that no partner with enough matches can miss them all.
     """
-    postings = sets.select("set_key", F.explode("pairs").alias("pair"))
+    postings = sets.select("node", F.explode("pairs").alias("pair"))
     shared = postings.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1")
-    held = (postings.join(shared, "pair").groupBy("set_key").agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("held"))
+    held = (postings.join(shared, "pair").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("held"))
             .where(F.size("held") >= MATCHES))
     company = F.aggregate("held", F.lit(0).cast("long"), lambda total, h: total + h["n"])
-    return held.select("set_key", company.alias("company"),
+    return held.select("node", company.alias("company"),
                        F.explode(F.slice("held", F.lit(1), F.size("held") - MATCHES + 1)["pair"]).alias("pair"))
 
 
-def first_matches(lists: DataFrame) -> DataFrame:
-    """Pairs (a, b): in each list, the member with most company and every other one."""
-    heads = lists.groupBy("pair").agg(F.max(F.struct("company", "set_key")).alias("head"), F.count("*").alias("n")).where("n > 1")
-    return lists.join(heads, "pair").select(F.col("head.set_key").alias("a"), F.col("set_key").alias("b")).where(
-        "a <> b").distinct()
+def first_matches(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b): for every set b, of the members with most company in its lists, the one that has most of all
+    and the one most like b."""
+    head = F.max(F.struct("company", "node"))
+    heads = lists.groupBy("pair").agg(head.alias("head"), F.count("*").alias("n")).where("n > 1")
+    met = lists.join(heads, "pair").select("head", F.col("node").alias("b")).where("head.node <> b").distinct()
+    pairs = sets.select("node", "pairs")
+    met = (met.select("head.company", F.col("head.node").alias("a"), "b").join(pairs.toDF("a", "of_a"), "a")
+           .join(pairs.toDF("b", "of_b"), "b")
+           .select("a", "b", "company", F.size(F.array_intersect("of_a", "of_b")).alias("matches")))
+    chosen = met.where(F.col("matches") >= MATCHES).groupBy("b").agg(
+        F.max_by("a", F.struct("company", "a")).alias("central"), F.max_by("a", F.struct("matches", "a")).alias("alike"))
+    return chosen.select(F.explode(F.array("central", "alike")).alias("a"), "b").distinct()
 
 
-def agreeing(table: pa.Table) -> pa.Table:
-    """Pairs of one block that lie in different groups and agree in enough coordinates."""
-    keys, groups = (np.array(table.column(c).to_pylist(), object) for c in ("set_key", "part"))
-    _, groups = np.unique(groups, return_inverse=True)
-    pairs = table.column("pairs").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
-    a, b = [], []
-    for i in range(len(keys) - 1):
-        others = np.flatnonzero(groups[i + 1:] != groups[i]) + i + 1
-        hits = others[(pairs[others] == pairs[i]).sum(axis=1) >= MATCHES]
-        a.extend([keys[i]] * len(hits))
-        b.extend(keys[hits])
-    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
-
-
-def further_matches(lists: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) that agree in enough coordinates, from lists whose members lie in several groups."""
-    members = lists.select("pair", "set_key").join(groups, F.col("set_key") == F.col("id"), "left").select(
-        "pair", "set_key", F.coalesce("component", "set_key").alias("part"))
-    open_lists = members.groupBy("pair").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"), F.ceil(F.count("*") / (BLOCK / 2)).cast("int").alias("blocks")
-    ).where("low <> high").select("pair", "blocks")
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
+def full_sets(nodes: DataFrame, sets: DataFrame, docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
+    """node and grams of the given nodes.
+
+    Only their texts are read again: the ids are folded into cells of a number that is bounded, so that every task
+    can leave out the other texts on its own.
+    """
+    wanted = saved(nodes.distinct().join(sets.select("node", "set_key", "doc_id"), "node"))
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS))
+    some = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).join(
+        F.broadcast(wanted.select(cell.alias("cell")).distinct()), cell == F.col("cell"), "left_semi")
+
+    def make():
+        def apply(_, texts):
+            found = {content_key(s.tobytes()): s.view(np.int64) for s in (gram_set(text, n) for text in texts)}
+            return {"set_key": list(found), "grams": list(found.values())}
+        return apply
+
+    found = map_texts(some, "set_key binary, grams array<long>", make).join(wanted.select("set_key", "node"), "set_key")
+    return saved(found.dropDuplicates(["node"]).select("node", "grams"))
+
+
+def confirmed(matches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
+    return matches.join(full.toDF("a", "of_a"), "a").join(full.toDF("b", "of_b"), "b").where(
+        100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+
+
+def dealt(members: DataFrame, group: str, block: int) -> DataFrame:
+    """The members once per task (i, j) of their group: large groups are cut into blocks, and each two of them meet."""
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / (block / 2)).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     tasks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(other, F.col("own")).alias("i"), F.greatest(other, F.col("own")).alias("j")))
-    # With several blocks, each two of them meet in one task, which covers the pairs within either as well.
+    # The pairs within a block are covered wherever it meets another one.
     tasks = F.when(F.col("blocks") > 1, F.filter(tasks, lambda t: t["i"] != t["j"])).otherwise(tasks)
-    dealt = members.join(open_lists, "pair").withColumn("own", own).select("pair", "set_key", "part", F.explode(tasks).alias("t"))
-    return (dealt.join(sets.select("set_key", "pairs"), "set_key").select("pair", "t.i", "t.j", "set_key", "part", "pairs")
-            .groupBy("pair", "i", "j").applyInArrow(lambda key, table: agreeing(table), "a binary, b binary")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return members.join(sizes, group).withColumn("own", own).select(*members.columns, F.explode(tasks).alias("t")).select(
+        *members.columns, "t.*")
 
 
-def confirmed(matches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that agree in enough coordinates and whose full sets are similar enough."""
-    def both(found: DataFrame, column: str) -> DataFrame:
-        one = sets.select(F.col("set_key").alias("b"), F.col(column).alias("of_b"))
-        other = sets.select(F.col("set_key").alias("a"), F.col(column).alias("of_a"))
-        return found.join(one, "b").join(other, "a")
+def agreeing(table: pa.Table) -> pa.Table:
+    """Which members of a block agree in enough coordinates, directly or through others, outside their own groups?
 
-    agreed = both(matches, "pairs").where(F.size(F.array_intersect("of_a", "of_b")) >= MATCHES).select("a", "b")
-    common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    return both(saved(agreed), "grams").where(
-        100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    Each is paired with the smallest one that it reaches, so that blocks with the same members give the same pairs.
+    """
+    table = table.sort_by("node")
+    nodes, parts = (table.column(c).to_numpy() for c in ("node", "part"))
+    marks = table.column("marks").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    label = np.arange(len(nodes))
+    for i in range(len(nodes) - 1):
+        others = np.flatnonzero((parts[i + 1:] != parts[i]) & (label[i + 1:] != label[i])) + i + 1
+        hits = others[(marks[others] == marks[i]).sum(axis=1) >= MATCHES]
+        if len(hits):
+            joined = np.append(label[hits], label[i])
+            label[np.isin(label, joined)] = joined.min()
+    reached = np.flatnonzero(label != np.arange(len(nodes)))
+    return pa.table({"a": nodes[label[reached]], "b": nodes[reached]})
+
+
+def block_links(table: pa.Table, percent: int) -> pa.Table:
+    grams = [np.sort(np.array(g, np.int64).view(np.uint64)) for g in table.column("grams").to_numpy()]
+    return new_links(pa.table({"doc_id": table.column("node"), "total": [len(g) for g in grams],
+                               "grams": [g.tobytes() for g in grams]}), percent)
+
+
+def open_families(lists: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """node, family of the sets that agree in enough coordinates with a set outside their group."""
+    members = lists.select("pair", "node").join(groups, F.col("node") == F.col("id"), "left").select(
+        "pair", "node", F.coalesce("component", "node").alias("part"))
+    still_open = members.groupBy("pair").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+    tasks = dealt(members.join(still_open.select("pair"), "pair", "left_semi"), "pair", LIST_BLOCK)
+    edges = (tasks.join(sets.select("node", "marks"), "node").select("pair", "i", "j", "node", "part", "marks")
+             .groupBy("pair", "i", "j").applyInArrow(lambda key, table: agreeing(table), "a long, b long"))
+    return connected_components(edges.distinct()).toDF("node", "family")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -135,24 +172,26 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     dropped.  A null id is never a component_id unless all ids of the group are null; the row is kept only then.
     Further columns of ``docs`` are ignored.
     """
-    table = gram_table(docs, n, id_col, text_col)
+    table = saved(signatures(docs, n, id_col, text_col))
     some = table.where("n_shingles > 0")
-    lists = saved(coordinate_lists(some.select("set_key", "pairs").dropDuplicates(["set_key"])))
-    sets = saved(some.select("set_key", "pairs", "grams").join(lists.select("set_key").distinct(), "set_key", "left_semi")
-                 .dropDuplicates(["set_key"]))
-    links = saved(confirmed(first_matches(lists), sets, percent))
-    groups = saved(connected_components(links))
-    more = confirmed(further_matches(lists, sets, groups), sets, percent)
-    groups = connected_components(links.union(more)).withColumnRenamed("id", "set_key")
+    sets = saved(some.dropDuplicates(["set_key"]).withColumn("node", F.monotonically_increasing_id()))
+    lists = saved(coordinate_lists(sets))
+    source = (sets, docs, n, id_col, text_col)
+    matches = saved(first_matches(lists, sets))
+    links = saved(confirmed(matches, full_sets(matches.select(F.explode(F.array("a", "b")).alias("node")), *source), percent))
+    families = saved(open_families(lists, sets, saved(connected_components(links))))
+    more = (dealt(families, "family", BLOCK).join(full_sets(families.select("node"), *source), "node")
+            .select("family", "i", "j", "node", "grams").groupBy("family", "i", "j")
+            .applyInArrow(lambda key, table: block_links(table, percent), "a long, b long"))
+    groups = connected_components(links.union(more))
 
     # Copies share a set; all sets of a component lead to the smallest id among their documents.
-    first = some.groupBy("set_key").agg(F.min("doc_id").alias("first_id")).join(groups, "set_key")
-    lowest = first.groupBy("component").agg(F.min("first_id").alias("lowest"))
-    named = first.join(lowest, "component").select("set_key", "lowest")
-    copies = some.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    named = copies.join(named, "set_key", "full").select(
-        "set_key", F.coalesce("lowest", "first_id").alias("component_id"),
-        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    first = some.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    grouped = sets.select("set_key", F.col("node").alias("id")).join(groups, "id", "left")
+    first = first.join(grouped, "set_key").withColumn("component", F.coalesce("component", "id"))
+    lowest = first.groupBy("component").agg(F.min("first_id").alias("component_id"), F.sum("n").alias("members"))
+    named = first.join(lowest.where("members > 1"), "component").select(
+        "set_key", "component_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     rows = table.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
     component = F.coalesce("component_id", "doc_id")

@@ -36,6 +36,7 @@ def test_near_duplicates_equal_all_pairs(spark):
 
 def test_groups_that_share_frequent_words_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK", 8)
+    monkeypatch.setattr(minhash, "LIST_BLOCK", 6)
     base = sentence(9, 40).split()
     # Each text is like its neighbours only, so no single member is linked with all others.
     texts = {i: " ".join(base[:i] + [f"edit{k}" for k in range(i)] + base[i:]) for i in range(1, 25)}
