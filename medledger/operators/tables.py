@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,3 +81,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def publish_counted(df: DataFrame, path: str, counts: Mapping[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+    """Publish ``df`` and return the written table with ``counts``, aggregates taken while it is written."""
+    seen = Observation()
+    schema = df.schema
+    publish(df.observe(seen, *[F.coalesce(value, F.lit(0)).alias(name) for name, value in counts.items()]), path)
+    return df.sparkSession.read.schema(schema).parquet(path), seen.get

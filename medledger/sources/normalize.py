@@ -122,6 +122,11 @@ def master_files(df: DataFrame) -> DataFrame:
                   flags=("delete_ind", "provider_type_provider6_ind"))
 
 
+def lab_order_tests(df: DataFrame) -> DataFrame:
+    return _apply(df, ids=("order_test_id", "order_num", "person_id", "enc_id", "charge_id"),
+                  codes=("order_type", "lab_id", "test_code_id"), flags=("delete_ind",))
+
+
 def appointment_members(df: DataFrame) -> DataFrame:
     return _apply(df, ids=("appt_id", "resource_id"))
 
@@ -145,6 +150,7 @@ NORMALIZERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "dosage_order_def": dosage_order_def,
     "patient_records": patient_records,
     "master_files": master_files,
+    "lab_order_tests": lab_order_tests,
     "appointment_members": appointment_members,
     "customer": passthrough,
     "pages": passthrough,

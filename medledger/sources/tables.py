@@ -82,8 +82,14 @@ SCHEMAS: dict[str, StructType | str] = {
         "report_visits array<struct<begin_date_of_service: string, uds_type: string, uds_year: string, "
         "rep_group: string>>"),
     "master_files": (
-        "item_id string, kind string, description string, delete_ind string, "
-        "location_subgrouping1_id string, provider_type_provider6_ind string, licences array<string>"),
+        "item_id string, kind string, description string, delete_ind string, financial_class string, "
+        "place_of_service string, location_subgrouping1_id string, provider_type_provider6_ind string, "
+        "licences array<string>, library_id string, members array<string>, "
+        "mappings array<struct<order_type: string, system_id: string, sim_code: string, delete_ind: string>>"),
+    "lab_order_tests": (
+        "order_test_id string, order_num string, person_id string, enc_id string, order_type string, lab_id string, "
+        "delete_ind string, test_code_id string, collection_time timestamp_ntz, charge_id string, "
+        "diagnoses array<struct<unique_diag_num: bigint, diagnosis_code_id: string>>"),
     "appointment_members": _schema(("appt_id", S), ("resource_id", S)),
     "customer": _schema(("c_custkey", L), ("c_name", S), ("c_nationkey", I), ("c_acctbal", DoubleType()),
                         ("c_mktsegment", S)),
