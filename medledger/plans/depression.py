@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.window import Window
 
 from medledger.functions.dates import age_in_years, parse_d8, wall_clock
 from medledger.operators.codes import match_codes
@@ -279,13 +280,18 @@ def reporting_cohort(t: ClinicalTables, p: MeasureParams = DEFAULT, group: str =
     return of_age(visits, t, p)
 
 
+def coming_appointments(t: ClinicalTables, as_of: dt.date) -> DataFrame:
+    """Appointments on or after ``as_of`` that were not deleted, cancelled or moved."""
+    live = [F.coalesce(F.col(c) != "Y", F.lit(False)) for c in ("delete_ind", "cancel_ind", "resched_ind")]
+    return t.dated("appointments", "appt_date", as_of).where((F.col("appt_date") >= F.lit(as_of)) & live[0] & live[1] & live[2])
+
+
 def screening_outreach(t: ClinicalTables, p: MeasureParams = DEFAULT) -> DataFrame:
     """Unscreened, not excluded cohort patients with their provider and next appointment, if any."""
     latest, dx, drugs = shared_evidence(t, p)
     excluded = measure_exclusions(t, p, latest=latest, dx=dx, drugs=drugs).where("excluded").select("person_id")
     people = latest.where("screen_result = -1").select("person_id").join(excluded, "person_id", "left_anti")
-    live = [F.coalesce(F.col(c) != "Y", F.lit(False)) for c in ("delete_ind", "cancel_ind", "resched_ind")]
-    coming = t.appointments.where((F.col("appt_date") >= F.lit(p.as_of)) & live[0] & live[1] & live[2])
+    coming = coming_appointments(t, p.as_of)
     order = F.struct("appt_date", F.col("begintime").isNull().alias("untimed"), "begintime", "appt_id")
     following = coming.groupBy("person_id").agg(
         F.min_by(F.struct("appt_id", "appt_date", "location_id"), order).alias("a"))
@@ -299,16 +305,16 @@ def followup_cascade(t: ClinicalTables, p: MeasureParams = DEFAULT, latest: Data
                      drugs: DataFrame | None = None) -> DataFrame:
     """Five follow-up rules for positives, first rule winning: charge, procedure, referral order,
     behavioural appointment, depression drug.  The date is the appointment's for rule four, else
-    the screening day.  ``orders`` is optional; without it the referral rule finds nothing.
+    the screening day.  Referral orders come from the patients' records unless ``orders`` are given.
     """
     latest = latest_screening(t, p) if latest is None else latest
     pos = _positives(latest)
     by_charge, by_proc = _service_evidence(t, pos, dx)
-    rules = [("charge", by_charge, "screen_date"), ("procedure", by_proc, "screen_date")]
-    if orders is not None:
-        rules.append(("referral", referral_followup(orders, pos), "followup_date"))
-    rules += [("appointment", bh_appointment_followup(t, p, latest), "followup_date"),
-              ("medication", drug_followup(t, p, latest, drugs), "followup_date")]
+    orders = referral_orders(t) if orders is None else orders
+    rules = [("charge", by_charge, "screen_date"), ("procedure", by_proc, "screen_date"),
+             ("referral", referral_followup(orders, pos), "followup_date"),
+             ("appointment", bh_appointment_followup(t, p, latest), "followup_date"),
+             ("medication", drug_followup(t, p, latest, drugs), "followup_date")]
     return first_rule("person_id", rules, "followup_kind", "followup_date")
 
 
@@ -331,9 +337,7 @@ def measure_compliance(t: ClinicalTables, p: MeasureParams = DEFAULT, orders: Da
     details = first_match([
         ((F.col("screen_result") == 1) & ~followed, NO_FOLLOWUP_TEXT),
         (F.col("screen_result") == -1, UNSCREENED_TEXT),
-        (F.col("screen_result") == 0, COMPLIANT_TEXT),
-        ((F.col("screen_result") == 1) & followed, COMPLIANT_TEXT),
-    ], "Check data for discrepancies.")
+    ], COMPLIANT_TEXT)
     return rows.select("person_id", "screen_result", "screen_date", "followup_kind", "followup_date",
                        compliant.cast("int").alias("compliant"), details.alias("measure_details"))
 
@@ -362,9 +366,13 @@ def publish_run(rows: DataFrame, table_dir: str, p: MeasureParams, measure: str
 def depression_measure(t: ClinicalTables, table_dir: str, p: MeasureParams = DEFAULT,
                        orders: DataFrame | None = None) -> DataFrame:
     """Run the whole measure, publish it as a dated snapshot, and return this run's rows."""
-    rows = measure_rows(t, p, orders)
-    publish_run(rows, table_dir, p)
-    table = read_snapshot(t.spark, table_dir, MEASURE_DETAIL_SCHEMA)
+    publish_run(measure_rows(t, p, orders), table_dir, p)
+    return published_run(t.spark, table_dir, p)
+
+
+def published_run(spark: SparkSession, table_dir: str, p: MeasureParams) -> DataFrame:
+    """The rows that the detail table holds of one run."""
+    table = read_snapshot(spark, table_dir, MEASURE_DETAIL_SCHEMA)
     return table.filter((F.col("measure") == MEASURE_NAME) & (F.col("run_date") == F.lit(p.as_of))
                         & (F.col("uds_year") == p.uds_year) & (F.col("uds_type") == p.uds_type))
 
@@ -386,6 +394,24 @@ def screening_snapshot(t: ClinicalTables, table_dir: str, p: MeasureParams = DEF
         .select(*[f.name for f in SCREENING_SNAPSHOT_SCHEMA.fields])
 
 
+def followup_within(t: ClinicalTables, days: int = 14, p: MeasureParams = DEFAULT) -> DataFrame:
+    """Every positive screening day of a patient with the first follow-up service from then to ``days`` later.
+
+    Screenings and services are first reduced to one row per patient and day; a window over the following days
+    then finds the service.
+    """
+    positive = screening_status(t, p).where("status = 'positive'").select(
+        "person_id", F.col("screen_date").alias("day"), F.lit(True).alias("screened"), F.lit(False).alias("served"))
+    served = dx_days(t).where("bh_charge OR bh_procedure").select("person_id", "day", F.lit(False).alias("screened"),
+                                                                  F.lit(True).alias("served"))
+    both = positive.unionByName(served).where("person_id IS NOT NULL").groupBy("person_id", "day").agg(
+        F.max("screened").alias("screened"), F.max("served").alias("served"))
+    ahead = Window.partitionBy("person_id").orderBy(F.unix_date("day")).rangeBetween(Window.currentRow, days)
+    found = both.withColumn("followup_date", F.min(F.when(F.col("served"), F.col("day"))).over(ahead)).where("screened")
+    return found.select("person_id", F.col("day").alias("screen_date"), "followup_date",
+                        F.date_diff("followup_date", "day").alias("days"))
+
+
 def depression_drug_patients(t: ClinicalTables) -> DataFrame:
     """Persons prescribed a depression drug: prescription count, first valid start, any blank start."""
     return depression_drug_prescriptions(t).groupBy("person_id").agg(
@@ -442,6 +468,10 @@ def run_reporting_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     return reporting_cohort(ClinicalTables(spark, base_dir))
 
 
+def run_followup_within_14_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return followup_within(ClinicalTables(spark, base_dir))
+
+
 def run_screening_outreach(spark: SparkSession, base_dir: str) -> DataFrame:
     return screening_outreach(ClinicalTables(spark, base_dir))
 
@@ -455,7 +485,12 @@ def run_depression_measure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_depression_measure_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return depression_measure(ClinicalTables(spark, base_dir), output_dir(spark, "measure_detail", base_dir))
+    """Publish the run twice, as after a rerun on the same day: its rows are replaced, not added to."""
+    table_dir = output_dir(spark, "measure_snapshots", base_dir)
+    rows = cut_lineage(measure_rows(ClinicalTables(spark, base_dir)))
+    publish_run(rows, table_dir, DEFAULT)
+    publish_run(rows, table_dir, DEFAULT)
+    return published_run(spark, table_dir, DEFAULT)
 
 
 def run_screening_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -599,10 +634,36 @@ SELECT person_id, screen_result, screen_date, 'depression_screening' AS measure,
 FROM ({LATEST_SCREENING_SQL})
 """
 
+REFERRAL_FOLLOWUP_SQL = f"""
+WITH pos AS ({_POSITIVES_SQL}),
+r AS (SELECT {q.nid('person_id')} AS person_id, unnest(referrals) AS r FROM patient_records),
+o AS (SELECT person_id, {q.d8('r.ordered_date')} AS d FROM r
+      WHERE upper(trim(r.act_class)) = 'REFR' AND upper(trim(r.act_mood)) = 'ORD'
+        AND upper(trim(r.act_text)) = 'CLINICAL PSYCHOLOGY' AND r.ordered = 1)
+SELECT pos.person_id, pos.screen_date AS followup_date FROM pos
+WHERE EXISTS (SELECT 1 FROM o WHERE o.person_id = pos.person_id AND o.d = pos.screen_date)
+"""
+
+FOLLOWUP_WITHIN_14_DAYS_SQL = f"""
+WITH pos AS (SELECT DISTINCT person_id, screen_date FROM ({SCREENING_STATUS_SQL}) WHERE status = 'positive'),
+bh AS ({BEHAVIORAL_SERVICES_SQL}), dx AS ({_DX_CODES_SQL}),
+s AS (SELECT {q.nid('person_id')} AS person_id, {q.d8('begin_date_of_service')} AS d,
+             {q.nid('service_item_id')} AS sid, unnest([{", ".join(CHARGE_SLOTS)}]) AS raw FROM charges
+      UNION ALL
+      SELECT {q.nid('person_id')}, {q.d8('service_date')}, {q.nid('service_item_id')}, unnest([{", ".join(PROCEDURE_SLOTS)}])
+      FROM patient_procedure),
+d AS (SELECT DISTINCT person_id, d FROM s
+      WHERE sid IN (SELECT service_item_id FROM bh) AND {q.ncode('raw')} IN (SELECT code FROM dx))
+SELECT pos.person_id, pos.screen_date, min(d.d) AS followup_date, CAST(min(d.d) - pos.screen_date AS INTEGER) AS days
+FROM pos LEFT JOIN d ON d.person_id = pos.person_id AND d.d BETWEEN pos.screen_date AND pos.screen_date + 14
+WHERE pos.person_id IS NOT NULL GROUP BY 1, 2
+"""
+
 FOLLOWUP_CASCADE_SQL = f"""
-WITH fs AS ({FOLLOWUP_SERVICES_SQL}), ap AS ({BH_APPOINTMENT_FOLLOWUP_SQL}), dr AS ({DRUG_FOLLOWUP_SQL}),
+WITH fs AS ({FOLLOWUP_SERVICES_SQL}), rf AS ({REFERRAL_FOLLOWUP_SQL}), ap AS ({BH_APPOINTMENT_FOLLOWUP_SQL}), dr AS ({DRUG_FOLLOWUP_SQL}),
 u AS (SELECT person_id, CASE followup_kind WHEN 'charge' THEN 0 ELSE 1 END AS rk, followup_kind AS kind,
              followup_date AS d FROM fs
+      UNION ALL SELECT person_id, 2, 'referral', followup_date FROM rf
       UNION ALL SELECT person_id, 3, 'appointment', followup_date FROM ap
       UNION ALL SELECT person_id, 4, 'medication', followup_date FROM dr),
 r AS (SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY rk, d) AS rn FROM u)
@@ -619,9 +680,7 @@ SELECT k.person_id, k.screen_result, k.screen_date, fc.followup_kind, fc.followu
        CASE WHEN k.screen_result = 1 AND fc.followup_kind IS NULL
               THEN 'Positive depression screening found with no follow-up'
             WHEN k.screen_result = -1 THEN 'No depression screening found.'
-            WHEN k.screen_result = 0 THEN 'Member is compliant.'
-            WHEN k.screen_result = 1 AND fc.followup_kind IS NOT NULL THEN 'Member is compliant.'
-            ELSE 'Check data for discrepancies.' END AS measure_details
+            ELSE 'Member is compliant.' END AS measure_details
 FROM k LEFT JOIN fc ON fc.person_id = k.person_id
 """
 

@@ -41,6 +41,8 @@ COMMERCIAL_CLASSES = ("Commercial", "Safety Net", "SBG Special Billing Group")
 # step added for each person beyond eight.
 POVERTY_LIMITS = (11880, 16020, 20160, 24300, 28440, 32580, 36730, 40890)
 POVERTY_STEP = 4160
+# Per year: the limits from family size 1 on, and the step for every further person.
+YEARLY_LIMITS = {2016: (POVERTY_LIMITS, POVERTY_STEP), 2017: ((12060,), 4180), 2018: ((12140,), 4320)}
 PROGRAMME_DX_SET = "safety_net_bh"
 INCOME = DecimalType(19, 2)
 ANNUAL = DecimalType(21, 2)
@@ -170,13 +172,22 @@ def household_income(candidates: DataFrame, family_info: DataFrame, p: Eligibili
     return out.filter(F.coalesce(F.col("refused") != "Y", F.lit(True))).drop("refused")
 
 
-def poverty_limit(size: Column) -> Column:
-    """Annual income limit for a family size; NULL size counts as eight, size 0 gives 7610."""
-    expr = None
-    for n, limit in enumerate(POVERTY_LIMITS, start=1):
-        expr = F.when(size == n, F.lit(limit)) if expr is None else expr.when(size == n, F.lit(limit))
-    beyond = F.lit(POVERTY_LIMITS[-1]) + (F.coalesce(size, F.lit(8)) - 8) * F.lit(POVERTY_STEP)
-    return expr.otherwise(beyond).cast(ANNUAL)
+def poverty_limit(size: Column, year: Column | None = None) -> Column:
+    """Annual income limit for a family size; NULL size counts as eight.
+
+    A size beyond the listed ones, or 0, is reached from the last listed one in steps.  With a ``year`` its own
+    limits apply, and a year without limits gives NULL; without one, those of the programme do.
+    """
+    size = F.coalesce(size, F.lit(8))
+
+    def limit(listed: tuple[int, ...], step: int) -> Column:
+        within = size.between(1, len(listed))
+        return F.when(within, F.element_at(F.array(*map(F.lit, listed)), F.when(within, size).otherwise(1))).otherwise(
+            F.lit(listed[-1]) + (size - len(listed)) * step)
+
+    if year is None:
+        return limit(POVERTY_LIMITS, POVERTY_STEP).cast(ANNUAL)
+    return F.coalesce(*[F.when(year == y, limit(*scale)) for y, scale in YEARLY_LIMITS.items()]).cast(ANNUAL)
 
 
 def annual_income(income: Column, interval: Column) -> Column:
