@@ -10,7 +10,7 @@ worklist -> billability -> top-four diagnoses -> service mapping -> bundle
 expansion -> pricing -> quarantine (whole tests accepted or rejected)
 -> procedures / pending charges / encounter flags / log -> stamps.
 
-Tests, orders and encounters are joined on their keys; the catalogue, code
+Tests and encounters are joined on their keys; the catalogue, code
 maps, bundles, payers and locations are fixed-size and broadcast after a
 row-count check.  A run covers one day or a range of days (a backfill);
 output tables are partitioned by service day, and stamps are written last,
@@ -24,22 +24,26 @@ import dataclasses
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from medledger.functions.dates import d8_blank, parse_d8, wall_clock
+from medledger.functions.dates import wall_clock
 from medledger.functions.text import flag, norm_code, norm_id
+from medledger.operators.hierarchy import expanded_members
 from medledger.operators.ids import deterministic_guid
 from medledger.operators.joins import bounded_broadcast
-from medledger.operators.reshape import pivot_top_n
-from medledger.session import path_exists
+from medledger.operators.latest import latest_per_key
+from medledger.plans import sqltext as q
+from medledger.plans.safetynet import MEDICARE_CLASSES
+from medledger.session import output_dir, path_exists
+from medledger.sources.tables import ClinicalTables
 
 SMALL = 1_000_000
 PRICE = DecimalType(16, 2)
-SUCCESS_TEXT = "ng_add_patient_procedure: (Success), Patient Procedure Record Added."
-DRY_RUN_TEXT = "TEST RUN: No attempt to insert patient procedure and/or pending charge."
+SUCCESS_TEXT = "procedure added"
+DRY_RUN_TEXT = "dry run: nothing written"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -57,13 +61,10 @@ class LabParams:
     # Test codes never billed.
     excluded_tests: tuple[str, ...] = ("NG999125",)
     # Labs that bill the payer directly.
-    direct_bill_labs: tuple[int, ...] = (2290,)
-    # Labs that bill Medicare payers directly.
-    medicare_direct_labs: tuple[int, ...] = (3270, 3271)
-    # Payer financial class ids counted as Medicare by the lab rule.
-    medicare_classes: tuple[str, ...] = ("F2F5A113-B8F4-4719-8517-0459F3B29138",
-                                         "271052AC-BA60-4B96-ADEC-85A85ADF61F7",
-                                         "B16B7960-5637-403F-9780-409A71964736")
+    direct_bill_labs: tuple[str, ...] = ("2290",)
+    # Labs that bill Medicare payers directly, and the payer classes that count as Medicare.
+    medicare_direct_labs: tuple[str, ...] = ("3270", "3271")
+    medicare_classes: tuple[str, ...] = MEDICARE_CLASSES
     # Service codes and modifier that still go to billing for Medicare (CLIA waived).
     clia_waived_codes: tuple[str, ...] = ("85610",)
     clia_waived_modifier: str = "QW"
@@ -79,152 +80,123 @@ class LabParams:
         return self.as_of + dt.timedelta(days=self.offset if self.last_offset is None else self.last_offset)
 
 
-@dataclasses.dataclass
-class LabInputs:
-    """Source tables of the lab module (raw, as the source system stores them)."""
-
-    orders: DataFrame            # order_num, person_id, enc_id, order_type, lab_id, enc_timestamp, delete_ind
-    tests: DataFrame             # order_test_id, order_num, test_code_id, collection_time, collector_id, charge_id
-    diagnoses: DataFrame         # order_test_id, unique_diag_num, diagnosis_code_id
-    test_map: DataFrame          # system_id, ng_labtest_key, order_type, sim_code, labdept, delete_ind
-    systems: DataFrame           # external_system_id
-    groups: DataFrame            # service_item_group_name
-    group_members: DataFrame     # service_item_group_name, service_item_id
-    payers: DataFrame            # payer_id, financial_class
-    locations: DataFrame         # location_id, place_of_service
-    cpt_codes: DataFrame         # cpt4_code_id
-    libraries: DataFrame         # library_id, delete_ind
-    dx_master: DataFrame | None = None  # diagnosis_code_id, diagnosis_code_lib_id, delete_ind
-
-
 def _small(df: DataFrame) -> DataFrame:
     return bounded_broadcast(df, SMALL)
 
 
-def lab_worklist(inp: LabInputs, encounters: DataFrame, persons: DataFrame, p: LabParams,
-                 stamped: DataFrame | None = None) -> DataFrame:
-    """Collected, unstamped, live tests whose order encounter falls in the run's days.
+def _listed(t: ClinicalTables, kind: str) -> DataFrame:
+    return t.master_files.where(F.col("kind") == kind)
+
+
+def unbilled_tests(tests: DataFrame, excluded: tuple[str, ...]) -> DataFrame:
+    """Live tests without a charge whose code is billed at all; a NULL delete flag fails."""
+    return tests.where(F.col("charge_id").isNull() & F.coalesce(F.col("delete_ind") != "Y", F.lit(False))
+                       & ~F.coalesce(F.col("test_code_id").isin(list(excluded)), F.lit(False)))
+
 
-    ``encounters`` and ``persons`` are normalised views; the encounter must
-    match on both encounter and person.  ``stamped`` (order_test_id) holds
-    tests billed by earlier runs.  The day filter is a half-open timestamp
-    range, so Parquet can skip row groups.
+def lab_worklist(t: ClinicalTables, p: LabParams, stamped: DataFrame | None = None) -> DataFrame:
+    """Collected, unbilled, live tests whose ordering visit falls in the run's days.
+
+    The visit must match on both encounter and person.  ``stamped`` (order_test_id) holds tests billed by earlier
+    runs.  The day filter is a half-open timestamp range, so Parquet can skip row groups.
     """
     lo = dt.datetime.combine(p.first_day, dt.time())
     hi = dt.datetime.combine(p.last_day + dt.timedelta(days=1), dt.time())
-    orders = (inp.orders.filter((F.col("enc_timestamp") >= wall_clock(lo)) & (F.col("enc_timestamp") < wall_clock(hi))
-                                & F.coalesce(flag("delete_ind") != "Y", F.lit(False)))
-              .select(norm_id("order_num").alias("order_num"), norm_id("person_id").alias("person_id"),
-                      norm_id("enc_id").alias("enc_id"), F.trim("order_type").alias("order_type"), "lab_id",
-                      F.to_date("enc_timestamp").alias("service_day")))
-    tests = (inp.tests.filter(F.col("collection_time").isNotNull() & norm_id("charge_id").isNull())
-             .select(norm_id("order_test_id").alias("order_test_id"), norm_id("order_num").alias("order_num"),
-                     norm_code("test_code_id").alias("labtest_key"))
-             .filter(~F.coalesce(F.col("labtest_key").isin(list(p.excluded_tests)), F.lit(False))))
+    tests = unbilled_tests(t.lab_order_tests, p.excluded_tests).where("collection_time IS NOT NULL").select(
+        "order_test_id", "order_num", F.col("test_code_id").alias("labtest_key"), "person_id", "enc_id", "order_type",
+        "lab_id", "diagnoses")
     if stamped is not None:
         tests = tests.join(stamped.select("order_test_id"), "order_test_id", "left_anti")
-    enc = encounters.select("enc_id", "person_id", F.col("rendering_provider_id").alias("provider_id"),
-                            "location_id", F.col("cob1_payer_id").alias("payer_id"))
+    visits = t.patient_encounter.where((F.col("enc_timestamp") >= wall_clock(lo)) & (F.col("enc_timestamp") < wall_clock(hi)))
     if p.location is not None:
-        enc = enc.filter(F.col("location_id") == p.location.upper())
-    work = tests.join(orders, "order_num").join(enc, ["enc_id", "person_id"])
-    return work.join(persons.select("person_id"), "person_id", "left_semi")
+        visits = visits.where(F.col("location_id") == p.location.upper())
+    visits = visits.select("enc_id", "person_id", F.col("rendering_provider_id").alias("provider_id"), "location_id",
+                           F.col("cob1_payer_id").alias("payer_id"), F.col("enc_date").alias("service_day"))
+    return tests.join(visits, ["enc_id", "person_id"]).join(t.person.select("person_id"), "person_id", "left_semi")
 
 
-def lab_billability(work: DataFrame, payers: DataFrame, p: LabParams) -> DataFrame:
+def lab_billability(work: DataFrame, t: ClinicalTables, p: LabParams) -> DataFrame:
     """Billable unless a direct-bill lab, or a Medicare direct-bill lab with a Medicare payer
     (which also sets the override flag for CLIA-waived services)."""
-    medicare = _small(payers.filter(norm_id("financial_class").isin([c.upper() for c in p.medicare_classes]))
-                      .select(norm_id("payer_id").alias("__medicare_payer")).distinct())
+    medicare = _small(_listed(t, "payer").where(F.upper(F.trim("financial_class")).isin([c.upper() for c in p.medicare_classes]))
+                      .select(F.col("item_id").alias("__medicare_payer")).distinct())
     w = work.join(medicare, F.col("payer_id") == F.col("__medicare_payer"), "left")
     medicare_lab = F.col("lab_id").isin(list(p.medicare_direct_labs)) & F.col("__medicare_payer").isNotNull()
     direct = F.col("lab_id").isin(list(p.direct_bill_labs))
-    return w.withColumn("is_billable", ~(F.coalesce(direct, F.lit(False)) | medicare_lab)) \
-        .withColumn("medicare_override", medicare_lab).drop("__medicare_payer")
+    return w.withColumn("is_billable", ~(F.coalesce(direct, F.lit(False)) | F.coalesce(medicare_lab, F.lit(False)))) \
+        .withColumn("medicare_override", F.coalesce(medicare_lab, F.lit(False))).drop("__medicare_payer")
 
 
-def lab_diagnoses(work: DataFrame, diagnoses: DataFrame, dx_master: DataFrame | None) -> DataFrame:
+def lab_diagnoses(work: DataFrame, t: ClinicalTables) -> DataFrame:
     """Top four diagnoses by descending diagnosis number into dx_code_1..4, and dx_code_1's library."""
-    d = diagnoses.select(norm_id("order_test_id").alias("order_test_id"), "unique_diag_num",
-                         norm_code("diagnosis_code_id").alias("dx"))
-    d = d.join(work.select("order_test_id"), "order_test_id", "left_semi")
-    top = pivot_top_n(d, "order_test_id", "dx", [F.col("unique_diag_num").desc(), F.col("dx")], 4, "dx_code_")
-    out = work.join(top, "order_test_id", "left")
-    if dx_master is None:
-        return out.withColumn("dx_library", F.lit(None).cast("string"))
-    lib = _small(dx_master.filter(F.coalesce(flag("delete_ind") != "Y", F.lit(False)))
-                 .groupBy(norm_code("diagnosis_code_id").alias("__dx"))
-                 .agg(F.min(norm_id("diagnosis_code_lib_id")).alias("dx_library")))
-    return out.join(lib, F.col("dx_code_1") == F.col("__dx"), "left").drop("__dx")
-
-
-def lab_service_map(work: DataFrame, test_map: DataFrame, systems: DataFrame) -> DataFrame:
-    """Service code of each test through a live mapping of a known lab system (smallest code on ties)."""
-    sys_ids = systems.select(F.col("external_system_id").alias("system_id")).distinct()
-    m = (test_map.filter(F.coalesce(flag("delete_ind") != "Y", F.lit(False)))
-         .join(sys_ids, "system_id", "left_semi")
-         .groupBy(norm_code("ng_labtest_key").alias("labtest_key"), F.trim("order_type").alias("order_type"),
-                  F.col("system_id").alias("lab_id"))
-         .agg(F.min(norm_code("sim_code")).alias("sim_code")))
-    return work.join(_small(m), ["labtest_key", "order_type", "lab_id"], "left")
-
-
-def lab_bundle_lines(mapped: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
-    """One line per bundle member in id order (line_no, max_no), or the code itself as one line.
-
-    A single left join does all three cases: a plain code finds no group and
-    stays one line; a bundle finds its members; a bundle with no members keeps
-    one empty line (line_no 0) so the test is rejected, not lost.
+    ranked = F.array_sort(F.transform("diagnoses", lambda d: F.struct(
+        (-d["unique_diag_num"]).alias("rank"), norm_code(d["diagnosis_code_id"]).alias("code"))))
+    out = work.withColumn("__dx", ranked).select(
+        *[c for c in work.columns if c != "diagnoses"],
+        *[F.get("__dx", F.lit(i))["code"].alias(f"dx_code_{i + 1}") for i in range(4)])
+    libraries = _small(_listed(t, "diagnosis").where(F.coalesce(F.col("delete_ind") != "Y", F.lit(False)))
+                       .groupBy(F.col("item_id").alias("dx_code_1")).agg(F.min("library_id").alias("dx_library")))
+    return out.join(libraries, "dx_code_1", "left")
+
+
+def lab_service_map(work: DataFrame, t: ClinicalTables) -> DataFrame:
+    """Service code of each test at its lab through a live mapping (smallest code on ties)."""
+    mapping = _listed(t, "lab_test").select(F.col("item_id").alias("labtest_key"), F.explode("mappings").alias("m"))
+    codes = (mapping.where(F.coalesce(flag("m.delete_ind") != "Y", F.lit(False)))
+             .groupBy("labtest_key", norm_code("m.order_type").alias("order_type"), norm_code("m.system_id").alias("lab_id"))
+             .agg(F.min(norm_code("m.sim_code")).alias("sim_code")))
+    return work.join(_small(codes), ["labtest_key", "order_type", "lab_id"], "left")
+
+
+def bundle_members(t: ClinicalTables) -> DataFrame:
+    """group_id, member_id of the practice's bundles; one without members has a NULL member."""
+    return _listed(t, "bundle").select(F.col("item_id").alias("group_id"), F.explode_outer("members").alias("m")).select(
+        "group_id", norm_id("m").alias("member_id"))
+
+
+def lab_bundle_lines(mapped: DataFrame, bundles: DataFrame) -> DataFrame:
+    """One line per service of a bundle in id order (line_no, max_no), or the code itself as one line.
+
+    ``bundles`` has group_id and member_id; bundles within bundles are opened too, and a code that names both a
+    bundle and a service is the bundle.  One left join does all three cases: a plain code finds no bundle and
+    stays one line; a bundle finds its services; a bundle without any keeps one empty line (line_no 0), so the
+    test is rejected, not lost.
     """
-    names = _small(groups.select(norm_code("service_item_group_name").alias("__group")).distinct())
-    mem = members.select(norm_code("service_item_group_name").alias("__mgroup"),
-                         norm_id("service_item_id").alias("__member"))
-    w = Window.partitionBy("__mgroup")
-    mem = mem.select("__mgroup", "__member", F.row_number().over(w.orderBy("__member")).alias("__no"),
-                     F.count(F.lit(1)).over(w).alias("__max"))
-    m = mapped.join(names, F.col("sim_code") == F.col("__group"), "left") \
-        .join(_small(mem), F.col("__group") == F.col("__mgroup"), "left")
+    w = Window.partitionBy("group_id")
+    services = expanded_members(bundles).select(
+        "group_id", F.col("item_id").alias("__item"), F.row_number().over(w.orderBy("item_id")).alias("__no"),
+        F.count("*").over(w).alias("__max"))
+    opened = _small(bundles.select("group_id").distinct().join(services, "group_id", "left").withColumnRenamed("group_id", "__group"))
+    m = mapped.join(opened, F.col("sim_code") == F.col("__group"), "left")
     is_group = F.col("__group").isNotNull()
     return m.select(
         *mapped.columns, F.col("__group").alias("sim_group_name"),
-        F.when(is_group, F.col("__member")).otherwise(F.col("sim_code")).alias("service_item_id"),
-        F.when(~is_group, 1).when(F.col("__member").isNull(), 0).otherwise(F.col("__no")).cast("int").alias("line_no"),
-        F.when(~is_group, 1).when(F.col("__member").isNull(), 0).otherwise(F.col("__max")).cast("int")
-        .alias("max_no"))
+        F.when(is_group, F.col("__item")).otherwise(F.col("sim_code")).alias("service_item_id"),
+        F.when(is_group, F.coalesce("__no", F.lit(0))).otherwise(1).cast("int").alias("line_no"),
+        F.when(is_group, F.coalesce("__max", F.lit(0))).otherwise(1).cast("int").alias("max_no"))
 
 
-def lab_pricing(lines: DataFrame, catalogue: DataFrame, inp: LabInputs, p: LabParams) -> DataFrame:
+def lab_pricing(lines: DataFrame, t: ClinicalTables, p: LabParams) -> DataFrame:
     """Price each line from the configured library's live item in effect on the run date.
 
-    The item must have a known CPT code and a live library; a blank place of
-    service falls back to the location's.  Several versions in effect: the
-    latest effective date wins.  ``catalogue`` is the raw service catalogue.
+    The item must have a CPT code; a blank place of service falls back to the location's.  Several versions in
+    effect: the latest effective date wins.
     """
-    libs = inp.libraries.filter(flag("delete_ind") == "N").select(norm_id("library_id").alias("__lib")).distinct()
-    cpts = inp.cpt_codes.select(norm_code("cpt4_code_id").alias("__cpt")).distinct()
     on = F.lit(p.as_of)
-    eff, exp = parse_d8("eff_date"), parse_d8("exp_date")
-    cat = (catalogue.filter((norm_id("service_item_lib_id") == p.lab_library_id.upper())
-                            & (flag("delete_ind") == "N") & (eff <= on)
-                            & (F.coalesce(d8_blank("exp_date"), F.lit(False)) | (exp >= on)))
-           .select(norm_id("service_item_id").alias("__item"), norm_id("service_item_lib_id").alias("__lib"),
-                   norm_code("cpt4_code_id").alias("__cpt"), F.col("cpt4_code_id").alias("cpt4_code_id"),
-                   F.col("description").alias("sim_description"),
-                   F.when(F.trim("place_of_service") != "", F.col("place_of_service")).alias("__pos"),
-                   F.col("current_price").cast(PRICE).alias("sim_price"),
-                   F.trim("modifier_1").alias("modifier_1"), F.trim("modifier_2").alias("modifier_2"),
-                   eff.alias("__eff"))
-           .join(libs, "__lib", "left_semi").join(cpts, "__cpt", "left_semi"))
-    cat = cat.withColumn("__rn", F.row_number().over(Window.partitionBy("__item").orderBy(
-        F.col("__eff").desc(), F.col("sim_price").desc_nulls_last(), F.col("cpt4_code_id")))) \
-        .filter("__rn = 1").drop("__rn", "__eff", "__lib", "__cpt")
-    loc = _small(inp.locations.select(norm_id("location_id").alias("__loc"),
-                                      F.col("place_of_service").alias("__loc_pos")).dropDuplicates(["__loc"]))
-    priced = lines.join(_small(cat), F.col("service_item_id") == F.col("__item"), "left") \
-        .join(loc, F.col("location_id") == F.col("__loc"), "left")
+    items = (t.service_item_mstr.where(
+        (F.col("service_item_lib_id") == p.lab_library_id.upper()) & (F.col("delete_ind") == "N") & (F.col("eff_date") <= on)
+        & (F.coalesce(F.col("exp_date_blank"), F.lit(False)) | (F.col("exp_date") >= on)) & norm_code("cpt4_code_id").isNotNull())
+        .select(F.col("service_item_id").alias("__item"), "cpt4_code_id", F.col("description").alias("sim_description"),
+                F.when(F.trim("place_of_service") != "", F.col("place_of_service")).alias("__pos"),
+                F.col("current_price").cast(PRICE).alias("sim_price"), F.trim("modifier_1").alias("modifier_1"),
+                F.trim("modifier_2").alias("modifier_2"), "eff_date"))
+    items = latest_per_key(items, "__item", [F.col("eff_date").desc(), F.col("sim_price").desc_nulls_last(),
+                                             F.col("cpt4_code_id")]).drop("eff_date")
+    places = _small(_listed(t, "location").groupBy(F.col("item_id").alias("location_id")).agg(
+        F.min("place_of_service").alias("__loc_pos")))
+    priced = lines.join(_small(items), F.col("service_item_id") == F.col("__item"), "left").join(places, "location_id", "left")
     return priced.withColumn("priced", F.col("__item").isNotNull()) \
-        .withColumn("place_of_service", F.coalesce("__pos", "__loc_pos")) \
-        .drop("__item", "__pos", "__loc", "__loc_pos")
+        .withColumn("place_of_service", F.coalesce("__pos", "__loc_pos")).drop("__item", "__pos", "__loc_pos")
 
 
 def quarantine_tests(priced: DataFrame) -> DataFrame:
@@ -315,22 +287,15 @@ class LabRun:
     stamps: DataFrame
 
 
-def lab_lines(inp: LabInputs, encounters: DataFrame, persons: DataFrame, catalogue: DataFrame, p: LabParams,
-              stamped: DataFrame | None = None) -> DataFrame:
+def lab_lines(t: ClinicalTables, p: LabParams, stamped: DataFrame | None = None) -> DataFrame:
     """Every service line of the run with its checks, ids and context (the shared core of all outputs)."""
-    work = lab_worklist(inp, encounters, persons, p, stamped)
-    work = lab_billability(work, inp.payers, p)
-    work = lab_diagnoses(work, inp.diagnoses, inp.dx_master)
-    work = lab_service_map(work, inp.test_map, inp.systems)
-    lines = lab_bundle_lines(work, inp.groups, inp.group_members)
-    priced = lab_pricing(lines, catalogue, inp, p)
-    return with_line_ids(quarantine_tests(priced))
+    work = lab_service_map(lab_diagnoses(lab_billability(lab_worklist(t, p, stamped), t, p), t), t)
+    return with_line_ids(quarantine_tests(lab_pricing(lab_bundle_lines(work, bundle_members(t)), t, p)))
 
 
-def lab_charges(inp: LabInputs, encounters: DataFrame, persons: DataFrame, catalogue: DataFrame, p: LabParams,
-                stamped: DataFrame | None = None) -> LabRun:
+def lab_charges(t: ClinicalTables, p: LabParams, stamped: DataFrame | None = None) -> LabRun:
     """The whole run as change sets; see :func:`write_lab_run` for writing them."""
-    lines = lab_lines(inp, encounters, persons, catalogue, p, stamped)
+    lines = lab_lines(t, p, stamped)
     pending, flags = lab_pending_charges(lines, p)
     return LabRun(lines, lab_procedures(lines, p), pending, flags, lab_audit_log(lines, p), lab_stamp_tests(lines))
 
@@ -379,3 +344,110 @@ def committed(spark, out_dir: str, table: str) -> DataFrame:
     stamps = spark.read.option("basePath", os.path.join(out_dir, "stamps")).parquet(os.path.join(out_dir, "stamps"))
     rows = spark.read.option("basePath", os.path.join(out_dir, table)).parquet(os.path.join(out_dir, table))
     return rows.join(stamps.select("run").distinct(), "run", "left_semi")
+
+
+# Entry points: the whole activity span billed in one backfill, priced on its last day.
+
+FIRST_DAY, LAST_DAY = dt.date(2016, 1, 1), dt.date(2018, 12, 31)
+
+
+def backfill(first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> LabParams:
+    return LabParams(as_of=LAST_DAY, lab_library_id="LIB-A", offset=(first - LAST_DAY).days, last_offset=(last - LAST_DAY).days)
+
+
+def run_lab_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lab_worklist(ClinicalTables(spark, base_dir), backfill()).drop("diagnoses")
+
+
+def run_lab_billability(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = ClinicalTables(spark, base_dir)
+    return lab_billability(lab_worklist(t, backfill()), t, backfill()).select(
+        "order_test_id", "lab_id", "payer_id", "is_billable", "medicare_override")
+
+
+def run_lab_diagnoses(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = ClinicalTables(spark, base_dir)
+    return lab_diagnoses(lab_worklist(t, backfill()), t).select(
+        "order_test_id", "dx_code_1", "dx_code_2", "dx_code_3", "dx_code_4", "dx_library")
+
+
+def run_lab_service_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = ClinicalTables(spark, base_dir)
+    return lab_service_map(lab_worklist(t, backfill()), t).select("order_test_id", "labtest_key", "order_type", "lab_id", "sim_code")
+
+
+def run_lab_bundle_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = ClinicalTables(spark, base_dir)
+    return lab_bundle_lines(lab_service_map(lab_worklist(t, backfill()), t), bundle_members(t)).select(
+        "order_test_id", "sim_code", "sim_group_name", "service_item_id", "line_no", "max_no")
+
+
+def run_lab_pricing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lab_lines(ClinicalTables(spark, base_dir), backfill()).select(
+        "order_test_id", "line_no", "service_item_id", "cpt4_code_id", "sim_price", "modifier_1", "modifier_2",
+        "place_of_service", "priced")
+
+
+def run_lab_procedures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lab_procedures(lab_lines(ClinicalTables(spark, base_dir), backfill()), backfill())
+
+
+def run_lab_pending_charges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lab_pending_charges(lab_lines(ClinicalTables(spark, base_dir), backfill()), backfill())[0]
+
+
+def run_lab_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lab_audit_log(lab_lines(ClinicalTables(spark, base_dir), backfill()), backfill())
+
+
+def run_lab_stamp_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lab_stamp_tests(lab_lines(ClinicalTables(spark, base_dir), backfill()))
+
+
+def bill(t: ClinicalTables, out_dir: str, p: LabParams) -> None:
+    """One run over tests that no earlier run has stamped."""
+    write_lab_run(lab_charges(t, p, stamped_tests(t.spark, out_dir)), out_dir, p)
+
+
+def run_lab_charges(spark: SparkSession, base_dir: str) -> DataFrame:
+    out_dir = output_dir(spark, "lab_billing", base_dir)
+    bill(ClinicalTables(spark, base_dir), out_dir, backfill())
+    return committed(spark, out_dir, "procedures")
+
+
+def run_lab_charges_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bill the first half of the span, then the whole span twice: each test ends up stamped exactly once."""
+    out_dir = output_dir(spark, "lab_billing_restart", base_dir)
+    t = ClinicalTables(spark, base_dir)
+    for p in (backfill(last=FIRST_DAY + (LAST_DAY - FIRST_DAY) / 2), backfill(), backfill()):
+        bill(t, out_dir, p)
+    return committed(spark, out_dir, "stamps")
+
+
+LAB_WORKLIST_SQL = f"""
+SELECT {q.nid('t.person_id')} AS person_id, {q.nid('t.enc_id')} AS enc_id, {q.nid('t.order_test_id')} AS order_test_id,
+       {q.nid('t.order_num')} AS order_num, {q.ncode('t.test_code_id')} AS labtest_key, {q.ncode('t.order_type')} AS order_type,
+       {q.ncode('t.lab_id')} AS lab_id, {q.nid('e.rendering_provider_id')} AS provider_id,
+       {q.nid('e.location_id')} AS location_id, {q.nid('e.cob1_payer_id')} AS payer_id, CAST(e.enc_timestamp AS DATE) AS service_day
+FROM lab_order_tests t JOIN patient_encounter e ON {q.nid('e.enc_id')} = {q.nid('t.enc_id')}
+     AND {q.nid('e.person_id')} = {q.nid('t.person_id')}
+WHERE {q.nid('t.charge_id')} IS NULL AND t.collection_time IS NOT NULL AND {q.flag('t.delete_ind')} <> 'Y'
+  AND coalesce({q.ncode('t.test_code_id')} <> 'NG999125', true)
+  AND e.enc_timestamp >= TIMESTAMP '2016-01-01' AND e.enc_timestamp < TIMESTAMP '2019-01-01'
+  AND {q.nid('t.person_id')} IN (SELECT {q.nid('person_id')} FROM person)
+"""
+
+# Lines of every billed test, without bundles inside bundles (the practice's own bundles hold services only).
+LAB_BUNDLE_LINES_SQL = f"""
+WITH w AS ({LAB_WORKLIST_SQL}),
+x AS (SELECT {q.ncode('item_id')} AS labtest_key, unnest(mappings) AS m FROM master_files WHERE lower(trim(kind)) = 'lab_test'),
+c AS (SELECT labtest_key, {q.ncode('m.order_type')} AS order_type, {q.ncode('m.system_id')} AS lab_id,
+             min({q.ncode('m.sim_code')}) AS sim_code FROM x WHERE {q.flag('m.delete_ind')} <> 'Y' GROUP BY 1, 2, 3),
+m AS (SELECT w.order_test_id, c.sim_code FROM w LEFT JOIN c USING (labtest_key, order_type, lab_id)),
+b AS (SELECT DISTINCT {q.nid('item_id')} AS id, {q.nid('s')} AS item
+      FROM (SELECT item_id, unnest(members) AS s FROM master_files WHERE lower(trim(kind)) = 'bundle')),
+n AS (SELECT id, item, row_number() OVER (PARTITION BY id ORDER BY item) AS no, count(*) OVER (PARTITION BY id) AS most FROM b)
+SELECT m.order_test_id, m.sim_code, n.id AS sim_group_name, coalesce(n.item, m.sim_code) AS service_item_id,
+       CAST(coalesce(n.no, 1) AS INTEGER) AS line_no, CAST(coalesce(n.most, 1) AS INTEGER) AS max_no
+FROM m LEFT JOIN n ON n.id = m.sim_code
+"""
