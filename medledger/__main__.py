@@ -15,8 +15,9 @@ import sys
 
 MODULES = ["medledger.plans.depression", "medledger.plans.diagnoses", "medledger.plans.billing",
            "medledger.plans.reports", "medledger.plans.supply", "medledger.plans.text_fields",
-           "medledger.plans.safetynet", "medledger.plans.panel", "medledger.streaming.charges",
-           "medledger.streaming.screenings"]
+           "medledger.plans.safetynet", "medledger.plans.panel", "medledger.plans.labs",
+           "medledger.plans.histories", "medledger.plans.summary", "medledger.streaming.charges",
+           "medledger.streaming.lab_collections", "medledger.streaming.screenings"]
 
 
 def jobs() -> dict:

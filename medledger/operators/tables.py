@@ -83,9 +83,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-def publish_counted(df: DataFrame, path: str, counts: Mapping[str, Column]) -> tuple[DataFrame, dict[str, int]]:
-    """Publish ``df`` and return the written table with ``counts``, aggregates taken while it is written."""
+def publish_counted(df: DataFrame, path: str, counts: Mapping[str, Column],
+                    without: Sequence[str] = ()) -> tuple[DataFrame, dict[str, int]]:
+    """Publish ``df`` (``without`` some columns) and return the written table with ``counts``, aggregates taken
+    while it is written, so that nothing is computed twice."""
     seen = Observation()
-    schema = df.schema
-    publish(df.observe(seen, *[F.coalesce(value, F.lit(0)).alias(name) for name, value in counts.items()]), path)
-    return df.sparkSession.read.schema(schema).parquet(path), seen.get
+    observed = df.observe(seen, *[F.coalesce(value, F.lit(0)).alias(name) for name, value in counts.items()])
+    return publish(observed.drop(*without), path), seen.get

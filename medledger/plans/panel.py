@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,13 @@ from medledger.functions.text import norm_id
 from medledger.operators.codes import match_codes
 from medledger.operators.ids import deterministic_guid
 from medledger.operators.sampling import take_percent
-from medledger.operators.tables import cut_lineage, publish, update_from
+from medledger.operators.tables import cut_lineage, publish, publish_counted, update_from
 from medledger.plans import sqltext as q
 from medledger.session import output_dir
 from medledger.sources.tables import ClinicalTables
 
+LOG = logging.getLogger(__name__)
+
 # Primary-care office-visit service codes (SQL LIKE pattern).
 PRIMARY_VISIT_PATTERN = "99[23][01]_%"
 PRIMARY_CARE_ROLE = 6
@@ -219,23 +222,10 @@ def person_pcp_update(t: ClinicalTables, assignments: DataFrame, p: TransferPara
     return out.drop("__key").withColumnRenamed("__matched", "updated")
 
 
-def change_counts(history: DataFrame, persons: DataFrame) -> DataFrame:
-    """Rows touched per kind of change; every kind appears, zero included."""
-    spark = history.sparkSession
-    kinds = spark.createDataFrame([("closed",), ("opened",), ("reopened",), ("person_updated",)], "action string")
-    h = history.filter(F.col("change").isNotNull()).groupBy(F.col("change").alias("action")).count()
-    pc = persons.filter("updated").agg(F.count(F.lit(1)).alias("count")).select(
-        F.lit("person_updated").alias("action"), "count")
-    counts = h.unionByName(pc)
-    return kinds.join(counts, "action", "left").select("action", F.coalesce("count", F.lit(0)).cast("long")
-                                                       .alias("row_count"))
-
-
 @dataclasses.dataclass
 class TransferResult:
     history: DataFrame
     persons: DataFrame
-    counts: DataFrame
     selected: DataFrame
 
 
@@ -252,14 +242,20 @@ def panel_transfer(t: ClinicalTables, p: TransferParams, last_seen: DataFrame |
     if p.keep_unassigned:
         history = keep_unassigned(history, p)
     persons = person_pcp_update(t, assignments, p)
-    return TransferResult(history, persons, change_counts(history, persons), selected)
+    return TransferResult(history, persons, selected)
+
 
+def write_transfer(result: TransferResult, history_dir: str, person_dir: str) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Write the new history and person tables to new locations (inputs are never changed in place).
 
-def write_transfer(result: TransferResult, history_dir: str, person_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the new history and person tables to new locations (inputs are never changed in place)."""
-    hist = publish(result.history.drop("change"), history_dir)
-    persons = publish(result.persons.drop("updated"), person_dir)
-    return hist, persons
+    Returns both with the number of rows that each kind of change touched, counted while the tables are written.
+    """
+    changes = {name: F.count_if(F.col("change") == name) for name in ("closed", "opened", "reopened")}
+    hist, counts = publish_counted(result.history, history_dir, changes, without=["change"])
+    persons, updated = publish_counted(result.persons, person_dir, {"person_updated": F.count_if("updated")}, without=["updated"])
+    counts = {**counts, **updated}
+    LOG.info("panel transfer: %s", counts)
+    return hist, persons, counts
 
 
 def provider_panel_sizes(t: ClinicalTables) -> DataFrame:
@@ -314,7 +310,7 @@ def _transfer(spark: SparkSession, base_dir: str, **kw) -> TransferResult:
 
 def run_panel_history(spark: SparkSession, base_dir: str) -> DataFrame:
     result = _transfer(spark, base_dir)
-    hist, _ = write_transfer(result, output_dir(spark, "patient_provider_history", base_dir),
+    hist, *_ = write_transfer(result, output_dir(spark, "patient_provider_history", base_dir),
                              output_dir(spark, "person_after_transfer", base_dir))
     return hist.select("pat_provider_id", "person_id", "provider_id", "eff_date", "exp_date", "reason_exp_id",
                        "ud_pat_prov_nbr")
@@ -332,7 +328,7 @@ def run_panel_transfer_every_provider(spark: SparkSession, base_dir: str) -> Dat
     """Patients of every provider move to the primary-care provider they last saw."""
     t = ClinicalTables(spark, base_dir)
     result = panel_transfer(t, TransferParams(old_provider=None, new_provider=None), *provider_lists(t))
-    hist, _ = write_transfer(result, output_dir(spark, "patient_provider_history_all", base_dir),
+    hist, *_ = write_transfer(result, output_dir(spark, "patient_provider_history_all", base_dir),
                              output_dir(spark, "person_after_transfer_all", base_dir))
     return hist.select("pat_provider_id", "person_id", "provider_id", "eff_date", "exp_date", "reason_exp_id",
                        "ud_pat_prov_nbr")
@@ -346,13 +342,36 @@ def run_person_pcp_update(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_panel_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    counts = _transfer(spark, base_dir).counts
-    return counts.filter(F.col("action") != "reopened")
+    return _counted(spark, base_dir, _transfer(spark, base_dir)).filter(F.col("action") != "reopened")
+
+
+def _counted(spark: SparkSession, base_dir: str, result: TransferResult) -> DataFrame:
+    *_, counts = write_transfer(result, output_dir(spark, "counted_transfer_history", base_dir),
+                                output_dir(spark, "counted_transfer_person", base_dir))
+    return spark.createDataFrame(list(counts.items()), "action string, row_count long")
+
+
+def last_seen_params(t: ClinicalTables, **kw) -> TransferParams:
+    """The default transfer without a new provider: each patient moves to the one they last saw."""
+    return dataclasses.replace(default_params(t, new_provider_name=None, **kw), new_provider=None)
+
+
+def run_resolve_provider(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = ClinicalTables(spark, base_dir)
+    p = last_seen_params(t)
+    selected = panel_filter(panel_candidates(t, p), last_primary_visit(t, p.as_of), p)
+    return resolve_provider(selected, p, *provider_lists(t))
+
+
+def run_keep_unassigned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows touched by a transfer that puts patients without a new provider back on their old one's panel."""
+    t = ClinicalTables(spark, base_dir)
+    return _counted(spark, base_dir, panel_transfer(t, last_seen_params(t, keep_unassigned=True), *provider_lists(t)))
 
 
 def run_panel_transfer(spark: SparkSession, base_dir: str) -> DataFrame:
     result = _transfer(spark, base_dir, percent=25)
-    hist, _ = write_transfer(result, output_dir(spark, "panel_transfer_history", base_dir),
+    hist, *_ = write_transfer(result, output_dir(spark, "panel_transfer_history", base_dir),
                              output_dir(spark, "panel_transfer_person", base_dir))
     return hist
 

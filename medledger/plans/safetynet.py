@@ -28,8 +28,9 @@ from medledger.functions.text import norm_id
 from medledger.operators.joins import bounded_broadcast, in_effect, in_value_set, value_set_members
 from medledger.operators.latest import latest_per_key
 from medledger.operators.reshape import unpivot_codes
-from medledger.operators.tables import cut_lineage
+from medledger.operators.tables import cut_lineage, publish
 from medledger.plans import sqltext as q
+from medledger.session import output_dir
 from medledger.sources.normalize import CHARGE_SLOTS, PROCEDURE_SLOTS
 from medledger.sources.tables import ClinicalTables
 
@@ -57,9 +58,10 @@ class EligibilityParams:
     as_of: dt.date = dt.date(2018, 6, 30)
     dx_lookback_months: int = 8
     min_age_exclusive: int = 18
-    # Location subgroup whose appointments the programme does not serve.
-    excluded_subgroup: str = "ED7A0C9A-D2AE-4DF2-92F1-EB77D0E6314C"
-    location_prefix_removed: str = "CHS "
+    # Ending of the ids of location subgroups whose appointments the programme does not serve.
+    excluded_subgroup: str = "3"
+    # Text that the report leaves out of location names, such as the practice's own name.
+    location_prefix_removed: str = ""
 
 
 DEFAULT = EligibilityParams()
@@ -146,21 +148,17 @@ def coverage_flags(t: ClinicalTables, candidates: DataFrame) -> DataFrame:
     return flags.withColumn("uninsured", ~(F.col("has_medicare") | F.col("has_state") | F.col("has_commercial")))
 
 
-def household_income(candidates: DataFrame, family_info: DataFrame, p: EligibilityParams = DEFAULT) -> DataFrame:
-    """Candidates with the family income row in effect on ``as_of``; refusals dropped.
+def household_income(t: ClinicalTables, candidates: DataFrame, p: EligibilityParams = DEFAULT) -> DataFrame:
+    """Candidates with the household income statement in effect on ``as_of``; refusals dropped.
 
-    ``family_info``: person_id, family_income, family_income_interval,
-    family_size_nbr, eff_date and exp_date (yyyyMMdd text), refused_to_report_ind.
-    Both ends must be dates around ``as_of`` (a blank end date fails).  With
-    no interval, income and size become NULL.  Several rows in effect: the
-    latest ``eff_date`` wins, then the latest ``exp_date``.
+    Both ends must be dates around ``as_of`` (a blank end date fails).  With no interval, income and size become
+    NULL.  Several statements in effect: the latest start wins, then the latest end.
     """
-    fi = family_info.select(norm_id("person_id").alias("person_id"),
-                            F.col("family_income").cast(INCOME).alias("family_income"),
-                            F.upper(F.trim("family_income_interval")).alias("income_interval"),
-                            F.col("family_size_nbr").cast("int").alias("family_size"),
-                            parse_d8("eff_date").alias("inc_eff_date"), parse_d8("exp_date").alias("inc_exp_date"),
-                            F.upper(F.trim("refused_to_report_ind")).alias("refused"))
+    fi = t.patient_records.select("person_id", F.explode("incomes").alias("i")).select(
+        "person_id", F.col("i.family_income").cast(INCOME).alias("family_income"),
+        F.upper(F.trim("i.family_income_interval")).alias("income_interval"), F.col("i.family_size_nbr").alias("family_size"),
+        parse_d8(F.col("i.eff_date")).alias("inc_eff_date"), parse_d8(F.col("i.exp_date")).alias("inc_exp_date"),
+        F.upper(F.trim("i.refused_to_report_ind")).alias("refused"))
     on = F.lit(p.as_of)
     fi = fi.filter((F.col("inc_eff_date") <= on) & (F.col("inc_exp_date") >= on))
     fi = latest_per_key(fi, "person_id", [F.col("inc_eff_date").desc(), F.col("inc_exp_date").desc(),
@@ -203,46 +201,46 @@ def poverty_test(households: DataFrame) -> DataFrame:
                              (annual <= limit).alias("eligible"))
 
 
-def attendance_filter(t: ClinicalTables, rows: DataFrame, locations: DataFrame,
-                      p: EligibilityParams = DEFAULT) -> DataFrame:
+def listed_names(t: ClinicalTables, kinds: list[str], key: str, name: str) -> DataFrame:
+    """Ids and descriptions of the practice's lists, deleted entries included."""
+    return bounded_broadcast(t.master_files.where(F.col("kind").isin(kinds)).select(
+        F.col("item_id").alias(key), F.col("description").alias(name)), 1_000_000)
+
+
+def attendance_filter(t: ClinicalTables, rows: DataFrame, p: EligibilityParams = DEFAULT) -> DataFrame:
     """Keep candidates over the age limit whose past appointment was kept, outside the excluded subgroup.
 
-    ``rows`` carry the appointment's location_id (as from :func:`candidate_appointments`).
-    ``locations``: location_id, location_name, location_subgrouping1_id.  A NULL
-    subgroup is excluded as well.  Adds the location and person columns.
+    ``rows`` carry the appointment's location_id (as from :func:`candidate_appointments`).  A NULL subgroup is
+    excluded as well.  Adds the location and person columns.
     """
-    loc = bounded_broadcast(locations.select(norm_id("location_id").alias("location_id"), "location_name",
-                                             norm_id("location_subgrouping1_id").alias("subgroup")), 1_000_000)
+    loc = bounded_broadcast(t.master_files.where("kind = 'location'").select(
+        F.col("item_id").alias("location_id"), F.col("description").alias("location_name"),
+        F.col("location_subgrouping1_id").alias("subgroup")), 1_000_000)
     people = t.person.select("person_id", "date_of_birth", "first_name", "last_name", "med_rec_nbr")
     on = F.lit(p.as_of)
     joined = rows.join(loc, "location_id").join(people, "person_id")
     past = F.col("appt_date") < on
     kept = F.coalesce(F.upper(F.trim("appt_kept_ind")) == "Y", F.lit(False))
     return joined.filter((~past | kept)
-                         & F.coalesce(F.col("subgroup") != F.lit(p.excluded_subgroup.upper()), F.lit(False))
+                         & F.coalesce(~F.col("subgroup").endswith(p.excluded_subgroup.upper()), F.lit(False))
                          & F.coalesce(age_in_years("date_of_birth", p.as_of) > p.min_age_exclusive, F.lit(False)))
 
 
-def eligibility_report(rows: DataFrame, resources: DataFrame | None = None,
-                       p: EligibilityParams = DEFAULT) -> DataFrame:
-    """The fourteen report columns, one row per appointment resource, in worklist order.
+def eligibility_report(t: ClinicalTables, rows: DataFrame, p: EligibilityParams = DEFAULT) -> DataFrame:
+    """The fourteen report columns, one row per resource booked for the appointment, in worklist order.
 
-    ``resources`` (resource_id, description) names the booked resources; without
-    it the resource id is shown.
+    A resource that the practice's lists lack is left out.
     """
-    if resources is not None:
-        res = bounded_broadcast(resources.select(norm_id("resource_id").alias("resource_id"),
-                                                 F.col("description").alias("resource_name")), 1_000_000)
-        rows = rows.join(res, "resource_id", "left")
-    else:
-        rows = rows.withColumn("resource_name", F.col("resource_id"))
+    booked = t.appointment_members.distinct().join(listed_names(t, ["provider", "room"], "resource_id", "resource_name"), "resource_id")
+    rows = rows.drop("resource_id").join(booked, "appt_id")
     status = F.when(F.col("appt_date") < F.lit(p.as_of), "Kept").otherwise("Pending")
     name = F.concat_ws(", ", F.trim("last_name"), F.trim("first_name"))
     report = rows.select(
         F.trim("med_rec_nbr").try_cast("bigint").alias("MRN"), name.alias("Patient"),
         legacy_datetime_text(start_timestamp("appt_date", "begintime")).alias("ApptDate"),
         status.alias("Status"), F.col("event").alias("ApptType"), F.col("resource_name").alias("ApptResource"),
-        F.replace(F.col("location_name"), F.lit(p.location_prefix_removed), F.lit("")).alias("Location"),
+        F.replace(F.col("location_name"), F.lit(p.location_prefix_removed), F.lit("")).alias("Location")
+        if p.location_prefix_removed else F.col("location_name").alias("Location"),
         F.col("annual_income").cast(INCOME).alias("AnnualIncome"), F.col("family_size").alias("FamilySize"),
         F.col("inc_eff_date").alias("IncEffDate"), F.col("inc_exp_date").alias("IncExpDate"),
         F.col("last_qual_dx").alias("LastQualDX"), F.col("dx_description").alias("DXDescription"),
@@ -256,33 +254,24 @@ def eligibility_report(rows: DataFrame, resources: DataFrame | None = None,
     return ordered.drop("__loc", "__date", "__income", "__time", "__person")
 
 
-def eligible_patients(t: ClinicalTables, family_info: DataFrame, locations: DataFrame,
-                      exclusions: DataFrame | None = None, dx_descriptions: DataFrame | None = None,
-                      p: EligibilityParams = DEFAULT) -> DataFrame:
-    """Uninsured, low-income behavioural-health patients with an appointment: the rows of the worklist."""
+def eligible_patients(t: ClinicalTables, exclusions: DataFrame | None = None, p: EligibilityParams = DEFAULT) -> DataFrame:
+    """Uninsured, low-income behavioural-health patients with an appointment: the rows of the worklist.
+
+    A patient whose latest qualifying code the practice's lists lack leaves the worklist.
+    """
     # one row per patient, read by every later stage: saved once instead of recomputed in each
     cands = cut_lineage(candidate_appointments(t, p, exclusions))
-    dx = qualifying_diagnosis(t, cands, p)
-    if dx_descriptions is not None:
-        desc = bounded_broadcast(dx_descriptions.select(F.upper(F.trim("diagnosis_code_id")).alias("last_qual_dx"),
-                                                        F.col("description").alias("dx_description")), 10_000_000)
-        dx = dx.join(desc, "last_qual_dx")  # a code that the master lacks drops the patient
-    else:
-        dx = dx.withColumn("dx_description", F.lit(None).cast("string"))
-    rows = cands.join(dx, "person_id")
+    dx = qualifying_diagnosis(t, cands, p).join(listed_names(t, ["diagnosis"], "last_qual_dx", "dx_description"), "last_qual_dx")
     flags = coverage_flags(t, cands).filter(F.col("uninsured")).select("person_id")
-    rows = rows.join(flags, "person_id", "left_semi")
-    rows = household_income(rows, family_info, p)
+    rows = household_income(t, cands.join(dx, "person_id").join(flags, "person_id", "left_semi"), p)
     # a household without a known income counts as one without income
     rows = poverty_test(rows).filter(F.coalesce(F.col("eligible"), F.col("poverty_limit") >= 0))
-    return attendance_filter(t, rows, locations, p)
+    return attendance_filter(t, rows, p)
 
 
-def safetynet_eligibility(t: ClinicalTables, family_info: DataFrame, locations: DataFrame,
-                          resources: DataFrame | None = None, exclusions: DataFrame | None = None,
-                          dx_descriptions: DataFrame | None = None, p: EligibilityParams = DEFAULT) -> DataFrame:
+def safetynet_eligibility(t: ClinicalTables, exclusions: DataFrame | None = None, p: EligibilityParams = DEFAULT) -> DataFrame:
     """The whole worklist, selected and laid out as a report."""
-    return eligibility_report(eligible_patients(t, family_info, locations, exclusions, dx_descriptions, p), resources, p)
+    return eligibility_report(t, eligible_patients(t, exclusions, p), p)
 
 
 def worklist_details(t: ClinicalTables, p: EligibilityParams = DEFAULT) -> DataFrame:
@@ -292,19 +281,36 @@ def worklist_details(t: ClinicalTables, p: EligibilityParams = DEFAULT) -> DataF
     """
     candidates = candidate_appointments(t, p)
 
-    def named(kinds: list[str], key: str, name: str) -> DataFrame:
-        items = t.master_files.where(F.col("kind").isin(kinds)).select(
-            F.col("item_id").alias(key), F.col("description").alias(name))
-        return bounded_broadcast(items, 1_000_000)
-
     members = t.appointment_members.where("resource_id IS NOT NULL").distinct()
     return (candidates.drop("resource_id").join(qualifying_diagnosis(t, candidates, p), "person_id")
-            .join(members, "appt_id").join(named(["provider", "room"], "resource_id", "resource"), "resource_id")
-            .join(named(["location"], "location_id", "location"), "location_id")
-            .join(named(["diagnosis"], "last_qual_dx", "dx_description"), "last_qual_dx")
+            .join(members, "appt_id").join(listed_names(t, ["provider", "room"], "resource_id", "resource"), "resource_id")
+            .join(listed_names(t, ["location"], "location_id", "location"), "location_id")
+            .join(listed_names(t, ["diagnosis"], "last_qual_dx", "dx_description"), "last_qual_dx")
             .select("person_id", "appt_id", "resource_id", "resource", "location", "last_qual_dx", "dx_description"))
 
 
+def run_household_income(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = ClinicalTables(spark, base_dir)
+    return household_income(t, candidate_appointments(t)).select(
+        "person_id", "appt_id", "family_income", "income_interval", "family_size", "inc_eff_date", "inc_exp_date")
+
+
+def run_attendance_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = ClinicalTables(spark, base_dir)
+    return attendance_filter(t, candidate_appointments(t)).select(
+        "person_id", "appt_id", "appt_date", "appt_kept_ind", "location_id", "location_name")
+
+
+def run_safetynet_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
+    return safetynet_eligibility(ClinicalTables(spark, base_dir))
+
+
+def run_eligibility_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report from worklist rows that were selected and published before, as for a reprint."""
+    t = ClinicalTables(spark, base_dir)
+    return eligibility_report(t, publish(eligible_patients(t), output_dir(spark, "eligible_patients", base_dir)))
+
+
 def run_worklist_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return worklist_details(ClinicalTables(spark, base_dir))
 
@@ -378,3 +384,15 @@ f AS (SELECT c.person_id,
       FROM c LEFT JOIN m ON m.person_id = c.person_id GROUP BY c.person_id)
 SELECT *, NOT (has_medicare OR has_state OR has_commercial) AS uninsured FROM f
 """
+
+HOUSEHOLD_INCOME_SQL = f"""
+WITH c AS (SELECT person_id, appt_id FROM ({CANDIDATE_APPOINTMENTS_SQL})),
+i AS (SELECT {q.nid('person_id')} AS pid, unnest(incomes) AS i FROM patient_records),
+fi AS (SELECT pid, i.family_income AS fam, upper(trim(i.family_income_interval)) AS iv, i.family_size_nbr AS sz,
+              {q.d8('i.eff_date')} AS e, {q.d8('i.exp_date')} AS x, upper(trim(i.refused_to_report_ind)) AS r FROM i),
+f1 AS (SELECT * FROM fi WHERE DATE '2018-06-30' BETWEEN e AND x
+       QUALIFY row_number() OVER (PARTITION BY pid ORDER BY e DESC, x DESC, fam DESC NULLS LAST) = 1)
+SELECT c.person_id, c.appt_id, CASE WHEN iv IS NOT NULL THEN fam END AS family_income, iv AS income_interval,
+       CASE WHEN iv IS NOT NULL THEN sz END AS family_size, e AS inc_eff_date, x AS inc_exp_date
+FROM c LEFT JOIN f1 ON f1.pid = c.person_id WHERE coalesce(r <> 'Y', true)
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from medledger.functions.dates import wall_clock
 from medledger.session import output_dir, path_exists
 from medledger.sources import normalize
-from medledger.sources.tables import SCHEMAS, table_path
+from medledger.sources.tables import SCHEMAS, ClinicalTables, table_path
 from medledger.streaming.upserts import checkpoint_path, stream_source
 
 TOTALS_SCHEMA = StructType([
@@ -80,43 +81,43 @@ def run_charges_stream_daily_totals(spark: SparkSession, base_dir: str) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Incremental posting: each run posts rows created up to its cut-offs and not yet posted.
+# Incremental posting: each run posts the rows created since the cut-off before its own.
 
-POSTED_SCHEMA = StructType([
-    StructField("charge_id", StringType()), StructField("amt", DecimalType(12, 2)),
-    StructField("posted_run", DateType()), StructField("run", DateType()),
-])
+POSTED_SCHEMA = StructType([StructField("charge_id", StringType()), StructField("amt", DecimalType(12, 2)),
+                            StructField("run", DateType())])
 
 
 def posted_charges(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rows posted by committed runs (a run's folder appears only when its write commits)."""
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], POSTED_SCHEMA)
-    return spark.read.schema(POSTED_SCHEMA).option("basePath", table_dir).parquet(table_dir)
+    """charge_id, amt and posted_run of the rows posted by committed runs (a run's folder appears when its write commits)."""
+    posted = (spark.read.schema(POSTED_SCHEMA).option("basePath", table_dir).parquet(table_dir)
+              if path_exists(spark, table_dir) else spark.createDataFrame([], POSTED_SCHEMA))
+    return posted.withColumnRenamed("run", "posted_run")
 
 
-def post_new_charges(charges: DataFrame, cutoffs: list[dt.date], table_dir: str) -> None:
-    """Post, in one run, every charge created by the last of ``cutoffs`` and not yet posted.
+def post_run(charges: DataFrame, after: dt.date | None, cutoff: dt.date, table_dir: str) -> None:
+    """Post the charges created after the day ``after`` up to the day ``cutoff``, each id once.
 
-    Each charge id (normalised; re-sent copies collapse) is posted once, with
-    ``posted_run`` the first cut-off not before its posting time.  The run
-    writes its own folder, keyed by its last cut-off, with overwrite; it
-    excludes only ids posted by other runs, so rerunning or resuming a
-    stopped run rewrites exactly the same rows.
+    Copies of a charge share their creation time, so they meet in one run, which reads its own days only.  The run
+    owns its folder: repeating it, after a stop or for copies that arrived since, writes the same charges again.
     """
-    spark = charges.sparkSession
-    cutoffs = sorted(cutoffs)
-    run_key = cutoffs[-1]
-    limit = dt.datetime.combine(run_key + dt.timedelta(days=1), dt.time())
-    first = (charges.filter(F.col("create_timestamp") < wall_clock(limit)).filter(F.col("charge_id").isNotNull())
-             .groupBy("charge_id").agg(F.min(F.struct("create_timestamp", "amt")).alias("f")))
-    earlier = posted_charges(spark, table_dir).filter(F.col("run") != F.lit(run_key)).select("charge_id")
-    new = first.join(earlier, "charge_id", "left_anti")
-    day = F.to_date("f.create_timestamp")
-    run_dates = F.array(*[F.lit(c) for c in cutoffs])
-    posted_run = F.element_at(F.filter(run_dates, lambda c: c >= day), 1)
-    rows = new.select("charge_id", F.col("f.amt").alias("amt"), posted_run.alias("posted_run"))
-    rows.write.mode("overwrite").parquet(os.path.join(table_dir, f"run={run_key.isoformat()}"))
+    def day_after(day: dt.date) -> dt.datetime:
+        return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+
+    new = charges.where((F.col("create_timestamp") < wall_clock(day_after(cutoff))) & F.col("charge_id").isNotNull())
+    if after is not None:
+        new = new.where(F.col("create_timestamp") >= wall_clock(day_after(after)))
+    (new.groupBy("charge_id").agg(F.min_by("amt", "create_timestamp").alias("amt"))
+     .write.mode("overwrite").parquet(os.path.join(table_dir, f"run={cutoff.isoformat()}")))
+
+
+def post_missing(charges: DataFrame, cutoffs: list[dt.date], table_dir: str, at_once: int = 4) -> list[dt.date]:
+    """Run every cut-off that has not been posted yet, several ``at_once``; returns those that ran."""
+    spark, cutoffs = charges.sparkSession, sorted(cutoffs)
+    todo = [(after, cutoff) for after, cutoff in zip([None, *cutoffs], cutoffs)
+            if not path_exists(spark, os.path.join(table_dir, f"run={cutoff.isoformat()}", "_SUCCESS"))]
+    with ThreadPoolExecutor(at_once) as runs:
+        list(runs.map(lambda days: post_run(charges, *days, table_dir), todo))
+    return [cutoff for _, cutoff in todo]
 
 
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -131,19 +132,13 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 def run_charges_incremental_posting(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Post month-end runs 2016-01-31 to 2020-12-31: a first run to 2017, a resumed run to the
-    end, and a repeat of that run, which posts nothing new."""
-    from medledger.sources.tables import ClinicalTables
-
+    """Post the month-end runs 2016-01-31 to 2020-12-31, as after a stop at the end of 2017."""
     charges = ClinicalTables(spark, base_dir).charges
-    table_dir = output_dir(spark, "posted_charges", base_dir)
+    table_dir = os.path.join(output_dir(spark, "posted_charges", base_dir), spark.sparkContext.applicationId)
     ends = month_ends(dt.date(2016, 1, 1), dt.date(2020, 12, 31))
-    early = [d for d in ends if d <= dt.date(2017, 12, 31)]
-    late = [d for d in ends if d > dt.date(2017, 12, 31)]
-    post_new_charges(charges, early, table_dir)
-    post_new_charges(charges, late, table_dir)
-    post_new_charges(charges, late, table_dir)
-    return posted_charges(spark, table_dir).select("charge_id", "amt", "posted_run")
+    post_missing(charges, [day for day in ends if day.year < 2018], table_dir)
+    post_missing(charges, ends, table_dir)
+    return posted_charges(spark, table_dir)
 
 
 CHARGES_STREAM_DAILY_TOTALS_SQL = """

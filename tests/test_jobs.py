@@ -156,51 +156,41 @@ def test_days_supply_golden(spark):
 def lab_case(spark):
     """A day of made-up lab orders exercising the billing rules."""
     day = TS(2018, 6, 30, 9)
-    orders = [("o1", "p1", "e1", "L", 2290, day, "N"), ("o2", "p1", "e1", "L", 3270, day, "N"),
-              ("o3", "p1", "e1", "L", 3270, day, "N"), ("o4", "p1", "e1", "L", 1001, day, "N"),
-              ("o5", "p1", "e1", "L", 1001, day, "Y")]
-    tests = [("t1", "o1", "QWTEST", day, 1, None), ("t2", "o2", "PTINR", day, 1, None),
-             ("t3", "o3", "OTHER", day, 1, None), ("t4", "o4", "PANEL", day, 1, None),
-             ("t5", "o4", "NG999125", day, 1, None), ("t6", "o4", "GLU", day, 1, None),
-             ("t7", "o4", "PTINR", None, 1, None), ("t8", "o5", "PTINR", day, 1, None)]
-    diags = [("t4", n, f"Z0{n}") for n in range(1, 6)]
-    tmap = [(2290, "QWTEST", "L", "WAIVED", "LAB", "N"), (3270, "PTINR", "L", "85610", "LAB", "N"),
-            (3270, "OTHER", "L", "80053", "LAB", "N"), (1001, "PANEL", "L", "LABP1", "LAB", "N")]
+    tests = [("t1", "2290", "QWTEST", day, "N"), ("t2", "3270", "PTINR", day, "N"), ("t3", "3270", "OTHER", day, "N"),
+             ("t4", "1001", "PANEL", day, "N"), ("t5", "1001", "NG999125", day, "N"), ("t6", "1001", "GLU", day, "N"),
+             ("t7", "1001", "PTINR", None, "N"), ("t8", "1001", "PTINR", day, "Y"), ("t9", "1001", "PTINR", day, None)]
+    orders = [{"order_test_id": i, "order_num": "o", "person_id": "p1", "enc_id": "e1", "order_type": "L", "lab_id": lab,
+               "test_code_id": code, "collection_time": at, "delete_ind": deleted,
+               "diagnoses": [(n, f"Z0{n}") for n in range(1, 6)] if i == "t4" else None} for i, lab, code, at, deleted in tests]
+
+    def test(code, *mappings):
+        return {"item_id": code, "kind": "lab_test", "mappings": [("L", *m) for m in mappings]}
+
+    lists = [
+        test("QWTEST", ("2290", "WAIVED", "N")), test("PANEL", ("1001", "LABP1", "N")),
+        # the deleted mapping and the larger of two codes don't count
+        test("PTINR", ("3270", "11111", "Y"), ("3270", "85610", "N"), ("3270", "99999", "N")), test("OTHER", ("3270", "80053", "N")),
+        {"item_id": "LABP1", "kind": "bundle", "members": ["85025", "LABP2"]},
+        {"item_id": "LABP2", "kind": "bundle", "members": ["36415", "80053", "LABP1"]},
+        {"item_id": "pay1", "kind": "payer", "financial_class": "Medicare FQHC"},
+        {"item_id": "loc1", "kind": "location", "place_of_service": "22"}]
     cat = [("WAIVED", "LIB-A", "lab", "WAIVED", "", Decimal("10.00"), "QW", None, "20160101", "", "N", "LAB", "Y"),
            ("85610", "LIB-A", "pt", "85610", "11", Decimal("20.00"), None, None, "20160101", "", "N", "LAB", "Y"),
            ("80053", "LIB-A", "cmp", "80053", "11", Decimal("30.00"), None, None, "20160101", "", "N", "LAB", "Y"),
            ("36415", "LIB-A", "draw", "36415", "11", Decimal("5.00"), None, None, "20160101", "", "N", "LAB", "Y"),
            ("85025", "LIB-A", "cbc", "85025", "11", Decimal("7.00"), None, None, "20160101", "", "N", "LAB", "Y")]
-    S = "string"
-    inp = labs.LabInputs(
-        orders=spark.createDataFrame(orders, f"order_num {S}, person_id {S}, enc_id {S}, order_type {S}, lab_id int, "
-                                             f"enc_timestamp timestamp_ntz, delete_ind {S}"),
-        tests=spark.createDataFrame(tests, f"order_test_id {S}, order_num {S}, test_code_id {S}, "
-                                           f"collection_time timestamp_ntz, collector_id int, charge_id {S}"),
-        diagnoses=spark.createDataFrame(diags, f"order_test_id {S}, unique_diag_num int, diagnosis_code_id {S}"),
-        test_map=spark.createDataFrame(tmap, f"system_id int, ng_labtest_key {S}, order_type {S}, sim_code {S}, "
-                                             f"labdept {S}, delete_ind {S}"),
-        systems=spark.createDataFrame([(2290,), (3270,), (1001,)], "external_system_id int"),
-        groups=spark.createDataFrame([("LABP1",)], f"service_item_group_name {S}"),
-        group_members=spark.createDataFrame([("LABP1", "85025"), ("LABP1", "36415"), ("LABP1", "80053")],
-                                            f"service_item_group_name {S}, service_item_id {S}"),
-        payers=spark.createDataFrame([("pay1", "F2F5A113-B8F4-4719-8517-0459F3B29138")],
-                                     f"payer_id {S}, financial_class {S}"),
-        locations=spark.createDataFrame([("loc1", "22")], f"location_id {S}, place_of_service {S}"),
-        cpt_codes=spark.createDataFrame([(c[3],) for c in cat], f"cpt4_code_id {S}"),
-        libraries=spark.createDataFrame([("LIB-A", "N")], f"library_id {S}, delete_ind {S}"))
-    people = [{"person_id": "p1", "first_name": "A", "last_name": "B"}]
     t = ClinicalTables(spark, table_folder(
-        spark, person=people, patient_encounter=[enc("e1", "p1", day, location_id="loc1", cob1_payer_id="pay1")],
+        spark, person=[{"person_id": "p1", "first_name": "A", "last_name": "B"}], lab_order_tests=orders, master_files=lists,
+        patient_encounter=[enc("e1", "p1", day, location_id="loc1", cob1_payer_id="pay1")],
         service_item_mstr=[dict(zip(["service_item_id", "service_item_lib_id", "description", "cpt4_code_id",
                                      "place_of_service", "current_price", "modifier_1", "modifier_2", "eff_date",
                                      "exp_date", "delete_ind", "department", "fqhc_enc_ind"], c)) for c in cat]))
-    return t, inp, labs.LabParams(as_of=D(2018, 6, 30), lab_library_id="LIB-A")
+    return t, labs.LabParams(as_of=D(2018, 6, 30), lab_library_id="LIB-A")
 
 
 def test_lab_billing_rules(spark):
-    t, inp, p = lab_case(spark)
-    run = labs.lab_charges(inp, t.patient_encounter, t.person, t.raw("service_item_mstr"), p)
+    t, p = lab_case(spark)
+    run = labs.lab_charges(t, p)
     procs = {(r.order_test_id, r.service_item_id) for r in run.procedures.collect()}
     charged = {r.uniq_id for r in run.pending.collect()}
     by_test = {}
@@ -224,16 +214,10 @@ def test_lab_billing_rules(spark):
 
 
 def test_lab_rerun_bills_each_test_once(spark, tmp_path):
-    t, inp, p = lab_case(spark)
+    t, p = lab_case(spark)
     out = str(tmp_path / "lab")
-    for _ in range(2):
-        stamped = labs.stamped_tests(spark, out)
-        labs.write_lab_run(labs.lab_charges(inp, t.patient_encounter, t.person, t.raw("service_item_mstr"), p,
-                                            stamped), out, p)
-    later = labs.LabParams(**{**p.__dict__, "offset": -1, "last_offset": 0})
-    stamped = labs.stamped_tests(spark, out)
-    labs.write_lab_run(labs.lab_charges(inp, t.patient_encounter, t.person, t.raw("service_item_mstr"), later,
-                                        stamped), out, later)
+    for days in (p, p, labs.LabParams(**{**p.__dict__, "offset": -1, "last_offset": 0})):
+        labs.bill(t, out, days)
     stamps = labs.committed(spark, out, "stamps")
     assert stamps.count() == stamps.select("order_test_id").distinct().count() == 4
     procs = labs.committed(spark, out, "procedures")

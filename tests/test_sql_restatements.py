@@ -14,6 +14,7 @@ QUERIES = {
     "medledger.plans.depression": ["measure_cohort", "screening_status", "latest_screening", "measure_exclusions",
                                    "behavioral_services", "followup_services", "bh_appointment_followup",
                                    "drug_followup", "screening_snapshot", "depression_drug_patients",
+                                   "referral_followup", "followup_within_14_days",
                                    "followup_cascade", "measure_compliance", "depression_measure",
                                    "depression_measure_snapshot"],
     "medledger.plans.billing": ["load_normalized_charges", "quarantine_charges", "distinct_charges",
@@ -24,10 +25,16 @@ QUERIES = {
                                 "appointment_start_times"],
     "medledger.plans.supply": ["days_supply", "resolve_dosage", "validate_rx_numbers", "days_supply_by_drug"],
     "medledger.plans.text_fields": ["extract_tagged_fields"],
-    "medledger.plans.safetynet": ["candidate_appointments", "qualifying_diagnosis", "coverage_flags"],
+    "medledger.plans.safetynet": ["candidate_appointments", "qualifying_diagnosis", "coverage_flags",
+                                  "household_income"],
+    "medledger.plans.labs": ["lab_worklist", "lab_bundle_lines"],
+    "medledger.plans.histories": ["appointment_last_visit", "coverage_history", "primary_care_history",
+                                  "care_continuity"],
+    "medledger.plans.summary": ["patient_summary", "reduced_fee_visits"],
     "medledger.plans.panel": ["last_primary_visit", "panel_filter", "panel_history", "person_pcp_update",
                               "panel_change_counts", "provider_panel_sizes", "unassigned_patients"],
     "medledger.streaming.charges": ["charges_stream_daily_totals", "charges_incremental_posting"],
+    "medledger.streaming.lab_collections": ["lab_collection_stream"],
     "medledger.streaming.screenings": ["screening_stream_latest"],
 }
 CASES = [(m, n) for m, names in QUERIES.items() for n in names]

@@ -6,7 +6,7 @@ from decimal import Decimal
 from medledger.plans import safetynet
 from tests.builders import tables
 
-P = safetynet.EligibilityParams(as_of=dt.date(2018, 1, 15))
+P = safetynet.EligibilityParams(as_of=dt.date(2018, 1, 15), location_prefix_removed="Harbour ")
 # person: appointment date, time, kept, location, birth date, monthly income
 PATIENTS = {
     "1": ("20180110", "0905", "Y", "north", "19800101", 900),
@@ -37,19 +37,20 @@ def test_worklist_rows_and_their_order(spark):
         service_item_mstr=[{"service_item_id": "BH1", "department": "BH"}],
         value_set_codes=[{"value_set_oid": safetynet.PROGRAMME_DX_SET, "code": "F41.1"}],
         person_payer=[{"person_id": "8", "financial_class": safetynet.MEDICARE_CLASSES[0], "active_ind": "Y",
-                       "policy_eff_date": "20170101", "policy_exp_date": ""}] * 2)
-    incomes = spark.createDataFrame(
-        [(k, Decimal(v[5]), "M", 1, "20180101", "20181231", "N") for k, v in PATIENTS.items() if v[5]],
-        "person_id string, family_income decimal(19,2), family_income_interval string, family_size_nbr int, "
-        "eff_date string, exp_date string, refused_to_report_ind string")
-    places = spark.createDataFrame(
-        [("north", "CHS North", "A"), ("east", "CHS East", "A"), ("attic", "CHS Attic", None),
-         ("jail", "CHS Jail", P.excluded_subgroup)],
-        "location_id string, location_name string, location_subgrouping1_id string")
-    got = safetynet.safetynet_eligibility(t, incomes, places, p=P).collect()
+                       "policy_eff_date": "20170101", "policy_exp_date": ""}] * 2,
+        patient_records=[{"person_id": k, "incomes": [(k, Decimal(v[5]), "M", 1, "20180101", "20181231", "N")] if v[5] else None}
+                         for k, v in PATIENTS.items()],
+        master_files=[{"item_id": i, "kind": kind, "description": name, "location_subgrouping1_id": group} for i, kind, name, group in (
+            ("north", "location", "Harbour North", "g1"), ("east", "location", "Harbour East", "g1"),
+            ("attic", "location", "Harbour Attic", None), ("jail", "location", "Harbour Jail", "g3"),
+            ("room", "room", "Blue room", None), ("doc", "provider", "Dr. Day", None), ("F41.1", "diagnosis", "Worry", None))],
+        appointment_members=[{"appt_id": k, "resource_id": r} for k in PATIENTS for r in ("room", "unlisted")]
+        + [{"appt_id": "1", "resource_id": "doc"}])
+    got = safetynet.safetynet_eligibility(t, p=P).collect()
     # by location, then pending before kept, date, income, time
-    assert [r.MRN for r in got] == [9, 2, 11, 7, 10, 1]
+    assert [r.MRN for r in got] == [9, 2, 11, 7, 10, 1, 1]
     assert tuple(got[-1]) == (
-        1, "Lee1, Ann", "Jan 10 2018  9:05AM", "Kept", "Intake", "ROOM", "North", Decimal("10800.00"), 1,
-        dt.date(2018, 1, 1), dt.date(2018, 12, 31), "F41.1", None, dt.date(2018, 1, 2))
+        1, "Lee1, Ann", "Jan 10 2018  9:05AM", "Kept", "Intake", "Dr. Day", "North", Decimal("10800.00"), 1,
+        dt.date(2018, 1, 1), dt.date(2018, 12, 31), "F41.1", "Worry", dt.date(2018, 1, 2))
+    assert [r.ApptResource for r in got[-2:]] == ["Blue room", "Dr. Day"]
     assert (got[1].Status, got[1].AnnualIncome, got[1].FamilySize) == ("Pending", None, None)
