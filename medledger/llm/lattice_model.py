@@ -214,8 +214,8 @@ def document_scores(docs: DataFrame, pieces_path: str, rounds: int = FIT_ROUNDS,
 
     Documents whose id has a CRC-32 divisible by ten are held out; all others train the model.  A token is
     a word or a document's end.  ``score`` is the model's log10 probability of the text; ``base_score`` is
-    that of smoothed word counts.  Null and empty texts have the end only.  Ids must be unique; further
-    columns of ``docs`` are ignored.
+    that of smoothed word counts.  Null and empty texts have the end only.  Repeated rows are scored each;
+    further columns of ``docs`` are ignored.
     """
     counts = saved(word_counts(docs, id_col, text_col))
     total = counts.agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v"),
@@ -264,21 +264,22 @@ def document_scores(docs: DataFrame, pieces_path: str, rounds: int = FIT_ROUNDS,
 
     id_type = docs.schema[id_col].dataType.simpleString()
     heads = map_texts(docs, f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, base double, "
-                            "score double, rest array<struct<word string, times long>>", make, id_col, text_col)
+                            "score double, rest array<struct<word string, times long>>", make, id_col, text_col).withColumn(
+        "row", F.monotonically_increasing_id())
     # A document's first row carries what the head gave.  One without rarer words looks up a word that cannot exist.
     none = F.array(F.struct(F.concat(F.lit("\n"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).alias("word"),
                             F.lit(0).cast("long").alias("times")))
     parts = heads.withColumn("rest", F.when(F.size("rest") > 0, F.col("rest")).otherwise(none)).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "base", "score", F.posexplode("rest").alias("at", "r"))
+        "row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", F.posexplode("rest").alias("at", "r"))
     first = F.when(F.col("at") == 0, 1).otherwise(0)
     rare = scored.select(F.col("word").alias("rare"), "count", F.col("score").alias("word_score"))
     times = F.col("r.times")
     joined = parts.join(rare, F.col("r.word") == F.col("rare"), "left").select(
-        "doc_id", "held_out", "n_tokens",
+        "row", "doc_id", "held_out", "n_tokens",
         (first * F.col("n_known") + F.when(F.col("count") > 0, times).otherwise(0)).alias("n_known"),
         (first * F.col("base") + times * F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("base"),
         (first * F.col("score") + times * F.coalesce("word_score", F.lit(0.0))).alias("score"))
-    return joined.groupBy("doc_id", "held_out", "n_tokens").agg(
+    return joined.groupBy("row", "doc_id", "held_out", "n_tokens").agg(
         F.sum("n_known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score")).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * log_base).alias("base_score"), "score")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medledger.llm.corpus import map_texts, read_table, saved
-from medledger.llm.shared_features import content_key, shared_features, shared_sets
+from medledger.llm.shared_features import content_key, fragment_bits, shared_features, shared_sets, shortened
 
 LENGTH = 50  # bytes that make a repeat; the names of ``equal_windows`` are built for this length
 ANCHOR = 20
@@ -114,15 +114,15 @@ def earliest_holders(data: bytes, starts: np.ndarray, holder: np.ndarray) -> np.
     return found
 
 
-def contexts(docs: DataFrame, tasks: int) -> DataFrame:
-    """Per slice of documents (with ``shared`` anchors) and task: distinct strings around anchors, and who has them."""
+def contexts(docs: DataFrame, tasks: int, bits: int) -> DataFrame:
+    """Per slice of documents (with ``shared`` anchors, shortened) and task: distinct strings around anchors, and who has them."""
     def make():
         def apply(rows, texts):
             held: dict[int, dict[bytes, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
             for row, text in zip(rows, texts):
                 data = text.encode()
                 hashes, first, last = anchors(data)
-                known = np.isin(hashes, np.frombuffer(row["shared"], np.uint64))
+                known = np.isin(shortened(hashes, bits), np.frombuffer(row["shared"], np.uint64))
                 task = (hashes[known] >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)
                 for t, a, b in zip(task.tolist(), first[known].tolist(), last[known].tolist()):
                     held[t][data[a:b + LENGTH]].append((row["doc_id"], a))
@@ -209,8 +209,9 @@ def without_repeats(docs: DataFrame, digests: bool = False, id_col: str = "doc_i
 
     A byte goes when a string of ``LENGTH`` bytes around it also starts in a document with a smaller id.
     Texts are compared as UTF-8 on the input; a character cut by a removal is dropped from the kept text,
-    not from its digest.  Null, empty and shorter texts stay as they are.  Ids are whole numbers, unique and
-    not null.  Further columns of ``docs`` are ignored.
+    not from its digest.  Null, empty and shorter texts stay as they are.  Rows that repeat an id and its text are
+    treated alike.  A document without an id, or whose id names several texts, stays whole, and no text goes on
+    its account.  Further columns of ``docs`` are ignored.
     """
     def sign():
         def apply(ids, texts):
@@ -219,8 +220,10 @@ def without_repeats(docs: DataFrame, digests: bool = False, id_col: str = "doc_i
         return apply
 
     signed = saved(map_texts(docs, "doc_id long, n long, set_key binary", sign, id_col, text_col))
+    named = signed.groupBy("doc_id").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last")).where(
+        "doc_id IS NOT NULL AND set_key = last").drop("last")
     # Of equal texts the first one is compared; the others repeat it wholly.
-    originals = signed.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    originals = named.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     total = signed.agg(F.sum("n")).first()[0] or 0
     parts = shared_features(docs, anchor_set, total, id_col, text_col)
 
@@ -233,11 +236,12 @@ def without_repeats(docs: DataFrame, digests: bool = False, id_col: str = "doc_i
     known = saved(originals.join(known, "set_key").select("doc_id", "shared"))
     tasks = (known.agg(F.sum(F.length("shared") / 8)).first()[0] or 0) // CONTEXTS_PER_TASK + 1
     # Both joins with the texts below have the same form, so Spark shuffles the texts once for both.
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    around = contexts(texts.join(known, "doc_id").select(F.struct("doc_id", "shared").alias("row"), "text"), int(tasks))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    around = contexts(texts.join(known, "doc_id").select(F.struct("doc_id", "shared").alias("row"), "text"),
+                      int(tasks), fragment_bits(total))
     marks = (around.groupBy("task").applyInArrow(lambda key, table: repeats(table, int(tasks)), "deal long, marks binary")
              .groupBy("deal").applyInArrow(lambda key, table: marks_by_document(table), "doc_id long, marks binary"))
-    copies = signed.join(originals.select("doc_id"), "doc_id", "left_anti").select("doc_id", F.lit(True).alias("copy"))
+    copies = named.join(originals.select("doc_id"), "doc_id", "left_anti").select("doc_id", F.lit(True).alias("copy"))
     removals = marks.withColumn("copy", F.lit(False)).unionByName(copies, allowMissingColumns=True)
 
     def cut():

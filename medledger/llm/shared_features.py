@@ -4,6 +4,9 @@ The order of all hashes is cut into fragments, and every document sends each fra
 binary columns.  A fragment sees all holders of its hashes and reports those with more than one.
 A function gives each text its 16-byte key and its sorted distinct hashes.  Documents with equal keys count
 as one holder, so copies do not make a feature common.
+
+A fragment fixes the first bits of its hashes, and only the next 32 are sent and compared: ``shortened`` tells which
+hashes become one.  In a full fragment that makes about one feature in 4000 look common that is not.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from medledger.llm.corpus import map_texts
 
-PER_FRAGMENT = 300_000  # hashes that one task compares
+PER_FRAGMENT = 1_000_000  # hashes that one task compares, at most
 PARTS = "deal long, keys binary, totals binary, sizes binary, grams binary, held binary"
 
 
@@ -26,7 +29,17 @@ def content_key(content: bytes) -> bytes:
     return xxhash.xxh3_128_digest(content)
 
 
-def fragment_rows(docs: DataFrame, features: Callable[[str], tuple[bytes, np.ndarray]], fragments: int, id_col: str,
+def fragment_bits(total: int) -> int:
+    """How many first bits of a hash name its fragment, so that ``total`` hashes fill none beyond its limit."""
+    return max(1, (total // PER_FRAGMENT).bit_length())
+
+
+def shortened(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The hashes without what follows the fragment's ``bits`` and the next 32."""
+    return hashes >> np.uint64(32 - bits) << np.uint64(32 - bits)
+
+
+def fragment_rows(docs: DataFrame, features: Callable[[str], tuple[bytes, np.ndarray]], bits: int, id_col: str,
                   text_col: str) -> DataFrame:
     """Per slice of documents and fragment: keys of the sets, sizes of their parts, and the parts' hashes."""
     def make():
@@ -37,9 +50,10 @@ def fragment_rows(docs: DataFrame, features: Callable[[str], tuple[bytes, np.nda
             grams = np.concatenate(list(sets.values()))
             totals = np.fromiter(map(len, sets.values()), np.int64, len(sets))
             owner = np.repeat(np.arange(len(sets)), totals)
-            fragment = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
+            fragment = (grams >> np.uint64(64 - bits)).astype(np.int64)
+            grams = (grams >> np.uint64(32 - bits)).astype("<u4")
             order = np.argsort(fragment, kind="stable")
-            bounds = np.searchsorted(fragment[order], np.arange(fragments + 1))
+            bounds = np.searchsorted(fragment[order], np.arange((1 << bits) + 1))
             keys = np.frombuffer(b"".join(sets), "V16")
             out = {name: [] for name in ("fragment", "keys", "totals", "sizes", "grams")}
             for f in np.flatnonzero(np.diff(bounds)):
@@ -56,14 +70,14 @@ def fragment_rows(docs: DataFrame, features: Callable[[str], tuple[bytes, np.nda
                      id_col, text_col, rows=2500)
 
 
-def shared_parts(table: pa.Table, deals: int) -> pa.Table:
+def shared_parts(table: pa.Table, fragment: int, bits: int) -> pa.Table:
     """Of one fragment: per holder of n-grams that other sets have too, these n-grams and their frequencies.
 
     The rows are dealt by holder, so that the next step finds all parts of a set in one place.
     """
     joined = {name: b"".join(table.column(name).to_pylist()) for name in ("keys", "totals", "sizes", "grams")}
     keys, totals = np.frombuffer(joined["keys"], "V16"), np.frombuffer(joined["totals"], "<i4")
-    sizes, grams = np.frombuffer(joined["sizes"], "<i4"), np.frombuffer(joined["grams"], np.uint64)
+    sizes, grams = np.frombuffer(joined["sizes"], "<i4"), np.frombuffer(joined["grams"], "<u4")
     # Equal sets met in different slices count once.
     halves = keys.view(np.uint64).reshape(-1, 2)
     order = np.lexsort(halves.T)
@@ -79,8 +93,9 @@ def shared_parts(table: pa.Table, deals: int) -> pa.Table:
     held = np.empty(len(grams), np.int64)
     held[order] = np.repeat(times, times)
     shared = held > 1
-    owner, grams, held = owner[shared], grams[shared], held[shared]
-    deal = (halves[:, 0] % np.uint64(deals)).astype(np.int64)[owner]
+    owner, held = owner[shared], held[shared]
+    grams = (np.uint64(fragment) << np.uint64(64 - bits)) | (grams[shared].astype(np.uint64) << np.uint64(32 - bits))
+    deal = (halves[:, 0] % np.uint64(1 << bits)).astype(np.int64)[owner]
     order = np.lexsort((owner, deal))
     owner, grams, held, deal = owner[order], grams[order], held[order], deal[order]
     bounds = np.flatnonzero(np.append(True, deal[1:] != deal[:-1])) if len(deal) else np.empty(0, int)
@@ -112,6 +127,6 @@ def shared_sets(table: pa.Table) -> Iterator[tuple[bytes, int, np.ndarray, np.nd
 def shared_features(docs: DataFrame, features: Callable[[str], tuple[bytes, np.ndarray]], total: int, id_col: str,
                     text_col: str) -> DataFrame:
     """Packed parts (columns of ``PARTS``) of all sets with shared features; ``total`` is the number of features."""
-    fragments = total // PER_FRAGMENT + 1
-    return fragment_rows(docs, features, fragments, id_col, text_col).groupBy("fragment").applyInArrow(
-        lambda key, table: shared_parts(table, fragments // 4 + 1), PARTS)
+    bits = fragment_bits(total)
+    return fragment_rows(docs, features, bits, id_col, text_col).groupBy("fragment").applyInArrow(
+        lambda key, table: shared_parts(table, key[0].as_py(), bits), PARTS)
