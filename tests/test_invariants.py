@@ -21,10 +21,10 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_root):
 
 
 def test_dry_run_writes_only_the_log(spark, tmp_path):
-    t, inp, p = lab_case(spark)
+    t, p = lab_case(spark)
     dry = labs.LabParams(**{**p.__dict__, "dry_run": True})
     out = str(tmp_path / "lab")
-    run = labs.lab_charges(inp, t.patient_encounter, t.person, t.raw("service_item_mstr"), dry)
+    run = labs.lab_charges(t, dry)
     labs.write_lab_run(run, out, dry)
     assert sorted(os.listdir(out)) == ["log"]
     log = spark.read.parquet(os.path.join(out, "log"))
