@@ -20,10 +20,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from the shared checkpoint folder, so a lost executor costs a reread."""
+    """``df`` computed once and read back from the shared checkpoint folder, so a lost executor costs a reread.
+
+    Spark deletes the shuffle files of earlier steps once the JVM has collected what refers to them.  With a large
+    heap that may take hours, so it is asked to collect before each new step.
+    """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(df.sparkSession))
+    sc._jvm.System.gc()
     return df.checkpoint()
 
 
