@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from medledger.llm.corpus import map_texts, read_table, saved
 from medledger.operators.joins import bounded_broadcast
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>|<[!?][^>]*>|</?[a-zA-Z][^<>]*\Z""", re.S)
+# Quotes count only behind an equals sign.  No part is tried twice, so the time stays linear on broken pages too.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)>"""
+                    r"""|<[!?][^>]*+(?:>|\Z)|</?[a-zA-Z][^<>]*+\Z""", re.S)
 NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Elements whose content is no markup, up to their end tag.
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "noframes", "xmp"}
@@ -39,10 +41,14 @@ ASIDE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "sel
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|footer\w*"
     r"|masthead|site-header|page-header|cookies?|consent|gdpr|popup|modal|overlay|comments?|commentlist|disqus|respond"
-    r"|share\w*|social|newsletter|subscribe|signup|login|widget|pagination|pager|toolbar|skip-link)(?:$|[\s_-])", re.I)
+    r"|share(?=$|\s|[_-](?:bar|box|buttons?|icons?|links?|this|tools?))|share(?:bar|buttons?|this)|sharing|social|newsletter|subscribe|signup|login|widget|pagination|pager|toolbar|skip-link)(?:$|[\s_-])", re.I)
 # Articles have parts of these names too, so they count only where most of the text is links.
 DOUBTFUL_NAMES = re.compile(r"(?:^|[\s_-])(?:side|header|notices?|alert|repl(?:y|ies)|discussion|related|recommend\w*|search)"
                             r"(?:$|[\s_-])", re.I)
+# As classes of containers these name messages of the site and what readers wrote.
+MESSAGE_NAMES = re.compile(r"(?:^|[\s_-])(?:notices?|alert|repl(?:y|ies)|discussion)(?:$|[\s_-])", re.I)
+# The header of such a container is the article's own.
+STORY_NAMES = re.compile(r"[./-](?:article|entry|post|story)(?:$|[./-])", re.I)
 LISTS = {"ul", "ol", "dl"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 REPEATED_ON = 10  # different pages must agree on a container's text before it counts as the site's
@@ -81,7 +87,8 @@ def furniture_by_name(tag: str, attributes: str, in_article: bool) -> tuple[bool
     telling = every
     if in_article:
         telling = " ".join(value for kind, value in names if kind != "id") if tag in CONTAINERS | LISTS else ""
-    return bool(ASIDE_NAMES.search(telling)), bool(ASIDE_NAMES.search(every) or DOUBTFUL_NAMES.search(every))
+    messages = " ".join(value for kind, value in names if kind == "class") if tag in CONTAINERS | LISTS else ""
+    return bool(ASIDE_NAMES.search(telling) or MESSAGE_NAMES.search(messages)), bool(ASIDE_NAMES.search(every) or DOUBTFUL_NAMES.search(every))
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -146,7 +153,7 @@ def page_blocks(html: str) -> list[Block]:
                     break
             _, above, in_article, aside, _ = stack[-1] if stack else page
             by_name, if_links = furniture_by_name(name, attributes, in_article) if attributes else (False, False)
-            aside = aside or by_name or (name in ASIDE_TAGS and not (name == "header" and in_article))
+            aside = aside or by_name or (name in ASIDE_TAGS and not (name == "header" and (in_article or STORY_NAMES.search(above))))
             if name in CONTAINERS:
                 names = " ".join(value.strip("\"'") for _, value in NAMES.findall(attributes))
                 above += "/" + ".".join([name, *sorted(re.sub(r"\d+", "", names).split())])

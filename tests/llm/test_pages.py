@@ -1,5 +1,7 @@
 """Main text of made-up web pages."""
 
+import time
+
 from medledger.llm import page_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
@@ -52,3 +54,24 @@ def test_names_of_article_parts_are_no_furniture():
     assert page_text.main_text(f"<body><article>{''.join(parts)}{furniture}</article></body>", None) == text
     outside = text.removesuffix("\nWhat we think of it.")  # there, such an id names the readers' comments
     assert page_text.main_text(f"<body><div>{''.join(parts)}{furniture}</div></body>", None) == outside
+
+
+def test_messages_replies_and_headers():
+    page = ("<body><div class='notice'>This site moves on Friday.</div><div class='post'><header><h1>Headline</h1></header>"
+            "<p>Text.</p><div class='share-price'><p>The share fell.</p></div></div><div class='replies'><p>I agree.</p></div>"
+            "<div class='discussion'><p>I do not.</p></div></body>")
+    assert page_text.main_text(page, None) == "Headline\nText.\nThe share fell."
+
+
+def test_broken_tags_take_linear_time():
+    began = time.monotonic()
+    cut_off = "<p>Text.</p><a " + " ".join(f'data-{k}="{k}" title=\'x\'' for k in range(5000))
+    assert page_text.main_text(cut_off, None) == "Text."
+    for part in ("<b", '<b "', "<b ='", "<!", "<b a=\"' "):
+        page_text.main_text("<p>Text.</p>" + part * 20_000, None)
+    assert time.monotonic() - began < 10
+
+
+def test_quotes_in_tags():
+    assert page_text.main_text("<p title='a > b' lang=\"x\">It's <b title=5\">5\" long</b></p><p>\"Yes\"</p>", None) == (
+        "It's 5\" long\n\"Yes\"")
