@@ -3,9 +3,10 @@
 Two base rules always hold: too few words, and too many words in repeated passages.  Further rules
 compare a share (symbols, capitals, exclamation marks, repeated lines) with a cutoff.  For every
 language, rule and cutoff the labelled good documents that it would reject are counted; the exact
-binomial test must show, at a level corrected for the number of tests, that the true share of good
-documents rejected lies below ``max_false_rejection``.  Of the cutoffs that pass, the one that
-catches the most bad documents per good one lost is taken; a rule that catches none is not used.
+binomial test must show, at a level corrected for all languages, rules and cutoffs, that the true share of
+good documents rejected lies below the rule's part of ``max_false_rejection``.  The parts add up, so the
+limit holds for all rules together.  Of the cutoffs that pass, the one that catches the most bad documents
+per good one lost is taken; a rule that catches none is not used.
 """
 
 from __future__ import annotations
@@ -97,17 +98,18 @@ def cutoffs(features: DataFrame, labels: DataFrame, max_false_rejection: float,
                                 for name, step in rule_steps().items())))
     labelled = features.where(~base_failed()).join(
         labels.where("quality IS NOT NULL").select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id")
-    bars = (labelled.select("stratum", "good", share.alias("s")).groupBy("stratum", "s.rule", "s.step")
+    bars = saved(labelled.select("stratum", "good", share.alias("s")).groupBy("stratum", "s.rule", "s.step")
             .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
     rule = Window.partitionBy("stratum", "rule")
     above = rule.orderBy(F.desc("step"))
-    tests = F.count("*").over(Window.partitionBy(F.lit(1)))  # strata x rules x steps rows at most
+    # Neither number depends on how the labels fall.
+    tests = max(1, bars.select("stratum").distinct().count()) * len(RULES) * STEPS
+    limit = max_false_rejection / len(RULES)
     tried = (bars.withColumns({"lost": F.sum("good").over(above), "caught": F.sum("bad").over(above),
                                "all_good": F.sum("good").over(rule)})
-             .where("step > 0").withColumn("tests", tests))
-    safe = F.when(F.col("lost") < max_false_rejection * F.col("all_good"),
-                  log_binomial_tail(F.col("lost"), F.col("all_good"), max_false_rejection)
-                  <= F.log(error / F.col("tests")))
+             .where("step > 0"))
+    safe = F.when(F.col("lost") < limit * F.col("all_good"),
+                  log_binomial_tail(F.col("lost"), F.col("all_good"), limit) <= F.log(F.lit(error / tests)))
     gain = F.col("caught") - GOOD_WEIGHT * F.col("lost")
     best = (tried.where(safe & (gain > 0)).groupBy("stratum", "rule")
             .agg(F.max(F.struct(gain, "step"))["step"].alias("step")))

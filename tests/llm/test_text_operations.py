@@ -145,11 +145,11 @@ def test_quality_counts_and_base_rules(spark):
 
 
 def test_cutoffs_reject_bad_documents_and_spare_good_ones(spark):
-    texts = {i: sentence(i, 30) for i in range(600)} | {i: sentence(i, 30).replace(" ", " ### ") for i in range(600, 900)}
-    labels = spark.createDataFrame([(i, int(i < 600)) for i in texts if i % 2], "doc_id long, quality int")
+    texts = {i: sentence(i, 30) for i in range(2400)} | {i: sentence(i, 30).replace(" ", " ### ") for i in range(2400, 2700)}
+    labels = spark.createDataFrame([(i, int(i < 2400)) for i in texts if i % 2], "doc_id long, quality int")
     got = by_id(quality.quality_verdicts(documents(spark, texts), labels))
     known = [i for i in texts if i % 5]  # the others have no language and too few labels
-    assert all(got[i].kept == (i < 600) for i in known)
+    assert all(got[i].kept == (i < 2400) for i in known)
 
 
 def test_binomial_bound_is_exact(spark):
