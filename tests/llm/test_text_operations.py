@@ -4,16 +4,19 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from medledger.llm import (exact_dedup, lattice_model, line_templates, ngram_join, packing, quality, repeated_text,
                            sentence_pieces, token_counts)
+from medledger.llm.corpus import FREE_SHUFFLES, saved
 from tests.llm.samples import SHARED, TEXTS, by_id, documents, sentence
 
 PLAIN = {i: text or "" for i, text in TEXTS.items()}
@@ -106,6 +109,23 @@ def test_linked_documents_equal_all_pairs(spark):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_saved_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before, setting = shuffle_files(), spark.conf.get(FREE_SHUFFLES)
+    counted = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    result = saved(counted)
+    for _ in range(50):  # files are deleted in the background
+        if shuffle_files() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffle_files() <= before and spark.conf.get(FREE_SHUFFLES) == setting
+    assert result.count() == 7
+
+
 def test_large_group_of_near_copies_is_joined_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 8)
     base = sentence(9, 200).split()
