@@ -3,8 +3,9 @@
 The order of all n-gram hashes is cut into fragments.  Every document sends each fragment the part of its
 set that falls there, so no n-gram is sent twice.  A fragment sees all holders of its n-grams and tells
 each document how many it shares with anyone; summed over the fragments, this bounds its overlap with any
-other document, and most documents drop out.  The rest form candidate groups through their rarest
-n-grams.  Within a group the order is again cut into fragments, whose partial overlaps are counted
+other document, and most documents drop out.  This is done first with the head of each set, its smallest
+hashes, and then with the whole sets of the documents that are left.  The rest form candidate groups through
+their rarest n-grams.  Within a group the order is again cut into fragments, whose partial overlaps are counted
 separately and summed per pair.  Only links that join something new leave a task.
 """
 
@@ -58,6 +59,28 @@ def gram_set(text: str, n: int) -> np.ndarray:
     return np.unique(grams)
 
 
+def least_common(size: int, percent: int) -> int:
+    """How many n-grams a set of ``size`` has at least in common with any set that it is linked with."""
+    return (percent * size + 99) // 100
+
+
+def head(grams: np.ndarray, percent: int) -> np.ndarray:
+    """The smallest hashes of a set, enough to tell most sets without a link.
+
+    Linked sets differ in at most size - least_common of either's members, so the k-th smallest common hash is
+    among the first size - least_common + k of both.  With k = 1 + size // 10 the heads of linked sets have
+    1 + least_common // 10 hashes in common: a partner has least_common members or more.
+    """
+    return grams[:len(grams) - least_common(len(grams), percent) + 1 + len(grams) // 10]
+
+
+def heads_in_common(table: pa.Table) -> pa.Table:
+    """Per set of one deal: how many hashes of its head other heads have too."""
+    found = [(key, len(grams)) for key, _, grams, _ in shared_sets(table)]
+    return pa.table({"set_key": pa.array([key for key, _ in found], pa.binary()),
+                     "common": pa.array([n for _, n in found], pa.int64())})
+
+
 def candidates(table: pa.Table, percent: int) -> pa.Table:
     """Sets that share enough n-grams to have a link at all, with their rarest shared n-grams.
 
@@ -66,7 +89,7 @@ def candidates(table: pa.Table, percent: int) -> pa.Table:
     """
     out = {"set_key": [], "total": [], "grams": [], "rarest": []}
     for set_key, total, grams, _ in shared_sets(table):
-        least = -(-percent * total // 100)  # n-grams that any partner has in common with this set
+        least = least_common(total, percent)
         if len(grams) >= least:
             for name, value in (("set_key", set_key), ("total", total), ("grams", np.sort(grams).tobytes()),
                                 ("rarest", grams[:len(grams) - least + 1].view(np.int64))):
@@ -135,12 +158,24 @@ def linked_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
         grams = gram_set(text, n)
         return content_key(grams.tobytes()), grams
 
-    parts = shared_features(docs, keyed, total, id_col, text_col)
+    def keyed_head(text: str) -> tuple[bytes, np.ndarray]:
+        key, grams = keyed(text)
+        return key, head(grams, percent)
+
+    first = sets.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    # The heads lie in the first fragments, as densely as whole sets would.
+    common = shared_features(docs, keyed_head, total, id_col, text_col).groupBy("deal").applyInArrow(
+        lambda key, table: heads_in_common(table), "set_key binary, common long")
+    likely = saved(first.join(common, "set_key").where(
+        f"common >= 1 + ({percent} * n_shingles + 99) div 100 div 10"))  # what heads of linked sets share
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
+        likely.select("doc_id"), "doc_id", "left_semi")
+    parts = shared_features(texts, keyed, likely.agg(F.sum("n_shingles")).first()[0] or 0, "doc_id", "text")
     found = parts.groupBy("deal").applyInArrow(
         lambda key, table: candidates(table, percent),
         "set_key binary, total long, grams binary, rarest array<bigint>")
-    first = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    found = saved(found.join(first, "set_key"))
+    found = saved(found.join(first.select("set_key", "doc_id"), "set_key"))
 
     holders = found.select("doc_id", F.explode("rarest").alias("gram"))
     least = holders.groupBy("gram").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")

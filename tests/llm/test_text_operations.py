@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 from medledger.llm import (exact_dedup, lattice_model, line_templates, ngram_join, packing, quality, repeated_text,
                            sentence_pieces, token_counts)
 from medledger.llm.corpus import FREE_SHUFFLES, saved
-from tests.llm.samples import SHARED, TEXTS, by_id, documents, sentence
+from medledger.llm.shared_features import shared_features
+from tests.llm.samples import LONG, SHARED, TEXTS, by_id, documents, sentence
 
 PLAIN = {i: text or "" for i, text in TEXTS.items()}
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -109,6 +110,31 @@ def test_linked_documents_equal_all_pairs(spark):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_heads_of_linked_sets_have_hashes_in_common():
+    rng = np.random.default_rng(1)
+    for size in [*range(1, 60), 300, 1000]:
+        for percent in (80, 85):
+            hashes = rng.permutation(np.arange(2 * size, dtype=np.uint64))
+            for extra in range(size // 4 + 1):  # the smaller set, and one with further members
+                changed = max(0, (100 * size - percent * (size + extra)) // (100 + percent))
+                a, b = np.sort(hashes[:size]), np.sort(hashes[changed:size + extra])
+                if 100 * (size - changed) < percent * (size + extra):
+                    continue
+                common = len(np.intersect1d(ngram_join.head(a, percent), ngram_join.head(b, percent)))
+                assert common >= 1 + max(ngram_join.least_common(len(s), percent) for s in (a, b)) // 10
+
+
+def test_few_documents_send_whole_sets(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(ngram_join, "shared_features", lambda docs, features, total, *columns: sent.append(
+        (docs.count(), len(features(LONG)[1]))) or shared_features(docs, features, total, *columns))
+    texts = {i: sentence(i, 200) for i in range(2, 40)} | {50: LONG, 51: LONG + " and more"}
+    got = by_id(ngram_join.linked_documents(documents(spark, texts), n=4, percent=85))
+    assert {i for i, r in got.items() if r.component_id != i} == {51}
+    (every, head), (likely, whole) = sent
+    assert (every, likely) == (40, 2) and head < 0.3 * whole
+
+
 def test_saved_steps_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
