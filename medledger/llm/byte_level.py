@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
+from copy import copy
 from functools import cache
 from typing import Any
 
@@ -44,13 +45,24 @@ class ChunkedText:
 
     def __init__(self, vocabulary: dict, compute: Callable[[str], Any], total: Callable[[Iterable[Any]], Any],
                  special: Callable[[int], Any]):
-        self.plain = tokens = Remembered(compute, REMEMBERED_TOKENS)
-        self.after_blank = Remembered(lambda chunk: total(map(tokens.__getitem__, TOKEN_PATTERN.findall(chunk))),
-                                      REMEMBERED_CHUNKS, " ")
+        self.compute, self.total = compute, total
+        self._remember_nothing()
         added = {t["content"]: special(t["id"]) for t in vocabulary.get("added_tokens", [])}
         self.added = added
         self.cut = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
 
+    def _remember_nothing(self) -> None:
+        total, tokens = self.total, Remembered(self.compute, REMEMBERED_TOKENS)
+        self.plain = tokens
+        self.after_blank = Remembered(lambda chunk: total(map(tokens.__getitem__, TOKEN_PATTERN.findall(chunk))),
+                                      REMEMBERED_CHUNKS, " ")
+
+    def afresh(self) -> ChunkedText:
+        """The same map with a memory of its own, which goes with it: workers outlive the tasks that need it."""
+        other = copy(self)
+        other._remember_nothing()
+        return other
+
     def values(self, text: str) -> Iterable[Any]:
         if self.cut and (found := self.cut.findall(text)):
             out = []

@@ -23,7 +23,7 @@ from medledger.llm.components import connected_components
 from medledger.llm.corpus import map_texts, read_table, saved
 from medledger.llm.shared_features import content_key, shared_features, shared_sets
 
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 16  # words whose hashes a worker keeps; more take longer to look up than to hash
 # Documents of a candidate group that one task compares with each other or with as many others.
 BLOCK = 1024
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,

@@ -165,7 +165,7 @@ def pieces(docs: DataFrame, vocabulary_path: str, capacity: int, id_col: str, te
     end, width = array("I", [END_OF_DOCUMENT]).tobytes(), 4 * capacity
 
     def make():
-        text_values = encoder(vocabulary_path).values
+        text_values = encoder(vocabulary_path).afresh().values
 
         def apply(ids, texts):
             out = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32")}

@@ -235,12 +235,12 @@ def without_repeats(docs: DataFrame, digests: bool = False, id_col: str = "doc_i
     known = parts.groupBy("deal").applyInArrow(lambda key, table: shared(table), "set_key binary, shared binary")
     known = saved(originals.join(known, "set_key").select("doc_id", "shared"))
     tasks = (known.agg(F.sum(F.length("shared") / 8)).first()[0] or 0) // CONTEXTS_PER_TASK + 1
-    # Both joins with the texts below have the same form, so Spark shuffles the texts once for both.
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     around = contexts(texts.join(known, "doc_id").select(F.struct("doc_id", "shared").alias("row"), "text"),
                       int(tasks), fragment_bits(total))
     marks = (around.groupBy("task").applyInArrow(lambda key, table: repeats(table, int(tasks)), "deal long, marks binary")
              .groupBy("deal").applyInArrow(lambda key, table: marks_by_document(table), "doc_id long, marks binary"))
+    marks = saved(marks)  # small; the shuffled texts and strings behind it go before the texts are shuffled again
     copies = named.join(originals.select("doc_id"), "doc_id", "left_anti").select("doc_id", F.lit(True).alias("copy"))
     removals = marks.withColumn("copy", F.lit(False)).unionByName(copies, allowMissingColumns=True)
 
